@@ -19,12 +19,19 @@ from pyspark.sql import functions as F
 
 from barwise.functions.symbols import file_symbol
 from barwise.operators import adjust as adjust_ops
+from barwise.operators import analytics, comparisons, correlation, quality
 from barwise.operators import clean as clean_ops
 from barwise.operators import features as feature_ops
 from barwise.operators import latest as latest_ops
 from barwise.plans import collect as collect_plan
 from barwise.plans import combine as combine_plan
-from barwise.schema import FEATURE_COLUMNS, RAW_COLUMNS
+from barwise.functions.calendar import to_utc
+from barwise.operators import forecast as fc
+from barwise.plans import forecasting, runs, sinks
+from barwise.plans.sinks import TableTarget, replace_csv
+from barwise.plans import store as store_plan
+from barwise.session import work_path
+from barwise.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, RAW_COLUMNS
 from barwise.sources import csv_lines as csv_src
 from barwise.sources import tables
 
@@ -73,7 +80,8 @@ def scan_bars(spark: SparkSession, tables_dir: str, symbols=None,
     return latest_ops.scan_bars(bars, symbols, start, end, as_of)
 
 
-def bar_store(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def latest_store(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """The bar store as a lazy plan (nothing written)."""
     return latest_ops.bar_store(tables.vendor_bars(spark, tables_dir), as_of)
 
 
@@ -182,3 +190,337 @@ def ticker_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     clashes = named.groupBy("file_symbol").agg(F.count(F.lit(1)).alias("_n"))
     return (named.join(clashes, "file_symbol")
             .select("symbol", "file_symbol", (F.col("_n") > 1).alias("collides"), "bars"))
+
+
+# ---------------------------------------------------------------- analytics
+
+def top_movers(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return analytics.top_movers(features(spark, tables_dir, as_of))
+
+
+def volume_spikes(spark: SparkSession, tables_dir: str, as_of=AS_OF,
+                  ratio: float = 3.0) -> DataFrame:
+    return analytics.volume_spikes(features(spark, tables_dir, as_of), ratio)
+
+
+def sector_returns(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return analytics.sector_returns(features(spark, tables_dir, as_of),
+                                    tables.watchlist(spark, tables_dir))
+
+
+def market_breadth(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return analytics.market_breadth(features(spark, tables_dir, as_of))
+
+
+def ma_crossovers(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return analytics.ma_crossovers(features(spark, tables_dir, as_of))
+
+
+def monthly_bars(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return analytics.monthly_bars(features(spark, tables_dir, as_of))
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return analytics.max_drawdown(features(spark, tables_dir, as_of))
+
+
+def business_day_closes(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return analytics.business_day_closes(features(spark, tables_dir, as_of))
+
+
+def weekday_returns(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return analytics.weekday_returns(features(spark, tables_dir, as_of))
+
+
+def ticker_return_summary(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return analytics.ticker_return_summary(features(spark, tables_dir, as_of))
+
+
+def ticker_last_dates(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return analytics.ticker_last_dates(features(spark, tables_dir, as_of))
+
+
+def return_quantiles(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return analytics.return_quantiles(features(spark, tables_dir, as_of))
+
+
+def return_correlations(spark: SparkSession, tables_dir: str, as_of=AS_OF,
+                        tickers=None) -> DataFrame:
+    """Pairwise return correlations over a ticker list; by default the
+    watchlist symbols, passed as a DataFrame (never collected)."""
+    if tickers is None:
+        tickers = tables.watchlist(spark, tables_dir).select("symbol")
+    return correlation.return_correlations(features(spark, tables_dir, as_of), tickers)
+
+
+# ---------------------------------------------------------------- deliveries and quality
+
+def delivery_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.delivery_status_counts(tables.deliveries(spark, tables_dir))
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_deliveries(tables.deliveries(spark, tables_dir),
+                                   tables.vendor_bars(spark, tables_dir))
+
+
+def error_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.error_kinds(tables.deliveries(spark, tables_dir))
+
+
+def delivery_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.delivery_latency_quantiles(tables.deliveries(spark, tables_dir))
+
+
+def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.delivery_reconciliation(tables.deliveries(spark, tables_dir),
+                                           tables.vendor_bars(spark, tables_dir))
+
+
+def bar_price_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bar_price_conflicts(tables.vendor_bars(spark, tables_dir))
+
+
+def corporate_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.corporate_actions(tables.vendor_bars(spark, tables_dir))
+
+
+def bar_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bar_quality_flags(tables.vendor_bars(spark, tables_dir))
+
+
+def quarantine_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the accepted rows and the quarantine as two tables and returns
+    the quarantine read back."""
+    accepted, rejected = quality.quarantine_bars(
+        tables.vendor_bars(spark, tables_dir), tables.deliveries(spark, tables_dir))
+    base = work_path(spark, "quarantine")
+    accepted.write.mode("overwrite").parquet(f"{base}/accepted")
+    rejected.write.mode("overwrite").parquet(f"{base}/quarantined")
+    return spark.read.parquet(f"{base}/quarantined")
+
+
+def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.symbol_coverage(tables.vendor_bars(spark, tables_dir))
+
+
+def missing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_sessions(tables.vendor_bars(spark, tables_dir))
+
+
+def stale_symbols(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 5) -> DataFrame:
+    return quality.stale_symbols(tables.watchlist(spark, tables_dir),
+                                 tables.vendor_bars(spark, tables_dir), as_of, k)
+
+
+def watchlist_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.watchlist_resolution(tables.watchlist(spark, tables_dir),
+                                        tables.deliveries(spark, tables_dir))
+
+
+def approx_symbols_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.approx_symbols_per_session(tables.vendor_bars(spark, tables_dir))
+
+
+def approx_top_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.approx_top_symbols(tables.vendor_bars(spark, tables_dir))
+
+
+def reconstructed_adjustment(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return adjust_ops.reconstructed_adjustment(latest_store(spark, tables_dir, as_of))
+
+
+def csv_vendor_diff(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    parsed = csv_src.parse_csv_files(tables.csv_lines(spark, tables_dir))
+    return comparisons.csv_vendor_diff(parsed, latest_store(spark, tables_dir, as_of))
+
+
+# ---------------------------------------------------------------- stores and history
+
+def bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the version history as a table and returns it read back."""
+    path = work_path(spark, "bar_versions")
+    store_plan.bar_versions(tables.vendor_bars(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def bar_store(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Writes the bar store as a table keyed by (symbol, trade_date) and
+    returns it read back."""
+    path = work_path(spark, "bar_store")
+    store_plan.build_store(tables.vendor_bars(spark, tables_dir), path, as_of)
+    return store_plan.read_store(spark, path)
+
+
+def upsert_bar_store(spark: SparkSession, tables_dir: str, before=EARLIER_AS_OF,
+                     until=AS_OF) -> DataFrame:
+    """Builds the store at ``before``, merges the deliveries landed up to
+    ``until`` into it, and returns the merged store."""
+    bars = tables.vendor_bars(spark, tables_dir)
+    path = work_path(spark, "bar_store_upsert")
+    store_plan.build_store(bars, path, before)
+    store_plan.upsert(spark, bars, path, before, until)
+    return store_plan.read_store(spark, path)
+
+
+def incremental_features(spark: SparkSession, tables_dir: str, before=EARLIER_AS_OF,
+                         until=AS_OF) -> DataFrame:
+    """Stores the features at ``before``, then brings them to ``until``
+    recomputing only tickers whose collected bars changed."""
+    base = work_path(spark, "incremental_features")
+    features(spark, tables_dir, before).write.mode("overwrite").parquet(f"{base}/stored")
+    stored = spark.read.parquet(f"{base}/stored")
+    out = runs.incremental_features(spark, stored, collected(spark, tables_dir, before),
+                                    collected(spark, tables_dir, until))
+    out.write.mode("overwrite").parquet(f"{base}/current")
+    cols = ["date", "ticker", "close", *FEATURE_COLUMNS[7:], "open", "high", "low", "volume"]
+    return spark.read.parquet(f"{base}/current").select(*cols)
+
+
+BACKFILL_START = dt.date(2026, 12, 14)
+BACKFILL_END = dt.date(2026, 12, 26)
+
+
+def backfill_snapshots(spark: SparkSession, tables_dir: str, start=BACKFILL_START,
+                       end=BACKFILL_END) -> DataFrame:
+    path = work_path(spark, "backfill_snapshots")
+    return runs.backfill(spark, tables.watchlist(spark, tables_dir),
+                         tables.vendor_bars(spark, tables_dir), start, end, path)
+
+
+# ---------------------------------------------------------------- forecasts
+
+def _closes(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return features(spark, tables_dir, as_of).select("date", "ticker", "close")
+
+
+def forecast_table(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Forecast rows as a lazy plan (nothing written)."""
+    return fc.forecast_table(_closes(spark, tables_dir, as_of))
+
+
+def forecast_closes(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Fits, writes the forecast table and file, and returns the table read
+    back. Tickers with fewer than two rows are listed in the skipped report
+    beside the table."""
+    base = work_path(spark, "forecast")
+    target = TableTarget("parquet", f"{base}/tables")
+    run = forecasting.run_forecast(spark, _closes(spark, tables_dir, as_of), target,
+                                   f"{base}/stocks_forecast_csv")
+    run.skipped.write.mode("overwrite").parquet(f"{base}/skipped")
+    return run.forecasts
+
+
+def ticker_models(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """One stored model row per ticker: status, span, scale, trend,
+    changepoints and seasonal coefficients."""
+    path = work_path(spark, "ticker_models")
+    fc.fit_models(_closes(spark, tables_dir, as_of)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def forecast_summary(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return fc.forecast_summary(forecast_table(spark, tables_dir, as_of))
+
+
+def forecast_dates(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return fc.forecast_dates(_closes(spark, tables_dir, as_of))
+
+
+def future_forecasts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return forecast_table(spark, tables_dir, as_of).where(F.col("is_forecast"))
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str, made_at=EARLIER_AS_OF,
+                      known_at=AS_OF) -> DataFrame:
+    fut = forecast_table(spark, tables_dir, made_at).where(F.col("is_forecast"))
+    acc = forecasting.accuracy(fut, features(spark, tables_dir, known_at))
+    return acc.select("ticker", F.col("n").alias("matched"), "mae", "mape", "coverage")
+
+
+def forecast_fit_quality(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    hist = forecast_table(spark, tables_dir, as_of).where(~F.col("is_forecast"))
+    acc = forecasting.accuracy(hist, features(spark, tables_dir, as_of), with_bias=True)
+    return acc.select("ticker", F.col("n").alias("rows"), "mae", "bias", "mape", "coverage")
+
+
+def forecast_uncertainty(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return forecasting.uncertainty(forecast_table(spark, tables_dir, as_of),
+                                   features(spark, tables_dir, as_of))
+
+
+BACKTEST_CUTOFFS = (dt.date(2026, 3, 31), dt.date(2026, 6, 30), dt.date(2026, 9, 30))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, as_of=AS_OF,
+                      cutoffs=BACKTEST_CUTOFFS) -> DataFrame:
+    return forecasting.backtest(_closes(spark, tables_dir, as_of), list(cutoffs))
+
+
+def forecast_refresh(spark: SparkSession, tables_dir: str, before=EARLIER_AS_OF,
+                     until=AS_OF) -> DataFrame:
+    """Stores the forecast at ``before``, then refits only the tickers whose
+    closes changed by ``until``; writes the table and the file."""
+    base = work_path(spark, "forecast_refresh")
+    target = TableTarget("parquet", f"{base}/tables")
+    first = forecasting.run_forecast(spark, _closes(spark, tables_dir, before), target,
+                                     f"{base}/stocks_forecast_csv")
+    refreshed = forecasting.refresh_forecasts(
+        first.forecasts, _closes(spark, tables_dir, before), _closes(spark, tables_dir, until))
+    target.write(refreshed, "stocks_forecast_next")
+    stored = target.read(spark, "stocks_forecast_next")
+    target.write(stored, "stocks_forecast")
+    stored = target.read(spark, "stocks_forecast")
+    replace_csv(stored, f"{base}/stocks_forecast_csv")
+    return stored
+
+
+def table_profile(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    parts = {
+        "stocks_raw": collected(spark, tables_dir, as_of),
+        "stocks_features": features(spark, tables_dir, as_of),
+        "stocks_forecast": forecast_table(spark, tables_dir, as_of),
+    }
+    out = None
+    for name, df in parts.items():
+        one = df.agg(F.count(F.lit(1)).alias("rows"),
+                     F.count_distinct("ticker").alias("tickers")).select(
+            F.lit(name).alias("table_name"), "rows", "tickers")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def publish_tables(spark: SparkSession, tables_dir: str, as_of=AS_OF,
+                   target: TableTarget | None = None) -> DataFrame:
+    """Replaces the raw and feature tables in ``target`` (by default Parquet
+    tables under the work folder) and returns per-ticker counts read back."""
+    target = target or TableTarget("parquet", work_path(spark, "published"))
+    base = work_path(spark, "publish_stage")
+    collected(spark, tables_dir, as_of).write.mode("overwrite").parquet(f"{base}/raw")
+    raw = spark.read.parquet(f"{base}/raw")
+    return sinks.publish_and_validate(spark, target, {
+        "stocks_raw": raw,
+        "stocks_features": feature_ops.add_features(clean_ops.drop_incomplete(raw)),
+    })
+
+
+def csv_roundtrip(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    path = work_path(spark, "stocks_features_csv")
+    replace_csv(features(spark, tables_dir, as_of), path)
+    return sinks.read_csv(spark, path, FEATURE_SCHEMA)
+
+
+def daily_run(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Collect, features, publish and forecast as one restartable run whose
+    progress is kept under the work folder, one folder per instant."""
+    stamp = to_utc(as_of).strftime("%Y%m%dT%H%M%S")
+    run_dir = work_path(spark, "daily_run", stamp)
+    target = TableTarget("parquet", f"{run_dir}/tables")
+
+    def fit(closes: DataFrame) -> int:
+        return forecasting.run_forecast(spark, closes, target,
+                                        f"{run_dir}/stocks_forecast_csv").rows
+
+    return runs.daily_run(spark, tables.watchlist(spark, tables_dir),
+                          tables.vendor_bars(spark, tables_dir), as_of, run_dir, target,
+                          f"{run_dir}/stocks_forecast_csv", fit)
