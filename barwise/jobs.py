@@ -31,7 +31,12 @@ from barwise.plans import forecasting, runs, sinks
 from barwise.plans.sinks import TableTarget, replace_csv
 from barwise.plans import store as store_plan
 from barwise.session import work_path
-from barwise.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, RAW_COLUMNS
+from barwise.streaming import bars as stream_bars
+from barwise.streaming import csv_ingest, monitors
+from barwise.streaming.runner import read_or_empty, read_stream, run_available, source_key
+from barwise.schema import (
+    CSV_LINE_SCHEMA, DELIVERY_SCHEMA, FEATURE_COLUMNS, FEATURE_SCHEMA, RAW_COLUMNS,
+    VENDOR_BAR_SCHEMA)
 from barwise.sources import csv_lines as csv_src
 from barwise.sources import tables
 
@@ -524,3 +529,70 @@ def daily_run(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     return runs.daily_run(spark, tables.watchlist(spark, tables_dir),
                           tables.vendor_bars(spark, tables_dir), as_of, run_dir, target,
                           f"{run_dir}/stocks_forecast_csv", fit)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    return work_path(spark, "streams", name, source_key(tables_dir))
+
+
+def stream_latest_bars(spark: SparkSession, tables_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams vendor bars into the bucketed bar store and returns the store."""
+    base = _stream_dir(spark, "latest_bars", tables_dir)
+    stream = read_stream(spark, tables_dir, "vendor_bars", VENDOR_BAR_SCHEMA, max_files_per_trigger)
+    run_available(stream, stream_bars.latest_bars_batch(f"{base}/store"), f"{base}/checkpoint")
+    return store_plan.read_store(spark, f"{base}/store")
+
+
+def stream_delivery_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "delivery_monitor", tables_dir)
+    stream = read_stream(spark, tables_dir, "deliveries", DELIVERY_SCHEMA)
+    counts = monitors.delivery_monitor_counts(stream)
+    run_available(counts, monitors.replace_table_batch(f"{base}/counts"), f"{base}/checkpoint",
+                  output_mode="complete")
+    return spark.read.parquet(f"{base}/counts")
+
+
+def stream_bar_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "bar_arrivals", tables_dir)
+    stream = read_stream(spark, tables_dir, "vendor_bars", VENDOR_BAR_SCHEMA)
+    run_available(stream, monitors.arrivals_batch(f"{base}/partial"), f"{base}/checkpoint")
+    return monitors.arrivals_result(
+        read_or_empty(spark, f"{base}/partial", monitors.PARTIAL_ARRIVALS))
+
+
+def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingests CSV files as they land; accepted bars are returned, rejected
+    lines are written beside them."""
+    base = _stream_dir(spark, "csv_ingest", tables_dir)
+    stream = read_stream(spark, tables_dir, "csv_lines", CSV_LINE_SCHEMA)
+    run_available(stream, csv_ingest.csv_ingest_batch(
+        f"{base}/accepted", f"{base}/rejected", f"{base}/files"), f"{base}/checkpoint")
+    accepted = read_or_empty(
+        spark, f"{base}/accepted",
+        "file_name string, line_no int, date date, ticker string, open double, high double, "
+        "low double, close double, volume long, batch_id long")
+    return accepted.drop("batch_id")
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "quarantine", tables_dir)
+    stream = read_stream(spark, tables_dir, "vendor_bars", VENDOR_BAR_SCHEMA)
+    handle = stream_bars.quarantine_batch(
+        tables.deliveries(spark, tables_dir), f"{base}/accepted", f"{base}/quarantined",
+        f"{base}/seen")
+    run_available(stream, handle, f"{base}/checkpoint")
+    return read_or_empty(spark, f"{base}/quarantined", stream_bars.QUARANTINE_SCHEMA).drop("batch_id")
+
+
+def stream_features(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Keeps the feature table current while vendor bars stream in; the
+    instant ``as_of`` fixes the collection window."""
+    base = _stream_dir(spark, "features", tables_dir + "|" + str(as_of))
+    stream = read_stream(spark, tables_dir, "vendor_bars", VENDOR_BAR_SCHEMA)
+    handle = stream_bars.features_batch(f"{base}/store", f"{base}/features",
+                                        tables.watchlist(spark, tables_dir), as_of)
+    run_available(stream, handle, f"{base}/checkpoint")
+    return read_or_empty(spark, f"{base}/features", FEATURE_SCHEMA).select(*FEATURE_COLUMNS)
