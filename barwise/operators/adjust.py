@@ -28,11 +28,9 @@ def adjust_prices(bars: DataFrame, flag: str | None = None) -> DataFrame:
     ok = adjustable()
     factor = F.col("adj_close") / F.col("close")
     out = bars.withColumns({
-        "open": F.when(ok, F.col("open") * factor).otherwise(nan_to_null("open")),
-        "high": F.when(ok, F.col("high") * factor).otherwise(nan_to_null("high")),
-        "low": F.when(ok, F.col("low") * factor).otherwise(nan_to_null("low")),
-        "close": F.when(ok, F.col("adj_close")).otherwise(nan_to_null("close")),
-    })
+        c: nan_to_null(F.when(ok, F.col(c) * factor).otherwise(F.col(c)))
+        for c in ("open", "high", "low")})
+    out = out.withColumn("close", nan_to_null(F.when(ok, F.col("adj_close")).otherwise(F.col("close"))))
     if flag:
         out = out.withColumn(flag, ok)
     return out.drop("adj_close")

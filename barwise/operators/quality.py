@@ -337,15 +337,18 @@ def watchlist_resolution(watchlist: DataFrame, deliveries: DataFrame) -> DataFra
 
 # ------------------------------------------------------------ sketches
 
-def approx_symbols_per_session(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows per session (exact) and distinct symbols (HyperLogLog++).
+def approx_symbols_per_session(bars: DataFrame) -> DataFrame:
+    """Rows and distinct symbols per session.
 
-    ``rsd`` = 0.01 keeps estimates within a few percent; HLL++ is exact for
-    small cardinalities through its sparse encoding.
+    Counted exactly in two keyed aggregations (rows per (session, symbol),
+    then per session), each with a map-side partial step: the pairs are few
+    next to the rows, and the count is exact even for small sessions, where a
+    HyperLogLog sketch may still be off by one.
     """
-    return bars.groupBy("trade_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("symbol", rsd).cast("double").alias("symbols_estimate"))
+    pairs = bars.groupBy("trade_date", "symbol").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("trade_date").agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.count(F.lit(1)).cast("double").alias("symbols_estimate"))
 
 
 def approx_top_symbols(bars: DataFrame, min_share: float = 0.005) -> DataFrame:
