@@ -4,13 +4,13 @@ csv_text AS (
   FROM csv_lines
 ),
 csv_heads AS (
-  SELECT file_name, list_transform(string_split(txt, ','), x -> lower(trim(x))) AS hdr
+  SELECT file_name, list_transform(string_split(txt, ','), lambda x: lower(trim(x))) AS hdr
   FROM csv_text WHERE line_no = 1
 ),
 csv_cells AS (
   SELECT t.file_name, t.line_no, t.line, t.txt, h.hdr,
          coalesce(list_sort(h.hdr) = ['close', 'date', 'high', 'low', 'open', 'ticker', 'volume'], false) AS header_ok,
-         list_transform(string_split(t.txt, ','), x -> trim(x)) AS f
+         list_transform(string_split(t.txt, ','), lambda x: trim(x)) AS f
   FROM csv_text t LEFT JOIN csv_heads h USING (file_name)
 ),
 csv_fields AS (
