@@ -388,7 +388,7 @@ BACKFILL_END = dt.date(2026, 12, 26)
 
 def backfill_snapshots(spark: SparkSession, tables_dir: str, start=BACKFILL_START,
                        end=BACKFILL_END) -> DataFrame:
-    path = work_path(spark, "backfill_snapshots")
+    path = work_path(spark, "backfill_snapshots", source_key(tables_dir))
     return runs.backfill(spark, tables.watchlist(spark, tables_dir),
                          tables.vendor_bars(spark, tables_dir), start, end, path)
 
@@ -519,7 +519,7 @@ def daily_run(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Collect, features, publish and forecast as one restartable run whose
     progress is kept under the work folder, one folder per instant."""
     stamp = to_utc(as_of).strftime("%Y%m%dT%H%M%S")
-    run_dir = work_path(spark, "daily_run", stamp)
+    run_dir = work_path(spark, "daily_run", source_key(tables_dir), stamp)
     target = TableTarget("parquet", f"{run_dir}/tables")
 
     def fit(closes: DataFrame) -> int:

@@ -54,7 +54,7 @@ TREND_PRIOR_SD = 5.0
 SEASONALITY_PRIOR_SD = 10.0
 SEASONALITIES = ((365.25, 10), (7.0, 3))  # (period in days, Fourier order)
 INTERVAL_Z = 1.2815515655446004  # standard normal 90th percentile: 80% two-sided
-MAX_ROUNDS = 60
+MAX_ROUNDS = 200
 SIGMA_FLOOR = 1e-6
 EPOCH = dt.date(1970, 1, 1)
 
@@ -69,6 +69,7 @@ MODEL_FIELDS = [
     T.StructField("m", T.DoubleType()),
     T.StructField("sigma", T.DoubleType()),
     T.StructField("trend_spread", T.DoubleType()),
+    T.StructField("season_offset", T.DoubleType()),
     T.StructField("changepoints", T.ArrayType(T.DoubleType())),
     T.StructField("deltas", T.ArrayType(T.DoubleType())),
     T.StructField("betas", T.ArrayType(T.DoubleType())),
@@ -128,35 +129,80 @@ def fit_series(days: np.ndarray, close: np.ndarray) -> dict:
     cps = _changepoints(t)
     a = np.column_stack([np.ones(n), t] + [np.maximum(t - c, 0.0) for c in cps])
     freqs, phases = fourier_terms()
-    x = np.sin(np.outer(days, freqs) + phases)
+    # Seasonal columns are centred over the history, so the seasonal factor
+    # averages to 1 there and the trend alone carries the level; on
+    # weekday-only data the weekly columns would otherwise contain a constant
+    # that trades off against the trend.
+    x_raw = np.sin(np.outer(days, freqs) + phases)
+    centre = x_raw.mean(axis=0)
+    x = x_raw - centre
 
     n_trend = a.shape[1]
-    theta = np.zeros(n_trend)
-    beta = np.zeros(x.shape[1])
+    n_delta = n_trend - 2
     sigma2 = max(float(np.var(y)), SIGMA_FLOOR ** 2) if n > 1 else 1.0
-    prev = np.inf
+
+    def penalties(theta, s2, gaussian=False):
+        if gaussian:
+            # The Gaussian with the Laplace prior's variance (2 b^2).
+            delta_pen = np.full(n_delta, s2 / (2 * CHANGEPOINT_PRIOR_SCALE ** 2))
+        else:
+            # |d| ~ d^2 / (2 |d_prev|): the Laplace prior as a reweighted ridge.
+            delta_pen = s2 / (CHANGEPOINT_PRIOR_SCALE * np.maximum(np.abs(theta[2:]), 1e-6))
+        return np.concatenate([np.full(2, s2 / TREND_PRIOR_SD ** 2), delta_pen,
+                               np.full(x.shape[1], s2 / SEASONALITY_PRIOR_SD ** 2)])
+
+    def objective(params, s2):
+        theta, beta = params[:n_trend], params[n_trend:]
+        resid = y - (a @ theta) * (1.0 + x @ beta)
+        return (np.sum(resid ** 2) + 2 * s2 * np.sum(np.abs(theta[2:])) / CHANGEPOINT_PRIOR_SCALE
+                + s2 * (theta[0] ** 2 + theta[1] ** 2) / TREND_PRIOR_SD ** 2
+                + s2 * np.sum(beta ** 2) / SEASONALITY_PRIOR_SD ** 2)
+
+    # Start: the trend alone by ridge regression, no seasonality.
+    theta = _ridge(a, y, penalties(np.zeros(n_trend), sigma2, gaussian=True)[:n_trend])
+    params = np.concatenate([theta, np.zeros(x.shape[1])])
+    sigma2 = max(float(np.mean((y - a @ theta) ** 2)), SIGMA_FLOOR ** 2)
+    damping = 1e-3
+    current = objective(params, sigma2)
     for _ in range(MAX_ROUNDS):
-        s = x @ beta
-        mult = 1.0 + s
-        delta_w = np.maximum(np.abs(theta[2:]), 1e-8)
-        pen = np.concatenate([
-            np.full(2, sigma2 / TREND_PRIOR_SD ** 2),
-            sigma2 / (CHANGEPOINT_PRIOR_SCALE * delta_w)])
-        theta = _ridge(a * mult[:, None], y, pen)
+        # Damped Gauss-Newton (Levenberg-Marquardt) on all coefficients.
+        theta, beta = params[:n_trend], params[n_trend:]
         g = a @ theta
-        beta = _ridge(x * g[:, None], y - g, np.full(x.shape[1], sigma2 / SEASONALITY_PRIOR_SD ** 2))
-        resid = y - g * (1.0 + x @ beta)
-        sigma2 = max(float(np.mean(resid ** 2)), SIGMA_FLOOR ** 2)
-        obj = (np.sum(resid ** 2) / (2 * sigma2) + 0.5 * n * math.log(sigma2)
-               + np.sum(np.abs(theta[2:])) / CHANGEPOINT_PRIOR_SCALE)
-        if abs(prev - obj) <= 1e-9 * max(1.0, abs(obj)):
+        mult = 1.0 + x @ beta
+        resid = y - g * mult
+        jac = np.hstack([a * mult[:, None], x * g[:, None]])
+        pen = penalties(theta, sigma2)
+        hess = jac.T @ jac + np.diag(pen)
+        grad = jac.T @ resid - pen * params
+        improved = False
+        for _ in range(20):
+            lhs = hess + damping * np.diag(np.diag(hess) + 1e-12)
+            try:
+                step_ = np.linalg.solve(lhs, grad)
+            except np.linalg.LinAlgError:
+                step_ = np.linalg.lstsq(lhs, grad, rcond=None)[0]
+            trial = params + step_
+            value = objective(trial, sigma2)
+            if value <= current:
+                params, improved = trial, True
+                damping = max(damping / 3.0, 1e-9)
+                break
+            damping *= 4.0
+        theta, beta = params[:n_trend], params[n_trend:]
+        resid = y - (a @ theta) * (1.0 + x @ beta)
+        new_sigma2 = max(float(np.mean(resid ** 2)), SIGMA_FLOOR ** 2)
+        new_value = objective(params, new_sigma2)
+        done = (not improved) or abs(current - value) <= 1e-10 * max(current, 1e-300)
+        sigma2, current = new_sigma2, new_value
+        if done and abs(new_value - current) <= 1e-12 * max(current, 1e-300):
             break
-        prev = obj
+    theta, beta = params[:n_trend], params[n_trend:]
     deltas = theta[2:]
     spread = float(np.mean(np.abs(deltas))) if len(deltas) else 0.0
     return {
         "y_scale": y_scale, "span_days": span, "m": float(theta[0]), "k": float(theta[1]),
         "sigma": math.sqrt(sigma2), "trend_spread": spread,
+        "season_offset": float(beta @ centre),
         "changepoints": [float(c) for c in cps], "deltas": [float(d) for d in deltas],
         "betas": [float(b) for b in beta], "freqs": [float(f) for f in freqs],
         "phases": [float(p) for p in phases],
@@ -218,7 +264,8 @@ def score(dates: DataFrame, models: DataFrame, keys: list[str] | None = None) ->
         F.arrays_zip("betas", "freqs", "phases"),
         lambda z: z["betas"] * F.sin(z["freqs"] * F.col("_days") + z["phases"])))
     scored = j.withColumns({"_t": t, "_days": epoch_days})
-    scored = scored.withColumns({"_trend": trend, "_mult": F.lit(1.0) + season})
+    scored = scored.withColumns({"_trend": trend,
+                                 "_mult": F.lit(1.0) + season - F.col("season_offset")})
     h = F.greatest(F.col("_t") - F.lit(1.0), F.lit(0.0))
     n_cp = F.size("changepoints").cast("double")
     trend_var = F.lit(2.0) * n_cp * F.col("trend_spread") ** 2 * h ** 3 / F.lit(3.0)
