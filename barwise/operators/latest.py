@@ -5,19 +5,21 @@ it again, and adjusted closes are restated once later splits and dividends are
 known. "As known at T" means: among rows landed at or before T, the one of the
 latest delivery, ordered by ``received_at`` and then ``delivery_id``.
 
-The choice is a keyed ``max`` over a struct whose leading fields are the
-ordering, so Spark runs it as a hash aggregate with a map-side partial step:
-the many copies of the heavily polled symbol collapse before the shuffle, and
-no key's rows are ever gathered in one task.
+The choice is a keyed ``max_by`` over a packed, fixed-width order key, so
+Spark runs it as a hash aggregate with a map-side partial step: the many
+copies of the heavily polled symbol collapse before the shuffle, and no key's
+rows are ever gathered or sorted in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.functions.calendar import timestamp_lit
 from barwise.functions.numeric import nan_to_null
@@ -43,15 +45,43 @@ def nan_as_null(bars: DataFrame, columns: Iterable[str] = DOUBLE_VALUE_COLUMNS)
     return bars.withColumns({c: nan_to_null(c) for c in columns if c in present})
 
 
+def _as_long(df: DataFrame, name: str) -> Column:
+    kind = df.schema[name].dataType
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(name))
+    if isinstance(kind, T.DateType):
+        return F.unix_date(F.col(name)).cast("long")
+    return F.col(name).cast("long")
+
+
+def order_key(df: DataFrame, order: list[str]) -> Column:
+    """One fixed-width, sortable value for up to two integral or time columns.
+
+    Two columns are packed into a DECIMAL(38, 0) as ``a * 10^20 + (b + 2^63)``,
+    which sorts like the pair. Fixed-width keys keep the aggregation a hash
+    aggregate with a map-side partial step (a struct key would force a sort).
+    """
+    if len(order) == 1:
+        return F.col(order[0])
+    if len(order) != 2:
+        raise ValueError("order_key packs one or two columns")
+    a = _as_long(df, order[0]).cast("decimal(19,0)")
+    b = _as_long(df, order[1]).cast("decimal(20,0)")
+    return a * F.lit(Decimal(10 ** 20)) + (b + F.lit(Decimal(2 ** 63)))
+
+
 def latest_per_key(bars: DataFrame, keys: list[str], order: list[str],
                    values: list[str]) -> DataFrame:
     """One row per ``keys``: the values of the row greatest in ``order``.
 
-    Rows equal in ``order`` and ``values`` are copies and count once.
+    Rows equal in ``order`` must be copies (equal in ``values``), which then
+    count once. Each column is a ``max_by`` over the same order key, so all
+    are taken from the same row.
     """
-    packed = F.struct(*[F.col(c) for c in order + values]).alias("_best")
-    out = bars.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return out.select(*keys, *[F.col("_best")[c].alias(c) for c in order + values])
+    keyed = bars.withColumn("_order", order_key(bars, order))
+    out = keyed.groupBy(*keys).agg(
+        *[F.max_by(F.col(c), F.col("_order")).alias(c) for c in order + values])
+    return out.select(*keys, *order, *values)
 
 
 def bar_store(bars: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
