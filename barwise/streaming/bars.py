@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.operators.adjust import adjust_prices
 from barwise.operators.clean import drop_incomplete
@@ -23,14 +23,19 @@ from barwise.operators.quality import VENDOR_COLUMNS, quarantine_rule
 from barwise.plans.collect import LOOKBACK_DAYS, collection_window
 from barwise.plans.store import bucket_of, merge_batch
 from barwise.schema import STORE_COLUMNS
-from barwise.streaming.runner import earlier_batches, write_batch_partition
+from barwise.schema import VENDOR_BAR_SCHEMA
+from barwise.streaming.runner import earlier_batches, ensure_table, write_batch_partition
 
+# The store as written: vendor columns without the row position, plus bucket.
+STORE_TABLE_SCHEMA = T.StructType(
+    [VENDOR_BAR_SCHEMA[c] for c in STORE_COLUMNS] + [T.StructField("bucket", T.IntegerType())])
 
-def _read_buckets(spark: SparkSession, path: str, buckets: DataFrame) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
+
+def _read_buckets(spark: SparkSession, path: str, buckets: DataFrame,
+                  schema: T.StructType) -> DataFrame:
+    """The stored rows of the given buckets; an empty table the first time."""
+    ensure_table(spark, path, schema)
+    stored = spark.read.schema(schema).parquet(path)
     return stored.join(buckets, "bucket", "left_semi")
 
 
@@ -49,11 +54,7 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str) ->
     buckets touched. Newest wins by (received_at, delivery_id), so late rows
     never overwrite newer ones and replaying a batch changes nothing."""
     touched = batch.select(bucket_of().alias("bucket")).distinct()
-    current = _read_buckets(spark, store_path, touched)
-    if current is None:
-        current = spark.createDataFrame([], batch.select(*STORE_COLUMNS).schema)
-    else:
-        current = current.select(*STORE_COLUMNS)
+    current = _read_buckets(spark, store_path, touched, STORE_TABLE_SCHEMA).select(*STORE_COLUMNS)
     merged = merge_batch(current, batch).withColumn("bucket", bucket_of())
     _replace_buckets(spark, merged, store_path)
     return touched
@@ -92,7 +93,7 @@ def features_batch(store_path: str, features_path: str, watchlist: DataFrame,
             return
         spark = batch.sparkSession
         touched = merge_into_store(spark, batch, store_path)
-        store = spark.read.parquet(store_path).join(touched, "bucket", "left_semi")
+        store = _read_buckets(spark, store_path, touched, STORE_TABLE_SCHEMA)
         collected = collect_from_store(store, watchlist, as_of)
         feats = add_features(drop_incomplete(collected))
         _replace_buckets(spark, feats.withColumn("bucket", bucket_of("ticker")), features_path)

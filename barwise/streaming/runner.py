@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,14 +59,19 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .parquet(path))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table at ``path`` read with ``schema``; empty until first written."""
+    struct = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
+    ensure_table(spark, path, struct)
+    return spark.read.schema(struct).parquet(path)
 
 
 def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """Rows written by batches before ``batch_id`` (a replayed batch never
     sees its own first attempt)."""
     return read_or_empty(spark, path, schema).where(F.col("batch_id") < batch_id)
+
+
+def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Create an empty Parquet table at ``path`` unless one is there."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
