@@ -57,8 +57,9 @@ def collected(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """Collected bars with incomplete rows dropped (keys are already unique)."""
-    return clean_ops.drop_incomplete(collected(spark, tables_dir, as_of))
+    """Collected bars with incomplete rows dropped (keys are already unique;
+    collection turns NaN into NULL)."""
+    return clean_ops.drop_incomplete(collected(spark, tables_dir, as_of), nan_free=True)
 
 
 def features(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -158,7 +159,7 @@ def transform_features(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Dat
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return clean_ops.cleaning_audit(collected(spark, tables_dir, as_of))
+    return clean_ops.cleaning_audit(collected(spark, tables_dir, as_of), nan_free=True)
 
 
 def tail_features(spark: SparkSession, tables_dir: str, as_of=AS_OF, n: int = 5) -> DataFrame:

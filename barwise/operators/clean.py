@@ -5,9 +5,10 @@ disappears even if a later copy is whole; ``vanished_keys`` reports exactly
 those keys.
 
 "First" needs an explicit arrival order, given as a list of sortable columns.
-The first row per key is a keyed ``min`` over a struct led by that order, so
-Spark aggregates partially on the map side and never gathers a key's copies
-in one task.
+The first row per key is a keyed ``min`` over a struct led by that order.
+Spark runs a struct minimum as a sort-based aggregate with a partial step on
+the map side; it suits inputs such as parsed CSV lines, while the large
+vendor side is reduced with the fixed-width keys of ``operators.latest``.
 """
 
 from __future__ import annotations
@@ -21,11 +22,16 @@ from barwise.schema import BAR_VALUE_COLUMNS
 KEY = ["ticker", "date"]
 
 
-def is_complete(columns: list[str] = BAR_VALUE_COLUMNS) -> Column:
-    """True when none of ``columns`` is NULL or NaN."""
+def is_complete(columns: list[str] = BAR_VALUE_COLUMNS, nan_free: bool = False) -> Column:
+    """True when none of ``columns`` is NULL or NaN.
+
+    With ``nan_free`` the input is known to hold no NaN (collected bars turn
+    NaN into NULL), and only NULLs are tested; this keeps the filter small
+    when Catalyst pushes it below the adjustment expressions.
+    """
     cond = F.lit(True)
     for c in columns:
-        cond = cond & ~is_null_or_nan(c)
+        cond = cond & (F.col(c).isNotNull() if nan_free else ~is_null_or_nan(c))
     return cond
 
 
@@ -40,10 +46,11 @@ def first_per_key(bars: DataFrame, order: list[str], keys: list[str] = KEY) -> D
     return out.select(*keys, *[F.col("_first")[c].alias(c) for c in order + values])
 
 
-def drop_incomplete(bars: DataFrame, columns: list[str] = BAR_VALUE_COLUMNS) -> DataFrame:
+def drop_incomplete(bars: DataFrame, columns: list[str] = BAR_VALUE_COLUMNS,
+                    nan_free: bool = False) -> DataFrame:
     """Rows with NULL or NaN in any of ``columns`` removed; zeros and
     negatives stay."""
-    return bars.where(is_complete(columns))
+    return bars.where(is_complete(columns, nan_free))
 
 
 def clean_bars(bars: DataFrame, order: list[str]) -> DataFrame:
@@ -58,10 +65,10 @@ def sort_bars(bars: DataFrame) -> DataFrame:
     return bars.orderBy(F.col("ticker").asc_nulls_last(), F.col("date").asc_nulls_last())
 
 
-def cleaning_audit(raw: DataFrame, kept_flag: Column | None = None) -> DataFrame:
+def cleaning_audit(raw: DataFrame, nan_free: bool = False) -> DataFrame:
     """Rows and distinct tickers before and after dropping incomplete rows,
     in one pass over the raw rows."""
-    kept = kept_flag if kept_flag is not None else is_complete()
+    kept = is_complete(nan_free=nan_free)
     return raw.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(~kept).alias("rows_removed"),

@@ -106,7 +106,8 @@ def in_symbols(bars: DataFrame, symbols: Iterable[str] | DataFrame,
     symbol side as small (AQE) and otherwise runs as a shuffle join.
     """
     if isinstance(symbols, DataFrame):
-        keys = symbols.select(F.col(symbols.columns[0]).alias(column)).distinct()
+        # A semi join ignores repeated keys, so the symbol side is not deduplicated.
+        keys = symbols.select(F.col(symbols.columns[0]).alias(column))
         return bars.join(keys, on=column, how="left_semi")
     wanted = sorted(set(symbols))
     return bars.where(F.col(column).isin(wanted))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.operators.clean import drop_incomplete, first_per_key, vanished_keys
+from barwise.operators.clean import KEY, drop_incomplete, first_per_key, vanished_keys
 from barwise.operators.features import add_features
 from barwise.schema import RAW_COLUMNS
 
@@ -38,9 +38,18 @@ def drop_order(df: DataFrame) -> DataFrame:
 
 
 def dedup_bars(stacked: DataFrame) -> DataFrame:
-    """First row per (ticker, date) in arrival order, complete or not."""
-    first = first_per_key(stacked, ARRIVAL_ORDER)
-    return first.select(*RAW_COLUMNS, "source")
+    """First row per (ticker, date) in arrival order, complete or not.
+
+    Collected vendor rows come first and are already one per key, so they
+    all survive untouched; only the CSV side is reduced to its first line
+    per key and then anti-joined against the vendor keys. The large vendor
+    side is never aggregated or sorted, just joined on its keys.
+    """
+    vendor = stacked.where(F.col("_src_rank") == 0).select(*RAW_COLUMNS, "source")
+    csv = stacked.where(F.col("_src_rank") == 1)
+    csv_first = first_per_key(csv.drop("_src_rank"), ["_file_name", "_line_no"])
+    csv_only = csv_first.join(vendor.select(*KEY), KEY, "left_anti")
+    return vendor.unionByName(csv_only.select(*RAW_COLUMNS, "source"))
 
 
 def combined_clean(stacked: DataFrame) -> DataFrame:
