@@ -592,7 +592,8 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     """Keeps the feature table current while vendor bars stream in; the
     instant ``as_of`` fixes the collection window."""
     base = _stream_dir(spark, "features", tables_dir + "|" + str(as_of))
-    stream = read_stream(spark, tables_dir, "vendor_bars", VENDOR_BAR_SCHEMA)
+    # Rows landing after the instant are not yet known at it.
+    stream = latest_ops.landed_by(read_stream(spark, tables_dir, "vendor_bars", VENDOR_BAR_SCHEMA), as_of)
     handle = stream_bars.features_batch(f"{base}/store", f"{base}/features",
                                         tables.watchlist(spark, tables_dir), as_of)
     run_available(stream, handle, f"{base}/checkpoint")
