@@ -18,8 +18,8 @@ from barwise.schema import FEATURE_SCHEMA
 from barwise.sources import tables
 
 
-def plan_text(df) -> str:
-    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+def plan_text(df, mode: str = "formatted") -> str:
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def test_features_on_stored_bars_use_one_exchange(spark, small_dir, scratch_dir):
@@ -27,11 +27,12 @@ def test_features_on_stored_bars_use_one_exchange(spark, small_dir, scratch_dir)
     jobs.collected(spark, small_dir).write.parquet(path)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = plan_text(add_features(drop_incomplete(spark.read.parquet(path))))
+        plan = plan_text(add_features(drop_incomplete(spark.read.parquet(path))), "simple")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange") == 1
     assert plan.count("Sort [") == 1
+    assert plan.count("Window [") >= 1
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
