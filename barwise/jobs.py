@@ -36,7 +36,7 @@ from barwise.streaming import csv_ingest, monitors
 from barwise.streaming.runner import read_or_empty, read_stream, run_available, source_key
 from barwise.schema import (
     CSV_LINE_SCHEMA, DELIVERY_SCHEMA, FEATURE_COLUMNS, FEATURE_SCHEMA, RAW_COLUMNS,
-    VENDOR_BAR_SCHEMA)
+    RAW_SCHEMA, VENDOR_BAR_SCHEMA)
 from barwise.sources import csv_lines as csv_src
 from barwise.sources import tables
 
@@ -100,7 +100,18 @@ def adjust_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collect_bars(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return collected(spark, tables_dir, as_of)
+    """Collects, writes the whole table and one CSV folder per ticker, writes
+    the report of watchlist symbols without bars, and returns the table read
+    back. When no symbol has bars nothing is written and the result is empty."""
+    base = work_path(spark, "collect", source_key(tables_dir))
+    result = collect_plan.run_collect(
+        spark, tables.watchlist(spark, tables_dir), tables.deliveries(spark, tables_dir),
+        tables.vendor_bars(spark, tables_dir), as_of,
+        f"{base}/stocks_raw", f"{base}/per_ticker")
+    if result.bars is None:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    result.missing.write.mode("overwrite").parquet(f"{base}/missing_symbols")
+    return result.bars
 
 
 def missing_symbols(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -155,7 +166,17 @@ def vanished_keys(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFram
 # ---------------------------------------------------------------- features
 
 def transform_features(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return features(spark, tables_dir, as_of)
+    """Cleans the collected bars, adds the nine indicators, replaces the
+    feature table and writes the cleaning audit beside it; returns the table
+    read back. The collected bars are staged once, so the audit and the
+    features do not collect twice."""
+    base = work_path(spark, "transform", source_key(tables_dir))
+    collected(spark, tables_dir, as_of).write.mode("overwrite").parquet(f"{base}/stage_raw")
+    raw = spark.read.parquet(f"{base}/stage_raw")
+    clean_ops.cleaning_audit(raw, nan_free=True).write.mode("overwrite").parquet(f"{base}/audit")
+    feature_ops.add_features(clean_ops.drop_incomplete(raw, nan_free=True)) \
+        .write.mode("overwrite").parquet(f"{base}/stocks_features")
+    return spark.read.parquet(f"{base}/stocks_features")
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:

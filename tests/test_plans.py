@@ -139,3 +139,20 @@ def test_forecast_refresh_keeps_unchanged_tickers(spark, small_dir):
     assert out.exceptAll(stored).count() == 0 and stored.exceptAll(out).count() == 0
     per = out.groupBy("ticker").agg(F.count_if("is_forecast").alias("f"))
     assert all(r["f"] == 30 for r in per.collect())
+
+
+def test_collect_writes_per_ticker_folders_and_nothing_when_empty(spark, small_dir, scratch_dir):
+    from barwise.plans.collect import run_collect
+    wl, dl, vb = (tables.watchlist(spark, small_dir), tables.deliveries(spark, small_dir),
+                  tables.vendor_bars(spark, small_dir))
+    table, per = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "per")
+    done = run_collect(spark, wl, dl, vb, "2026-12-31T00:00:00+00:00", table, per)
+    assert done.rows == jobs.collected(spark, small_dir).count() > 0
+    folders = {n for n in os.listdir(per) if n.startswith("symbol=")}
+    tickers = {r[0] for r in done.bars.select("ticker").distinct().collect()}
+    assert folders == {"symbol=" + t.replace(".SA", "").lower() for t in tickers}
+    before = sorted(os.listdir(table))
+    empty = run_collect(spark, wl, dl, vb, "2020-01-01T00:00:00+00:00", table, per)
+    assert empty.rows == 0 and empty.bars is None
+    assert sorted(os.listdir(table)) == before
+    assert empty.missing.count() == wl.count()
