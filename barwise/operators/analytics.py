@@ -75,8 +75,22 @@ def market_breadth(feats: DataFrame) -> DataFrame:
         safe_div(F.col("advancers"), (F.col("advancers") + F.col("decliners")).cast("double")))
 
 
+# Relative size under which the gap between two moving averages is rounding
+# noise: a 21-row mean of doubles carries errors near 1e-15 of its size, and
+# summation order differs between engines, so equal means may differ by a ULP.
+MA_TIE_TOLERANCE = 1e-12
+
+
 def ma_crossovers(feats: DataFrame, fast: str = "ma_7", slow: str = "ma_21") -> DataFrame:
-    d = F.col(fast) - F.col(slow)
+    """Rows where the fast average crosses the slow one, per ticker.
+
+    The gap d = fast - slow counts as exactly zero when it is within
+    ``MA_TIE_TOLERANCE`` of the larger average, so mathematically equal
+    averages never produce a crossing through floating-point noise.
+    """
+    raw = F.col(fast) - F.col(slow)
+    scale = F.greatest(F.abs(F.col(fast)), F.abs(F.col(slow)))
+    d = F.when(F.abs(raw) <= scale * F.lit(MA_TIE_TOLERANCE), F.lit(0.0)).otherwise(raw)
     with_d = feats.withColumn("_d", d)
     with_p = with_d.withColumn("_p", F.lag("_d").over(by_ticker()))
     p, cur = F.col("_p"), F.col("_d")

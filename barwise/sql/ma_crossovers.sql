@@ -1,8 +1,12 @@
 WITH {{features}},
-d AS (
-  SELECT *, ma_7 - ma_21 AS dd,
-         lag(ma_7 - ma_21) OVER (PARTITION BY ticker ORDER BY date) AS pd
+g AS (
+  SELECT *, CASE WHEN abs(ma_7 - ma_21) <= greatest(abs(ma_7), abs(ma_21)) * 1e-12
+                 THEN 0.0 ELSE ma_7 - ma_21 END AS gap
   FROM features
+),
+d AS (
+  SELECT *, gap AS dd, lag(gap) OVER (PARTITION BY ticker ORDER BY date) AS pd
+  FROM g
 )
 SELECT ticker, date,
        CASE WHEN pd <= 0 AND dd > 0 THEN 'up' ELSE 'down' END AS direction,

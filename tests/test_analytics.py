@@ -10,7 +10,8 @@ import random
 import numpy as np
 import pytest
 
-from barwise.operators.analytics import business_day_closes, max_drawdown, return_quantiles, top_movers
+from barwise.operators.analytics import (business_day_closes, ma_crossovers, max_drawdown,
+                                         return_quantiles, top_movers)
 from barwise.operators.correlation import return_correlations
 
 D = dt.date
@@ -109,3 +110,22 @@ def test_quantile_rank_error(spark, n):
         assert r["n"] == n
         rank = int(np.searchsorted(s, r["value"])) + 1
         assert abs(rank - math.ceil(r["p"] * n)) <= max(0.01 * n, 1)
+
+
+def test_ma_crossovers_ignore_rounding_noise(spark):
+    # Averages that are equal except for a last-bit rounding error are a tie:
+    # the row after the tie, where the gap opens, is the crossing.
+    tie = 0.56
+    noisy = math.nextafter(tie, 0.0)
+    rows = [
+        ("A", D(2024, 1, 1), 1.0, 0.50, 0.55),
+        ("A", D(2024, 1, 2), 1.0, tie, noisy),
+        ("A", D(2024, 1, 3), 1.0, 0.57, 0.56),
+        ("A", D(2024, 1, 4), 1.0, 0.55, 0.56),
+        ("A", D(2024, 1, 5), 1.0, None, 0.56),
+        ("A", D(2024, 1, 8), 1.0, 0.58, 0.56),
+        ("B", D(2024, 1, 1), 1.0, 0.60, 0.50),
+    ]
+    df = spark.createDataFrame(rows, "ticker string, date date, close double, ma_7 double, ma_21 double")
+    got = sorted((r["ticker"], r["date"], r["direction"]) for r in ma_crossovers(df).collect())
+    assert got == [("A", D(2024, 1, 3), "up"), ("A", D(2024, 1, 4), "down")]
