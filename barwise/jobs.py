@@ -107,7 +107,7 @@ def collect_bars(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame
     result = collect_plan.run_collect(
         spark, tables.watchlist(spark, tables_dir), tables.deliveries(spark, tables_dir),
         tables.vendor_bars(spark, tables_dir), as_of,
-        f"{base}/stocks_raw", f"{base}/per_ticker")
+        f"{base}/stocks_raw", f"{base}/per_ticker", staging_path=f"{base}/_staging")
     if result.bars is None:
         return spark.createDataFrame([], RAW_SCHEMA)
     result.missing.write.mode("overwrite").parquet(f"{base}/missing_symbols")

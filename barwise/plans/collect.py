@@ -93,15 +93,35 @@ def write_per_ticker(collected: DataFrame, per_ticker_path: str) -> None:
      .csv(per_ticker_path))
 
 
+def stage(spark, df: DataFrame, staging_path: str) -> DataFrame | None:
+    """Write ``df`` once to a staging folder and return it read back, or None
+    when it has no rows.
+
+    Checking emptiness before writing would run the plan twice (an emptiness
+    check over an aggregate still finishes its whole map stage, i.e. a scan
+    of the landed data); checking the staged copy costs one small read, and
+    the final outputs are only replaced when there is something to put there.
+    """
+    df.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    return None if staged.isEmpty() else staged
+
+
 def run_collect(spark, watchlist: DataFrame, deliveries: DataFrame, bars: DataFrame,
                 as_of, table_path: str, per_ticker_path: str,
-                lookback_days: int = LOOKBACK_DAYS) -> CollectResult:
-    """Collect, write, and report. Writes nothing when no symbol has bars."""
+                lookback_days: int = LOOKBACK_DAYS,
+                staging_path: str | None = None) -> CollectResult:
+    """Collect, write, and report. Writes nothing when no symbol has bars.
+
+    The collection is staged first (by default beside ``table_path``, in a
+    folder this function owns) so the landed data is read once.
+    """
     collected = collect_bars(watchlist, bars, as_of, lookback_days)
     missing = missing_symbols(watchlist, deliveries, bars, as_of, lookback_days)
-    if collected.isEmpty():
+    staged = stage(spark, collected, staging_path or table_path.rstrip("/") + "_staging")
+    if staged is None:
         return CollectResult(0, None, missing, None, None)
-    collected.write.mode("overwrite").parquet(table_path)
+    staged.write.mode("overwrite").parquet(table_path)
     stored = spark.read.parquet(table_path)
     write_per_ticker(stored, per_ticker_path)
     return CollectResult(stored.count(), stored, missing, table_path, per_ticker_path)

@@ -20,7 +20,7 @@ from barwise.operators.adjust import adjust_prices
 from barwise.operators.clean import drop_incomplete
 from barwise.operators.features import add_features
 from barwise.operators.latest import NEWEST_FIRST_KEYS, in_symbols, latest_per_key, nan_as_null
-from barwise.plans.collect import LOOKBACK_DAYS, collect_bars, write_per_ticker
+from barwise.plans.collect import LOOKBACK_DAYS, collect_bars, stage, write_per_ticker
 from barwise.plans.forecasting import changed_tickers
 from barwise.plans.sinks import TableTarget, publish_and_validate
 from barwise.schema import FEATURE_COLUMNS, RAW_COLUMNS, VENDOR_VALUE_COLUMNS
@@ -71,10 +71,10 @@ def daily_run(spark: SparkSession, watchlist: DataFrame, bars: DataFrame, as_of,
     feat_path = f"{run_dir}/stocks_features"
 
     def collect():
-        collected = collect_bars(watchlist, bars, as_of)
-        if collected.isEmpty():
+        staged = stage(spark, collect_bars(watchlist, bars, as_of), f"{run_dir}/_staging/collect")
+        if staged is None:
             return None
-        collected.write.mode("overwrite").parquet(raw_path)
+        staged.write.mode("overwrite").parquet(raw_path)
         stored = spark.read.parquet(raw_path)
         write_per_ticker(stored, f"{run_dir}/per_ticker")
         return stored.count()
