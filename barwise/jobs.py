@@ -446,6 +446,13 @@ def ticker_models(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFram
     return spark.read.parquet(path)
 
 
+def forecast_components(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Trend and seasonal factor behind every forecast row, per ticker and
+    date, to explain a prediction and check the scorer apart from the fit."""
+    closes = _closes(spark, tables_dir, as_of)
+    return fc.components(closes, fc.fit_models(closes))
+
+
 def forecast_summary(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     return fc.forecast_summary(forecast_table(spark, tables_dir, as_of))
 

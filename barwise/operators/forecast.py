@@ -246,13 +246,14 @@ def _sum_array(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def score(dates: DataFrame, models: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Prediction and 80% bounds for every (key, date) row of ``dates``.
+def _with_components(dates: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
+    """``dates`` joined to their fitted models, with the scaled time ``_t``,
+    the trend ``_trend`` (in units of ``y_scale``) and the seasonal factor
+    ``_mult``.
 
     Pure column expressions over the model arrays: the trend adds each
     changepoint's hinge, the seasonality sums one sine per coefficient.
     """
-    keys = keys or ["ticker"]
     ok = models.where(F.col("status") == "ok")
     j = dates.join(ok, keys)
     t = F.datediff(F.col("date"), F.col("first_date")) / F.col("span_days")
@@ -264,8 +265,14 @@ def score(dates: DataFrame, models: DataFrame, keys: list[str] | None = None) ->
         F.arrays_zip("betas", "freqs", "phases"),
         lambda z: z["betas"] * F.sin(z["freqs"] * F.col("_days") + z["phases"])))
     scored = j.withColumns({"_t": t, "_days": epoch_days})
-    scored = scored.withColumns({"_trend": trend,
-                                 "_mult": F.lit(1.0) + season - F.col("season_offset")})
+    return scored.withColumns({"_trend": trend,
+                               "_mult": F.lit(1.0) + season - F.col("season_offset")})
+
+
+def score(dates: DataFrame, models: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Prediction and 80% bounds for every (key, date) row of ``dates``."""
+    keys = keys or ["ticker"]
+    scored = _with_components(dates, models, keys)
     h = F.greatest(F.col("_t") - F.lit(1.0), F.lit(0.0))
     n_cp = F.size("changepoints").cast("double")
     trend_var = F.lit(2.0) * n_cp * F.col("trend_spread") ** 2 * h ** 3 / F.lit(3.0)
@@ -290,21 +297,36 @@ def horizon_dates(models: DataFrame, keys: list[str] | None = None,
                         add_business_days(F.col("last_date"), F.col("step")).alias("date"))
 
 
+def fittable_last_dates(closes: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Last date of every key that the fit accepts (two or more non-null
+    closes), marked 'ok' like a model row, computed without fitting."""
+    keys = keys or ["ticker"]
+    last = closes.where(F.col("close").isNotNull()).groupBy(*keys).agg(
+        F.max("date").alias("last_date"), F.count(F.lit(1)).alias("_n"))
+    return last.where(F.col("_n") >= 2).withColumn("status", F.lit("ok"))
+
+
 def forecast_dates(closes: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The horizon of every ticker with at least two rows, without fitting."""
-    last = closes.groupBy("ticker").agg(
-        F.max("date").alias("last_date"), F.count(F.lit(1)).alias("_n"))
-    last = last.where(F.col("_n") >= 2).withColumn("status", F.lit("ok"))
-    return horizon_dates(last, ["ticker"], horizon)
+    return horizon_dates(fittable_last_dates(closes), ["ticker"], horizon)
 
 
 def forecast(closes: DataFrame, models: DataFrame | None = None,
              keys: list[str] | None = None, horizon: int = HORIZON) -> DataFrame:
-    """Every history date plus the horizon, scored, for every fitted key."""
+    """Every history date plus the horizon, scored, for every fitted key.
+
+    When the models are fitted here, the horizon is derived from the closes
+    rather than from the models, so the grouped fit appears once in the plan
+    (reading the models on both sides of the scoring join would run it twice).
+    """
     keys = keys or ["ticker"]
-    models = models if models is not None else fit_models(closes, keys)
+    if models is None:
+        models = fit_models(closes, keys)
+        ends = fittable_last_dates(closes, keys)
+    else:
+        ends = models
     history = closes.select(*keys, "date")
-    future = horizon_dates(models, keys, horizon).select(*keys, "date")
+    future = horizon_dates(ends, keys, horizon).select(*keys, "date")
     return score(history.unionByName(future), models, keys)
 
 
@@ -316,6 +338,24 @@ def forecast_table(closes: DataFrame, models: DataFrame | None = None,
                       "ticker", "is_forecast")
 
 
+def components(closes: DataFrame, models: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Per ticker and date (history and horizon), the two factors of the
+    point forecast: the trend in price units and the multiplicative seasonal
+    factor (1 plus the yearly and weekly terms, centred over the history), so
+    that ``predicted_close = trend * seasonal_factor``."""
+    keys = ["ticker"]
+    history = closes.select(*keys, "date")
+    future = horizon_dates(fittable_last_dates(closes, keys), keys, horizon).select(*keys, "date")
+    scored = _with_components(history.unionByName(future), models, keys)
+    trend = F.col("y_scale") * F.col("_trend")
+    return scored.select(
+        "ticker", "date",
+        trend.alias("trend"),
+        F.col("_mult").alias("seasonal_factor"),
+        (trend * F.col("_mult")).alias("predicted_close"),
+        (F.col("date") > F.col("last_date")).alias("is_forecast"))
+
+
 def skipped_tickers(models: DataFrame) -> DataFrame:
     return models.where(F.col("status") != "ok").select("ticker", "n_obs")
 

@@ -132,3 +132,36 @@ def test_summary_line_rounds_half_up(spark):
     r = fc.forecast_summary(df).first()
     assert r["date"] == dt.date(2024, 1, 8)
     assert r["line"] == "PETR4.SA: previsão final = R$ 2.68 (intervalo: 1.01 ~ 3.00)"
+
+
+def test_components_match_brute_force_model_evaluation(spark):
+    rnd = np.random.default_rng(5)
+    noise = {x: rnd.normal(0, 0.3) for x in range(800)}
+    closes = series(spark, {
+        "UP": lambda x: 20 + 0.05 * x + math.sin(2 * math.pi * x / 365.25) + noise[x],
+        "FLAT": lambda x: 7.0 + noise[x] / 10,
+    }, n=300)
+    closes = closes.unionByName(spark.createDataFrame(
+        [(START, "ONE", 3.0)], "date date, ticker string, close double"))
+    models = fc.fit_models(closes)
+    got = fc.components(closes, models).collect()
+    scored = {(r["ticker"], r["date"]): r["predicted_close"]
+              for r in fc.forecast(closes, models).collect()}
+    stored = {r["ticker"]: r.asDict() for r in models.collect()}
+    assert {r["ticker"] for r in got} == {"UP", "FLAT"}
+    assert len(got) == 2 * (300 + fc.HORIZON)
+    epoch = dt.date(1970, 1, 1)
+    for r in got:
+        m = stored[r["ticker"]]
+        t = (r["date"] - m["first_date"]).days / m["span_days"]
+        days = (r["date"] - epoch).days
+        trend = m["m"] + m["k"] * t + sum(
+            d * max(t - c, 0.0) for c, d in zip(m["changepoints"], m["deltas"]))
+        season = sum(b * math.sin(f * days + p)
+                     for b, f, p in zip(m["betas"], m["freqs"], m["phases"]))
+        factor = 1.0 + season - m["season_offset"]
+        assert math.isclose(r["trend"], m["y_scale"] * trend, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r["seasonal_factor"], factor, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r["predicted_close"], r["trend"] * r["seasonal_factor"], rel_tol=1e-12)
+        assert math.isclose(r["predicted_close"], scored[(r["ticker"], r["date"])], rel_tol=1e-9)
+        assert r["is_forecast"] == (r["date"] > m["last_date"])
