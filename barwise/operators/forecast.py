@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise.functions.calendar import add_business_days
+from barwise.session import compute_partitions
 
 # Python workers may not have this package installed: ship the functions
 # that run inside tasks by value rather than by module reference.
@@ -228,15 +229,24 @@ def _fit_group(keys: list[str]):
     return fit
 
 
-def fit_models(closes: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def fit_models(closes: DataFrame, keys: list[str] | None = None,
+               partitions: int | None = None) -> DataFrame:
     """One model row per key group (by default per ticker).
 
     Groups with fewer than two closes get status 'skipped' and no
     coefficients. Only the key, date and close columns reach Python.
+
+    Each group costs a full numerical fit, so the stage is bound by CPU, not
+    bytes. The closes are hash-partitioned on the keys into an explicit
+    number of partitions (by default two per core): adaptive execution would
+    otherwise merge the small closes shuffle into a few tasks and leave most
+    cores idle. The grouping reuses this partitioning, so there is still
+    only one exchange.
     """
     keys = keys or ["ticker"]
     key_fields = [closes.schema[k] for k in keys]
-    slim = closes.select(*keys, "date", "close")
+    parts = partitions or compute_partitions(closes.sparkSession)
+    slim = closes.select(*keys, "date", "close").repartition(parts, *keys)
     return slim.groupBy(*keys).applyInPandas(_fit_group(keys), model_schema(key_fields))
 
 

@@ -81,3 +81,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder, e.g. ``work_path(spark, "tables")``."""
     return os.path.join(checkpoint_root(spark), "barwise", *parts)
+
+
+def compute_partitions(spark: SparkSession) -> int:
+    """Partitions for a stage bound by CPU rather than bytes (a numerical fit
+    per group): two tasks per core of the cluster, or the configured shuffle
+    partitions when that is larger."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, 2 * spark.sparkContext.defaultParallelism)

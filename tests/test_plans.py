@@ -44,6 +44,18 @@ def test_collection_pushes_filters_into_the_scan(spark, small_dir):
     assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 
+def test_forecast_fit_keeps_its_partitions(spark, small_dir, scratch_dir):
+    # The fit is CPU-bound: its input exchange has an explicit partition
+    # count (adaptive execution does not merge those) and the grouping reuses
+    # it instead of adding a second exchange.
+    from barwise.operators.forecast import fit_models
+    path = os.path.join(scratch_dir, "closes")
+    jobs.features(spark, small_dir).select("date", "ticker", "close").write.parquet(path)
+    plan = plan_text(fit_models(spark.read.parquet(path), partitions=12), "simple")
+    assert plan.count("Exchange") == 1
+    assert "hashpartitioning(ticker" in plan and "12), REPARTITION_BY_NUM" in plan
+
+
 def test_publish_replaces_and_counts(spark, small_dir, scratch_dir):
     target = TableTarget("parquet", scratch_dir)
     first = sorted(map(tuple, jobs.publish_tables(spark, small_dir, target=target).collect()))
