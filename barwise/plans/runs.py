@@ -176,7 +176,9 @@ def backfill(spark: SparkSession, watchlist: DataFrame, bars: DataFrame,
         days = [d for d in days if d not in done]
     if days:
         rows = snapshot_rows(watchlist, bars, days)
-        (rows.repartition("as_of_date").write.mode("overwrite")
+        # Spread each day over tasks by ticker (at most one row per session
+        # per day), so no single task writes a whole day's collection.
+        (rows.repartition("as_of_date", "ticker").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of_date").parquet(path))
     try:
