@@ -24,7 +24,8 @@ from barwise.plans.collect import LOOKBACK_DAYS, collection_window
 from barwise.plans.store import bucket_of, merge_batch
 from barwise.schema import STORE_COLUMNS
 from barwise.schema import VENDOR_BAR_SCHEMA
-from barwise.streaming.runner import earlier_batches, ensure_table, write_batch_partition
+from barwise.streaming.runner import (
+    earlier_batches, ensure_table, read_once, write_batch_partition)
 
 # The store as written: vendor columns without the row position, plus bucket.
 STORE_TABLE_SCHEMA = T.StructType(
@@ -65,7 +66,7 @@ def latest_bars_batch(store_path: str):
         if batch.isEmpty():
             return
         merge_into_store(batch.sparkSession, batch, store_path)
-    return handle
+    return read_once(handle)
 
 
 def collect_from_store(store: DataFrame, watchlist: DataFrame, as_of,
@@ -97,7 +98,7 @@ def features_batch(store_path: str, features_path: str, watchlist: DataFrame,
         collected = collect_from_store(store, watchlist, as_of)
         feats = add_features(drop_incomplete(collected))
         _replace_buckets(spark, feats.withColumn("bucket", bucket_of("ticker")), features_path)
-    return handle
+    return read_once(handle)
 
 
 QUARANTINE_SCHEMA = ("delivery_id long, seq_in_delivery int, symbol string, "
@@ -140,4 +141,4 @@ def quarantine_batch(deliveries: DataFrame, accepted_path: str, quarantined_path
         write_batch_partition(accepted, accepted_path, batch_id)
         write_batch_partition(quarantined, quarantined_path, batch_id)
         write_batch_partition(new.select(*keys), seen_path, batch_id)
-    return handle
+    return read_once(handle)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.sources.csv_lines import accepted_bars, classify_lines, rejected_lines
-from barwise.streaming.runner import earlier_batches, write_batch_partition
+from barwise.streaming.runner import earlier_batches, read_once, write_batch_partition
 
 
 def csv_ingest_batch(accepted_path: str, rejected_path: str, files_path: str):
@@ -26,7 +26,7 @@ def csv_ingest_batch(accepted_path: str, rejected_path: str, files_path: str):
         write_batch_partition(accepted_bars(classified), accepted_path, batch_id)
         write_batch_partition(rejected_lines(classified), rejected_path, batch_id)
         write_batch_partition(fresh.select("file_name").distinct(), files_path, batch_id)
-    return handle
+    return read_once(handle)
 
 
 def drop_batch_id(df: DataFrame) -> DataFrame:

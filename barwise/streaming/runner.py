@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,6 +51,21 @@ def run_available(stream: DataFrame, handle, checkpoint: str, query_name: str |
     query.awaitTermination()
 
 
+def read_once(handle):
+    """Wrap a ``foreachBatch`` handler that reads its micro-batch several times
+    (an emptiness check, keys touched, several outputs): the batch is
+    persisted for the call, so its files are read from the source once, and
+    released afterwards. A lost executor's blocks are recomputed from the
+    source files of the same batch."""
+    def wrapped(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return wrapped
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace this batch's partition of a per-batch table."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
