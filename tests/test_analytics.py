@@ -12,7 +12,7 @@ import pytest
 
 from barwise.operators.analytics import (business_day_closes, ma_crossovers, max_drawdown,
                                          return_quantiles, top_movers)
-from barwise.operators.correlation import return_correlations
+from barwise.operators.correlation import _shared_extremes, return_correlations
 
 D = dt.date
 
@@ -92,6 +92,23 @@ def test_correlations_brute_force(spark):
             assert math.isclose(r["correlation"], float(np.corrcoef(x, y)[0, 1]), abs_tol=1e-9)
 
 
+def test_shared_extremes_do_not_depend_on_block_size():
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(37, 6))
+    x[rng.random(x.shape) < 0.3] = np.nan
+    m = (~np.isnan(x)).astype(float)
+    want_lo = np.full((6, 6), np.inf)
+    want_hi = np.full((6, 6), -np.inf)
+    for i, j in itertools.product(range(6), repeat=2):
+        both = (m[:, i] > 0) & (m[:, j] > 0)
+        if both.any():
+            want_lo[i, j] = x[both, i].min()
+            want_hi[i, j] = x[both, i].max()
+    for block in (1, 5, 32, 100, None):
+        lo, hi = _shared_extremes(x, m, block)
+        assert np.array_equal(lo, want_lo) and np.array_equal(hi, want_hi)
+
+
 def test_top_movers_ties_and_small_sessions(spark):
     rows = [(D(2024, 1, 2), t, r) for t, r in [("B", 0.1), ("A", 0.1), ("C", -0.2)]]
     df = spark.createDataFrame(rows, "date date, ticker string, daily_return double")
