@@ -421,6 +421,14 @@ def _closes(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     return features(spark, tables_dir, as_of).select("date", "ticker", "close")
 
 
+def _staged_closes(spark: SparkSession, tables_dir: str, path: str, as_of=AS_OF) -> DataFrame:
+    """Closes written once and read back, for jobs that fit and then score in
+    separate writes: each would otherwise rerun collection and features over
+    the landed data."""
+    _closes(spark, tables_dir, as_of).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def forecast_table(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Forecast rows as a lazy plan (nothing written)."""
     return fc.forecast_table(_closes(spark, tables_dir, as_of))
@@ -432,8 +440,8 @@ def forecast_closes(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     beside the table."""
     base = work_path(spark, "forecast")
     target = TableTarget("parquet", f"{base}/tables")
-    run = forecasting.run_forecast(spark, _closes(spark, tables_dir, as_of), target,
-                                   f"{base}/stocks_forecast_csv")
+    closes = _staged_closes(spark, tables_dir, f"{base}/_staging/closes", as_of)
+    run = forecasting.run_forecast(spark, closes, target, f"{base}/stocks_forecast_csv")
     run.skipped.write.mode("overwrite").parquet(f"{base}/skipped")
     return run.forecasts
 
@@ -497,10 +505,10 @@ def forecast_refresh(spark: SparkSession, tables_dir: str, before=EARLIER_AS_OF,
     closes changed by ``until``; writes the table and the file."""
     base = work_path(spark, "forecast_refresh")
     target = TableTarget("parquet", f"{base}/tables")
-    first = forecasting.run_forecast(spark, _closes(spark, tables_dir, before), target,
-                                     f"{base}/stocks_forecast_csv")
-    refreshed = forecasting.refresh_forecasts(
-        first.forecasts, _closes(spark, tables_dir, before), _closes(spark, tables_dir, until))
+    closes_before = _staged_closes(spark, tables_dir, f"{base}/_staging/closes_before", before)
+    closes_until = _staged_closes(spark, tables_dir, f"{base}/_staging/closes_until", until)
+    first = forecasting.run_forecast(spark, closes_before, target, f"{base}/stocks_forecast_csv")
+    refreshed = forecasting.refresh_forecasts(first.forecasts, closes_before, closes_until)
     target.write(refreshed, "stocks_forecast_next")
     stored = target.read(spark, "stocks_forecast_next")
     target.write(stored, "stocks_forecast")
