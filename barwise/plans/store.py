@@ -49,16 +49,17 @@ def build_store(bars: DataFrame, path: str, as_of=None, buckets: int = STORE_BUC
 def merge_batch(store: DataFrame, batch: DataFrame) -> DataFrame:
     """New contents of the buckets touched by ``batch``.
 
-    The batch's newest row per key competes with the stored row under the
-    same order (received_at, then delivery_id); keys the batch does not carry
-    stay as stored. Applying the same batch twice gives the same rows.
+    The batch's rows compete with the stored row under the same order
+    (received_at, then delivery_id); keys the batch does not carry stay as
+    stored. Applying the same batch twice gives the same rows. The newest row
+    of a union is the newest of the newest rows of its parts, so one keyed
+    aggregate over stored and batch rows does the merge (one shuffle, with
+    the batch's copies collapsed map-side).
     """
-    newest = bar_store(batch).withColumn("bucket", bucket_of())
-    touched = newest.select("bucket").distinct()
+    touched = batch.select(bucket_of().alias("bucket")).distinct()
     current = store.withColumn("bucket", bucket_of()).join(touched, "bucket", "left_semi")
-    both = current.unionByName(newest)
-    merged = bar_store(both.drop("bucket"))
-    return merged.select(*STORE_COLUMNS)
+    both = current.select(*STORE_COLUMNS).unionByName(batch.select(*STORE_COLUMNS))
+    return bar_store(both).select(*STORE_COLUMNS)
 
 
 def upsert(spark: SparkSession, bars: DataFrame, path: str, after, until) -> None:

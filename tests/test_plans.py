@@ -13,7 +13,7 @@ from barwise.operators.clean import drop_incomplete
 from barwise.operators.features import add_features
 from barwise.plans import runs
 from barwise.plans.sinks import PublishError, TableTarget, publish_and_validate
-from barwise.plans.store import build_store, read_store, upsert
+from barwise.plans.store import build_store, merge_batch, read_store, upsert
 from barwise.schema import FEATURE_SCHEMA
 from barwise.sources import tables
 
@@ -56,6 +56,21 @@ def test_forecast_fit_keeps_its_partitions(spark, small_dir, scratch_dir):
     assert "hashpartitioning(ticker" in plan and "12), REPARTITION_BY_NUM" in plan
 
 
+def test_store_merge_aggregates_once(spark, small_dir, scratch_dir):
+    # Stored and batch rows meet in one newest-per-key aggregate: exchanges
+    # only for the touched buckets, the bucket filter and that aggregate.
+    path = os.path.join(scratch_dir, "store")
+    bars = tables.vendor_bars(spark, small_dir)
+    build_store(bars, path)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(merge_batch(read_store(spark, path), bars), "simple")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") <= 3
+    assert "SortAggregate" not in plan
+
+
 def test_publish_replaces_and_counts(spark, small_dir, scratch_dir):
     target = TableTarget("parquet", scratch_dir)
     first = sorted(map(tuple, jobs.publish_tables(spark, small_dir, target=target).collect()))
