@@ -17,6 +17,7 @@ strings are counted one by one by their digests.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -194,7 +195,7 @@ def repeated_ranges(docs: DataFrame, staging: Staging, max_segments: int = MAX_S
     return out
 
 
-def _without(block: Block, ranges: pa.Array) -> dict[str, object]:
+def _without(block: Block, ranges: pa.Array, whole_characters: bool = False) -> dict[str, object]:
     """Each text without its ranges, and what was removed."""
     kept, removed, spans = [], [], []
     for i, own in enumerate(ranges.to_pylist()):
@@ -202,6 +203,9 @@ def _without(block: Block, ranges: pa.Array) -> dict[str, object]:
         gone = np.zeros(len(text) + 2, bool)
         for r in own or ():
             gone[r["a"] + 1:r["b"] + 1] = True
+        if whole_characters and own:
+            character = np.cumsum((text & 0xC0) != 0x80)
+            gone[1:-1] = (np.bincount(character, gone[1:-1]) > 0)[character]
         kept.append(text[~gone[1:-1]].tobytes())
         removed.append(len(text) - len(kept[-1]))
         spans.append(int((gone[1:] & ~gone[:-1]).sum()))
@@ -209,12 +213,13 @@ def _without(block: Block, ranges: pa.Array) -> dict[str, object]:
             "n_spans": pa.array(spans, pa.int64()), "remaining": pa.array(kept, pa.binary())}
 
 
-def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), whole_characters: bool = False) -> DataFrame:
     """The columns in ``keep`` with n_bytes, n_removed, n_spans and remaining:
     the text's UTF-8 bytes without those that lie in a 200-byte string that
     begins anywhere else as well, in the same document or another.
 
-    All occurrences go, the first one too. Null texts count as empty; texts
+    With ``whole_characters``, a character that such a string cuts in two goes
+    with it. All occurrences go, the first one too. Null texts count as empty; texts
     under 200 bytes stay whole. Repeated rows are copies of each other, also
     when they share an id.
     """
@@ -222,22 +227,20 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Data
     staging = Staging(docs.sparkSession, "repeated-text")
     ranges = repeated_ranges(docs.select("doc_id", "text", F.col("_key").alias("key")), staging)
     joined = docs.join(ranges.withColumnRenamed("ranges", "_ranges"), F.col("_key") == F.col("key"), "left")
-    return per_document(joined, _without, "n_bytes long, n_removed long, n_spans long, remaining binary",
-                        keep=keep, given=("_ranges",))
+    return per_document(joined, partial(_without, whole_characters=whole_characters), "n_bytes long, n_removed long, n_spans long, "
+                        "remaining binary", keep=keep, given=("_ranges",))
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
-    """The documents without repeated passages; a character that a passage
-    cuts in two goes with it. ``n_chars``, where present, is counted anew."""
-    held = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
-    cut = remove_repeats(held, keep=("document",))
-    text = F.when(F.col("n_removed") == 0, F.col("document.text")).otherwise(
-        F.replace(F.decode(F.col("remaining"), F.lit("utf-8")), F.lit("�"), F.lit("")))
-    out = cut.select("document.*", text.alias("_text"))
-    changed = {"text": F.col("_text")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.length("_text").cast(docs.schema["n_chars"].dataType)
-    return out.withColumns(changed).select(docs.columns)
+    """The documents without repeated passages. ``n_chars``, where present, is
+    counted anew."""
+    rest = [c for c in docs.columns if c != "text"]
+    held = docs.select("doc_id", "text", F.struct(*rest).alias("document"))
+    cut = remove_repeats(held, keep=("document",), whole_characters=True)
+    out = cut.select("document.*", F.col("remaining").cast("string").alias("text"))
+    if "n_chars" in rest:
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return out.select(docs.columns)
 
 
 def repeat_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
