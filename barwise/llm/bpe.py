@@ -64,14 +64,7 @@ class TokenAutomaton:
         self.label = [""] * (max([*vocabulary.values(), *special.values()]) + 1)
         for text, token in (vocabulary | special).items():
             self.label[token] = text
-        self.token = vocabulary
         self.special = special
-        # The longest token by its first characters, to start looking there.
-        self.reach: dict[str, int] = {}
-        for text in vocabulary:
-            body = text.removesuffix(END)
-            for head in {body[:1], body[:2], body[:3]}:
-                self.reach[head] = max(self.reach.get(head, 0), len(body))
         self.bytes = {chr(b): letter for b, letter in byte_letters().items()}
         # Each gadget, by the two symbols that it joins, with its order.
         self.joined = {(vocabulary[a], vocabulary[b]): k for k, (a, b) in enumerate(merges)}
@@ -80,10 +73,22 @@ class TokenAutomaton:
         never = len(merges)
         self.begins = {t: [(t, -1, never)] for t in vocabulary.values()}
         self.ends = dict(self.begins)
+        unmade = {vocabulary[a + b] for a, b in merges}
         for k, (a, b) in enumerate(merges):
             whole, left, right = vocabulary[a + b], vocabulary[a], vocabulary[b]
+            # Without an arc between its parts, a merge joins nothing.
+            if left in unmade or right in unmade or not self._has_arc(left, right, k):
+                continue
+            unmade.discard(whole)
             self.begins[whole] = [*((s, i, min(j, k)) for s, i, j in self.begins[left]), (whole, k, never)]
             self.ends[whole] = [*((s, i, min(j, k)) for s, i, j in self.ends[right]), (whole, k, never)]
+        self.token = {text: token for text, token in vocabulary.items() if token not in unmade}
+        # The longest token by its first characters, to start looking there.
+        self.reach: dict[str, int] = {}
+        for text in self.token:
+            body = text.removesuffix(END)
+            for head in {body[:1], body[:2], body[:3]}:
+                self.reach[head] = max(self.reach.get(head, 0), len(body))
         self.arcs: dict[int, dict[int, bool]] = {}
         self.known: dict[str, bytes] = {}
 
@@ -96,17 +101,17 @@ class TokenAutomaton:
         return cls(content["model"]["vocab"], merges, {t["content"]: t["id"] for t in content["added_tokens"]},
                    rules.normalizer, rules.pre_tokenizer)
 
-
     def __getstate__(self) -> dict:
         return self.__dict__ | {"arcs": {}, "known": {}}
 
-    def _has_arc(self, state: int, token: int) -> bool:
-        """Whether no gadget has closed the arc from ``state`` for ``token``."""
+    def _has_arc(self, state: int, token: int, merges: int | None = None) -> bool:
+        """Whether no gadget, or none of the first ``merges``, has closed the
+        arc from ``state`` for ``token``."""
         for last, made, gone in self.ends[state]:
             for first, made_too, gone_too in self.begins[token]:
                 k = self.joined.get((last, first))
                 # Of equal pairs, the one further left is joined first.
-                if k is not None and made < k and made_too < k and k < gone and k <= gone_too:
+                if k is not None and (merges is None or k < merges) and made < k and made_too < k and k < gone and k <= gone_too:
                     return False
         return True
 
