@@ -1,18 +1,22 @@
 """Near-duplicate documents by SuperMinHash signatures.
 
 A document is the set of its word shingles. Signatures are split into bands;
-documents that agree on a band are compared on their full sets, and those that
-are similar enough are linked. A group is what links connect.
+documents that agree on a band are compared, first on sketches of their
+signatures and then on their full sets, and those that are similar enough are
+linked. A group is what links connect.
 
 Huge groups of copies never turn into all their pairs. Documents with equal
 sets are folded into one first. Then each band's documents are compared with
-the band's smallest one only, and from there on only documents that are not yet
-in one group are still compared with each other.
+the band's smallest one only. That leaves bands whose documents are not all in
+one group, mostly since they share a long passage and differ otherwise. Similar
+sets must share one of their rarest shingles, so these documents are compared
+only where they do and where they are not yet in one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +31,8 @@ from barwise.sources.tables import read_table
 #: 24 bands of 4 values: a pair with similarity 0.8 shares no band once in 300,000.
 BANDS = 24
 BAND_ROWS = 4
-#: Open pairs per document at which they are all compared; above it, further
-#: rounds against one document of each band come first, as long as they help.
-OPEN_PAIRS = 1
+#: How likely a similar pair may fail the comparison of sketches.
+SKETCH_MISSES = 1e-6
 _FRACTION = np.uint64(56)
 
 
@@ -84,7 +87,8 @@ def shingle_sets(block: Block, shingle: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, shingle: int, text: str = "text") -> DataFrame:
-    """Per document: set size, two hashes naming the set, and its band keys."""
+    """Per document: set size, two hashes naming the set, its band keys, and a
+    sketch: one byte of each value of the signature."""
 
     def scan(block: Block) -> dict[str, object]:
         elements, starts = shingle_sets(block, shingle)
@@ -97,13 +101,40 @@ def signatures(docs: DataFrame, shingle: int, text: str = "text") -> DataFrame:
         bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
         names = []
         for salt in (0x1B873593, 0xCC9E2D51):
-            total = np.concatenate(([0], np.cumsum(mix(elements ^ np.uint64(salt))))).astype(np.uint64)
+            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(elements ^ np.uint64(salt)))))
             names.append(mix(total[starts[1:]] - total[starts[:-1]] + sizes.astype(np.uint64)).view(np.int64))
+        sketch = np.ascontiguousarray(signature.astype(np.uint8)).view(f"V{signature.shape[1]}").ravel()
         return {"n_shingles": sizes, "set_a": names[0], "set_b": names[1],
+                "sketch": pa.array([value.tobytes() for value in sketch], pa.binary()),
                 "bands": pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * BANDS,
                                                   pa.array(bands.ravel().view(np.int64)))}
 
-    return per_document(docs, scan, "n_shingles long, set_a long, set_b long, bands array<long>", text)
+    return per_document(docs, scan, "n_shingles long, set_a long, set_b long, sketch binary, bands array<long>", text)
+
+
+def _least_agreement(percent: int) -> int:
+    """The number of equal signature values that similar pairs nearly always reach."""
+    size, p, tail = BANDS * BAND_ROWS, percent / 100, 0.0
+    for k in range(size):
+        tail += comb(size, k) * p ** k * (1 - p) ** (size - k)
+        if tail > SKETCH_MISSES:
+            return k
+    return size
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(x, y)`` whose sketches allow for this similarity."""
+    least = _least_agreement(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1)
+                    for c in ("sketch_x", "sketch_y"))
+            yield batch.select(["x", "y"]).filter(pa.array((x == y).sum(axis=1) >= least))
+
+    for side in "xy":
+        pairs = pairs.join(sketches.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.mapInArrow(run, "x long, y long")
 
 
 def _compare(percent: int):
@@ -137,6 +168,33 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int, tex
     return pairs.mapInArrow(_compare(percent), "x long, y long").distinct()
 
 
+def _sharing_rare_shingles(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int, staging: Staging) -> DataFrame:
+    """Pairs of ``nodes`` (node, group) in different groups that share a shingle
+    which is among the rarest of both; no pair of similar sets is missing."""
+
+    def scan(block: Block) -> dict[str, object]:
+        elements, starts = shingle_sets(block, shingle)
+        return {"shingles": pa.ListArray.from_arrays(starts.astype(np.int32), pa.array(elements.view(np.int64)))}
+
+    sets = per_document(docs.join(nodes, F.col("doc_id") == F.col("node"), "left_semi"), scan, "shingles array<long>")
+    each = staging.write(sets.select("doc_id", F.size("shingles").alias("n"), F.xxhash64("shingles").alias("set"),
+                                     F.explode("shingles").alias("shingle")), "shingles")
+    uses = each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    rarest = F.floor(F.col("n") * (100 - percent) / 100) + 1
+    shared = each.join(uses, "shingle").groupBy("doc_id", "n", "set").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared"))
+    # Shingles that no other document has come first; they pair nothing.
+    left = F.greatest(rarest - F.col("n") + F.size("shared"), F.lit(0)).cast("int")
+    rare = shared.select(F.col("doc_id").alias("node"), "n", F.explode(F.slice("shared", F.lit(1), left)["shingle"]).alias("shingle"))
+    rare = staging.write(rare.join(nodes, "node"), "rare")
+    largest = (rare.groupBy("shingle", "group").agg(F.count("*").alias("size")).groupBy("shingle")
+               .agg(F.count("*").alias("groups"), F.max_by("group", "size").alias("largest")).where("groups > 1"))
+    rare = rare.join(largest, "shingle")
+    x, y = (rare.select("shingle", "largest", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "group")]) for s in "xy")
+    return x.where("group_x != largest").join(y.drop("largest"), "shingle").where("group_x != group_y").select(
+        F.col("node_x").alias("x"), F.col("node_y").alias("y"), F.col("n_x").alias("nx"), F.col("n_y").alias("ny"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id (the smallest id
     that links lead to, its own included) and kept (its id is that one).
@@ -153,50 +211,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text:
     # One document stands for all that have the same set.
     sets = (signed.where("n_shingles > 0").groupBy("set_a", "set_b")
             .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
-                 F.first("n_shingles").alias("n")).where("node is not null"))
+                 F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")).where("node is not null"))
     members = staging.write(sets.select("node", "n", F.explode("bands").alias("band")), "members")
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = staging.write(members.join(shared, "band").select("band", "node", "n"), "shared")
     staging.drop("members")
-    nodes = signed.count()
-    links = roots = before = None
-    while True:
-        grouped = members if roots is None else members.join(
-            roots.withColumnRenamed("root", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
-        if roots is None:
-            hubs = members.groupBy("band").agg(F.min(F.struct("node", "n")).alias("hub"))
-            pairs = members.join(hubs, "band").where("node != hub.node").select(
-                F.col("hub.node").alias("x"), F.col("node").alias("y"), F.col("hub.n").alias("nx"), F.col("n").alias("ny"))
-            last = False
-        else:
-            # Bands whose documents are not yet all in one group, and their open pairs.
-            sizes = grouped.groupBy("band", "group").agg(F.count("*").alias("k"))
-            spread = sizes.groupBy("band").agg(F.count("*").alias("groups"), F.sum("k").alias("all"),
-                                               F.sum(F.col("k") * F.col("k")).alias("within")).where("groups > 1")
-            grouped = staging.write(grouped.join(spread, "band"), "open")
-            left = spread.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0] or 0
-            if not left:
-                break
-            # A round that leaves over half of them open gains too little to repeat.
-            last = left <= OPEN_PAIRS * nodes or before is not None and 2 * left > before
-            before = left
-            if last:
-                x, y = (grouped.select("band", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "group")]) for s in "xy")
-                pairs = x.join(y, "band").where("group_x < group_y").select(
-                    F.col("node_x").alias("x"), F.col("node_y").alias("y"), F.col("n_x").alias("nx"), F.col("n_y").alias("ny"))
-            else:
-                salt = F.lit(len(staging.written))
-                hubs = grouped.groupBy("band").agg(F.min(F.struct(F.xxhash64("node", salt), "node", "n", "group")).alias("hub"))
-                pairs = grouped.join(hubs, "band").where("group != hub.group").select(
-                    F.col("hub.node").alias("x"), F.col("node").alias("y"), F.col("hub.n").alias("nx"), F.col("n").alias("ny"))
-        alike = (F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent)
-        pairs = staging.write(pairs.where(alike).select(
-            F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), "pairs")
-        found = staging.write(_verified(pairs, docs, shingle, percent, "text"), "found")
-        links = found if links is None else roots.select(F.col("node").alias("x"), F.col("root").alias("y")).union(found)
-        roots = components(links, staging)
-        if last:
-            break
+    sketches = staging.write(sets.select("node", "sketch").join(members.select("node"), "node", "left_semi"), "sketches")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        alike = F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent
+        pairs = pairs.where(alike).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+        pairs = staging.write(_likely(pairs, sketches, percent), "pairs")
+        return staging.write(_verified(pairs, docs, shingle, percent, "text"), "found")
+
+    first = members.groupBy("band").agg(F.min(F.struct("node", "n")).alias("first"))
+    links = linked(members.join(first, "band").where("node != first.node").select(
+        F.col("first.node").alias("x"), F.col("node").alias("y"), F.col("first.n").alias("nx"), F.col("n").alias("ny")))
+    roots = components(links, staging)
+    grouped = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("group"))
+    mixed = grouped.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
+    unsettled = staging.write(grouped.join(mixed, "band", "left_semi").select("node", "group").distinct(), "unsettled")
+    more = linked(_sharing_rare_shingles(unsettled, docs, shingle, percent, staging))
+    roots = components(roots.select(F.col("node").alias("x"), F.col("root").alias("y")).union(more), staging)
     group = (sets.select("set_a", "set_b", "node").join(roots, "node", "left")
              .select("set_a", "set_b", F.coalesce("root", "node").alias("group")))
     return (signed.join(group, ["set_a", "set_b"], "left")

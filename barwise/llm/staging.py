@@ -7,12 +7,29 @@ files again instead of recomputing everything before them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.session import work_path
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within this, a job's shuffle files go when it ends instead of staying
+    until the driver happens to collect garbage."""
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
+
+
 class Staging:
     """Writes tables to a folder of its own and can remove those it wrote."""
 
@@ -23,7 +40,8 @@ class Staging:
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}-{len(self.written)}"
-        df.write.parquet(path)
+        with shuffles_removed(self.spark):
+            df.write.parquet(path)
         self.written[path] = name
         return self.spark.read.schema(df.schema).parquet(path)
 
