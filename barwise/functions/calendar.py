@@ -88,3 +88,8 @@ def business_days_between(start: str | Column, end: str | Column) -> Column:
 
 def month_start(c: str | Column) -> Column:
     return F.trunc(col_of(c), "month")
+
+
+def utc_day(c: str | Column) -> Column:
+    """The day of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))

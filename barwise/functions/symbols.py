@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barwise.functions.numeric import col_of
+from barwise.functions.text import trimmed
 
 # Exchange suffix of the listed symbols, e.g. PETR4.SA.
 EXCHANGE_SUFFIX = ".SA"
@@ -20,6 +21,6 @@ def file_symbol(c: str | Column) -> Column:
 def normalized_symbol(c: str | Column) -> Column:
     """A hand-typed symbol made canonical: trimmed, upper-cased, with the
     exchange suffix appended unless it is already there."""
-    up = F.upper(F.trim(col_of(c)))
+    up = F.upper(trimmed(col_of(c)))
     return F.when(up.endswith(EXCHANGE_SUFFIX), up).otherwise(
         F.concat(up, F.lit(EXCHANGE_SUFFIX)))

@@ -321,7 +321,7 @@ def quarantine_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     the quarantine read back."""
     accepted, rejected = quality.quarantine_bars(
         tables.vendor_bars(spark, tables_dir), tables.deliveries(spark, tables_dir))
-    base = work_path(spark, "quarantine")
+    base = work_path(spark, "quarantine", source_key(tables_dir))
     accepted.write.mode("overwrite").parquet(f"{base}/accepted")
     rejected.write.mode("overwrite").parquet(f"{base}/quarantined")
     return spark.read.parquet(f"{base}/quarantined")
@@ -366,7 +366,7 @@ def csv_vendor_diff(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
 
 def bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the version history as a table and returns it read back."""
-    path = work_path(spark, "bar_versions")
+    path = work_path(spark, "bar_versions", source_key(tables_dir))
     store_plan.bar_versions(tables.vendor_bars(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -374,7 +374,7 @@ def bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bar_store(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Writes the bar store as a table keyed by (symbol, trade_date) and
     returns it read back."""
-    path = work_path(spark, "bar_store")
+    path = work_path(spark, "bar_store", source_key(tables_dir))
     store_plan.build_store(tables.vendor_bars(spark, tables_dir), path, as_of)
     return store_plan.read_store(spark, path)
 
@@ -384,7 +384,7 @@ def upsert_bar_store(spark: SparkSession, tables_dir: str, before=EARLIER_AS_OF,
     """Builds the store at ``before``, merges the deliveries landed up to
     ``until`` into it, and returns the merged store."""
     bars = tables.vendor_bars(spark, tables_dir)
-    path = work_path(spark, "bar_store_upsert")
+    path = work_path(spark, "bar_store_upsert", source_key(tables_dir))
     store_plan.build_store(bars, path, before)
     store_plan.upsert(spark, bars, path, before, until)
     return store_plan.read_store(spark, path)
@@ -394,7 +394,7 @@ def incremental_features(spark: SparkSession, tables_dir: str, before=EARLIER_AS
                          until=AS_OF) -> DataFrame:
     """Stores the features at ``before``, then brings them to ``until``
     recomputing only tickers whose collected bars changed."""
-    base = work_path(spark, "incremental_features")
+    base = work_path(spark, "incremental_features", source_key(tables_dir))
     features(spark, tables_dir, before).write.mode("overwrite").parquet(f"{base}/stored")
     stored = spark.read.parquet(f"{base}/stored")
     out = runs.incremental_features(spark, stored, collected(spark, tables_dir, before),
@@ -438,7 +438,7 @@ def forecast_closes(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     """Fits, writes the forecast table and file, and returns the table read
     back. Tickers with fewer than two rows are listed in the skipped report
     beside the table."""
-    base = work_path(spark, "forecast")
+    base = work_path(spark, "forecast", source_key(tables_dir))
     target = TableTarget("parquet", f"{base}/tables")
     closes = _staged_closes(spark, tables_dir, f"{base}/_staging/closes", as_of)
     run = forecasting.run_forecast(spark, closes, target, f"{base}/stocks_forecast_csv")
@@ -449,7 +449,7 @@ def forecast_closes(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
 def ticker_models(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """One stored model row per ticker: status, span, scale, trend,
     changepoints and seasonal coefficients."""
-    path = work_path(spark, "ticker_models")
+    path = work_path(spark, "ticker_models", source_key(tables_dir))
     fc.fit_models(_closes(spark, tables_dir, as_of)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -503,7 +503,7 @@ def forecast_refresh(spark: SparkSession, tables_dir: str, before=EARLIER_AS_OF,
                      until=AS_OF) -> DataFrame:
     """Stores the forecast at ``before``, then refits only the tickers whose
     closes changed by ``until``; writes the table and the file."""
-    base = work_path(spark, "forecast_refresh")
+    base = work_path(spark, "forecast_refresh", source_key(tables_dir))
     target = TableTarget("parquet", f"{base}/tables")
     closes_before = _staged_closes(spark, tables_dir, f"{base}/_staging/closes_before", before)
     closes_until = _staged_closes(spark, tables_dir, f"{base}/_staging/closes_until", until)
@@ -521,7 +521,7 @@ def table_profile(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFram
     parts = {
         "stocks_raw": collected(spark, tables_dir, as_of),
         "stocks_features": features(spark, tables_dir, as_of),
-        "stocks_forecast": forecast_table(spark, tables_dir, as_of),
+        "stocks_forecast": forecasting.forecast_keys(_closes(spark, tables_dir, as_of)),
     }
     out = None
     for name, df in parts.items():
@@ -536,8 +536,8 @@ def publish_tables(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                    target: TableTarget | None = None) -> DataFrame:
     """Replaces the raw and feature tables in ``target`` (by default Parquet
     tables under the work folder) and returns per-ticker counts read back."""
-    target = target or TableTarget("parquet", work_path(spark, "published"))
-    base = work_path(spark, "publish_stage")
+    target = target or TableTarget("parquet", work_path(spark, "published", source_key(tables_dir)))
+    base = work_path(spark, "publish_stage", source_key(tables_dir))
     collected(spark, tables_dir, as_of).write.mode("overwrite").parquet(f"{base}/raw")
     raw = spark.read.parquet(f"{base}/raw")
     return sinks.publish_and_validate(spark, target, {
@@ -547,7 +547,7 @@ def publish_tables(spark: SparkSession, tables_dir: str, as_of=AS_OF,
 
 
 def csv_roundtrip(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    path = work_path(spark, "stocks_features_csv")
+    path = work_path(spark, "stocks_features_csv", source_key(tables_dir))
     replace_csv(features(spark, tables_dir, as_of), path)
     return sinks.read_csv(spark, path, FEATURE_SCHEMA)
 
@@ -633,4 +633,4 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     handle = stream_bars.features_batch(f"{base}/store", f"{base}/features",
                                         tables.watchlist(spark, tables_dir), as_of)
     run_available(stream, handle, f"{base}/checkpoint")
-    return read_or_empty(spark, f"{base}/features", FEATURE_SCHEMA).select(*FEATURE_COLUMNS)
+    return read_or_empty(spark, f"{base}/features", FEATURE_SCHEMA).where("ticker is not null").select(*FEATURE_COLUMNS)

@@ -27,18 +27,14 @@ def adjust_prices(bars: DataFrame, flag: str | None = None) -> DataFrame:
     """
     ok = adjustable()
     factor = F.col("adj_close") / F.col("close")
-    out = bars.withColumns({
+    changed = {
         c: nan_to_null(F.when(ok, F.col(c) * factor).otherwise(F.col(c)))
-        for c in ("open", "high", "low")})
-    out = out.withColumn("close", nan_to_null(F.when(ok, F.col("adj_close")).otherwise(F.col("close"))))
+        for c in ("open", "high", "low")}
+    changed["close"] = nan_to_null(F.when(ok, F.col("adj_close")).otherwise(F.col("close")))
     if flag:
-        out = out.withColumn(flag, ok)
-    return out.drop("adj_close")
-
-
-def distinct_vendor_rows(bars: DataFrame) -> DataFrame:
-    """Vendor rows with exact copies counted once."""
-    return bars.dropDuplicates()
+        changed[flag] = ok
+    # All at once, so that each reads the closes as delivered.
+    return bars.withColumns(changed).drop("adj_close")
 
 
 def reconstructed_adjustment(store: DataFrame) -> DataFrame:

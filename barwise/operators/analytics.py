@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwise.functions.text import trimmed
 from barwise.functions.calendar import is_business_day, month_start
 from barwise.functions.numeric import safe_div
 from barwise.operators.features import by_ticker, running
@@ -50,7 +51,7 @@ def sector_returns(feats: DataFrame, watchlist: DataFrame) -> DataFrame:
     """
     sectors = watchlist.select(
         F.col("symbol").alias("ticker"),
-        F.when(F.trim(F.col("sector")) != "", F.trim(F.col("sector"))).alias("sector"))
+        F.when(trimmed(F.col("sector")) != "", trimmed(F.col("sector"))).alias("sector"))
     rets = feats.where(F.col("daily_return").isNotNull()).select("ticker", "date", "daily_return")
     joined = rets.join(sectors, "ticker", "left")
     return joined.groupBy("sector", "date").agg(

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.numeric import safe_div
+from barwise.functions.numeric import finite_or_null, safe_div
 from barwise.schema import FEATURE_COLUMNS
 
 MA_WINDOWS = (7, 21, 30)
@@ -43,7 +43,7 @@ def daily_return_col(partition: str = "ticker", order: str = "date") -> Column:
 
 def add_moving_averages(df: DataFrame, windows=MA_WINDOWS) -> DataFrame:
     return df.withColumns({
-        f"ma_{n}": F.avg("close").over(trailing(n)) for n in windows})
+        f"ma_{n}": finite_or_null(F.avg("close").over(trailing(n))) for n in windows})
 
 
 def add_daily_return(df: DataFrame) -> DataFrame:

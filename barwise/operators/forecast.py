@@ -213,7 +213,7 @@ def fit_series(days: np.ndarray, close: np.ndarray) -> dict:
 def _fit_group(keys: list[str]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         key_values = {k: pdf[k].iloc[0] for k in keys}
-        pdf = pdf.dropna(subset=["close"])
+        pdf = pdf[np.isfinite(pdf["close"].astype(float))]
         dates = pd.to_datetime(pdf["date"])
         n = len(pdf)
         base = {**key_values, "n_obs": n,

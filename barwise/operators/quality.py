@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.calendar import business_days_between, timestamp_lit, utc_date
+from barwise.functions.text import trimmed
+from barwise.functions.calendar import business_days_between, timestamp_lit, utc_date, utc_day
 from barwise.functions.numeric import is_null_or_nan, nan_to_null
 from barwise.functions.symbols import normalized_symbol
 from barwise.operators.features import by_ticker
@@ -66,8 +67,8 @@ def error_kinds(deliveries: DataFrame) -> DataFrame:
     """Failed requests grouped by the text before the first colon."""
     errs = deliveries.where(F.col("status") == "error")
     text = F.col("error_text")
-    head = F.trim(F.substring_index(text, ":", 1))
-    kind = F.when(text.isNull() | (F.trim(text) == ""), F.lit("unknown")).otherwise(head)
+    head = trimmed(F.substring_index(text, ":", 1))
+    kind = F.when(text.isNull() | (trimmed(text) == ""), F.lit("unknown")).otherwise(head)
     return errs.groupBy(kind.alias("kind")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("symbol").alias("symbols"),
@@ -88,7 +89,7 @@ def delivery_latency_quantiles(deliveries: DataFrame, accuracy: int = 10000) ->
     """
     landed = deliveries.where(F.col("received_at").isNotNull()).withColumn(
         "_delay", seconds_between("requested_at", "received_at"))
-    out = landed.groupBy("feed", F.trunc("requested_at", "month").alias("month")).agg(
+    out = landed.groupBy("feed", F.trunc(utc_day("requested_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.percentile_approx("_delay", list(LATENCY_LEVELS), accuracy).alias("_q"),
         F.max("_delay").alias("max_seconds"),

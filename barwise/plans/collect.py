@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barwise.functions.calendar import timestamp_lit, utc_date
 from barwise.functions.symbols import file_symbol
 from barwise.operators.adjust import adjust_prices
+from barwise.plans.sinks import CSV_OPTIONS
 from barwise.operators.latest import (
     bar_store, date_between, in_symbols, landed_by, latest_per_key)
 
@@ -89,7 +90,7 @@ def write_per_ticker(collected: DataFrame, per_ticker_path: str) -> None:
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol")
-     .option("header", True)
+     .options(**CSV_OPTIONS)
      .csv(per_ticker_path))
 
 

@@ -2,8 +2,8 @@
 the snapshot backfill.
 
 Progress is recorded as small marker tables in the shared work folder; a
-stage whose marker exists is not run again, so a stopped run resumes at its
-first unfinished stage and a finished run replays its recorded counts.
+stopped run resumes at its first unfinished stage, and a finished run starts
+over, so that it takes in what has landed since.
 Every output is written in overwrite mode, so a rerun never appends.
 """
 
@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.calendar import to_date
+from barwise.functions.calendar import to_date, utc_day
 from barwise.operators.adjust import adjust_prices
 from barwise.operators.clean import drop_incomplete
 from barwise.operators.features import add_features
@@ -25,15 +25,23 @@ from barwise.plans.forecasting import changed_tickers
 from barwise.plans.sinks import TableTarget, publish_and_validate
 from barwise.schema import FEATURE_COLUMNS, RAW_COLUMNS, VENDOR_VALUE_COLUMNS
 
-STAGES = ("collect", "features", "publish", "forecast")
+#: Days of a backfill that are written, and lost if it stops, together.
+DAYS_PER_WRITE = 5
 
 
-def read_marker(spark: SparkSession, path: str) -> int | None:
-    """Rows recorded by a finished stage, or None when it has not finished."""
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(path).first()
-    except AnalysisException:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
+
+
+def read_marker(spark: SparkSession, path: str) -> int | None:
+    """Rows recorded by a finished stage, or None when it has not finished."""
+    stored = _read_if_written(spark, path)
+    row = stored.first() if stored is not None else None
     return None if row is None else int(row["rows"])
 
 
@@ -44,11 +52,15 @@ def write_marker(spark: SparkSession, path: str, stage: str, rows: int) -> None:
 
 def run_stages(spark: SparkSession, run_dir: str, stages: list[tuple[str, callable]]) -> DataFrame:
     """Run ``(name, fn)`` stages in order; ``fn()`` returns the rows it wrote,
-    or None to stop the run there (later stages give no row)."""
+    or None to stop the run there (later stages give no row). Stages that a
+    stopped run has finished are not run again."""
     done = []
+    recorded = {name: read_marker(spark, f"{run_dir}/_stages/{name}") for name, _ in stages}
+    if None not in recorded.values():
+        recorded = {}
     for name, fn in stages:
         marker = f"{run_dir}/_stages/{name}"
-        rows = read_marker(spark, marker)
+        rows = recorded.get(name)
         if rows is None:
             rows = fn()
             if rows is None:
@@ -142,9 +154,9 @@ def snapshot_rows(watchlist: DataFrame, bars: DataFrame, as_of_dates: list[dt.da
     scoped = in_symbols(
         bars.where((F.col("trade_date") >= F.lit(lo - dt.timedelta(days=lookback_days)))
                    & (F.col("trade_date") < F.lit(hi))
-                   & (F.to_date(F.col("received_at")) <= F.lit(hi))),
+                   & (utc_day("received_at") <= F.lit(hi))),
         watchlist)
-    visible = F.filter(days, lambda d: (F.to_date(F.col("received_at")) <= d)
+    visible = F.filter(days, lambda d: (utc_day("received_at") <= d)
                        & (F.col("trade_date") < d)
                        & (F.col("trade_date") >= F.date_sub(d, lookback_days)))
     fanned = scoped.withColumn("as_of_date", F.explode(visible))
@@ -157,33 +169,28 @@ def snapshot_rows(watchlist: DataFrame, bars: DataFrame, as_of_dates: list[dt.da
 
 
 def existing_partitions(spark: SparkSession, path: str, column: str) -> set:
-    try:
-        rows = spark.read.parquet(path).select(column).distinct().collect()
-    except AnalysisException:
-        return set()
-    return {to_date(r[0]) for r in rows}
+    stored = _read_if_written(spark, path)
+    return set() if stored is None else {to_date(r[0]) for r in stored.select(column).distinct().collect()}
 
 
 def backfill(spark: SparkSession, watchlist: DataFrame, bars: DataFrame,
-             start, end, path: str, resume: bool = True) -> DataFrame:
+             start, end, path: str) -> DataFrame:
     """Write one partition per weekday in [start, end) holding that day's
-    collection, skipping days already written when ``resume`` is set; days
-    with no bars get no partition. Returns rows and last date per
-    (as_of_date, ticker), read back from the table."""
+    collection; days with no bars get no partition. A stopped run goes on with
+    the missing days; if none is missing, all days are written anew. Returns
+    rows and last date per (as_of_date, ticker), read back from the table."""
     days = weekdays_in(to_date(start), to_date(end))
-    if resume:
-        done = existing_partitions(spark, path, "as_of_date")
-        days = [d for d in days if d not in done]
-    if days:
-        rows = snapshot_rows(watchlist, bars, days)
+    done = existing_partitions(spark, path, "as_of_date")
+    days = [d for d in days if d not in done] or days
+    for first in range(0, len(days), DAYS_PER_WRITE):
+        rows = snapshot_rows(watchlist, bars, days[first:first + DAYS_PER_WRITE])
         # Spread each day over tasks by ticker (at most one row per session
         # per day), so no single task writes a whole day's collection.
         (rows.repartition("as_of_date", "ticker").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of_date").parquet(path))
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
+    stored = _read_if_written(spark, path)
+    if stored is None:
         return spark.createDataFrame([], "as_of_date date, ticker string, rows long, last_date date")
     lo, hi = to_date(start), to_date(end)
     stored = stored.where((F.col("as_of_date") >= F.lit(lo)) & (F.col("as_of_date") < F.lit(hi)))

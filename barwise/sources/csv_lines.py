@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwise.functions.text import trimmed
+
 BAR_FIELDS = ["date", "ticker", "open", "high", "low", "close", "volume"]
 PRICE_FIELDS = ["open", "high", "low", "close"]
 
@@ -37,7 +39,7 @@ def strip_one_cr(c: Column) -> Column:
 
 def split_trimmed(c: Column) -> Column:
     """Fields split on commas, each trimmed of white space."""
-    return F.transform(F.split(c, ",", -1), lambda x: F.trim(x))
+    return F.transform(F.split(c, ",", -1), trimmed)
 
 
 def _text(lines: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text = _text(lines).withColumn("_fields", split_trimmed(F.col("_text")))
     with_head = text.join(headers(lines), "file_name", "left")
     header_ok = F.coalesce(F.col("_header_ok"), F.lit(False))
-    ignored = (F.col("line_no") > 1) & (F.trim(F.col("_text")) == "")
+    ignored = (F.col("line_no") > 1) & (trimmed(F.col("_text")) == "")
 
     date_s = _field("date")
     ticker_s = _field("ticker")
@@ -91,7 +93,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                     F.lit("bad_date"))
               .when(ticker_s == "", F.lit("no_ticker"))
               .when(price_bad, F.lit("bad_price"))
-              .when(~((vol == "") | vol.rlike(INTEGER_VOLUME_RE)), F.lit("bad_volume")))
+              .when(~((vol == "") | (vol.rlike(INTEGER_VOLUME_RE) & _volume(vol).isNotNull())), F.lit("bad_volume")))
     return with_head.withColumns({"_ignored": ignored, "_reason": reason})
 
 
@@ -101,6 +103,11 @@ def _price(name: str) -> Column:
         v.try_cast("double"))
 
 
+def _volume(c: Column) -> Column:
+    """The whole part as a number; NULL when it is none or too large."""
+    return F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("long")
+
+
 def accepted_bars(classified: DataFrame) -> DataFrame:
     """Typed bars of the accepted data lines, values taken by header name."""
     ok = classified.where(
@@ -111,8 +118,7 @@ def accepted_bars(classified: DataFrame) -> DataFrame:
         F.try_to_date(F.substring(_field("date"), 1, 10), "yyyy-MM-dd").alias("date"),
         _field("ticker").alias("ticker"),
         *[_price(p).alias(p) for p in PRICE_FIELDS],
-        F.when(vol == "", F.lit(None).cast("long")).otherwise(
-            F.regexp_extract(vol, r"^([+-]?[0-9]+)", 1).try_cast("long")).alias("volume"),
+        _volume(vol).alias("volume"),
     )
 
 

@@ -1,7 +1,7 @@
 """Vendor downloads with a two-level header.
 
 A multi-symbol download arrives wide: one row per date and one column per
-(field, symbol) pair, the pair kept as a struct column per field whose
+(field, symbol) pair, the pair kept as a struct or map column per field whose
 members are the symbols (``Open.PETR4.SA``, ``Close.VALE3.SA``, ...). Long
 bars take the first level of the header as the column name, lower-cased with
 spaces turned into underscores, and the second level as the ticker.
@@ -9,7 +9,7 @@ spaces turned into underscores, and the second level as the ticker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,48 +21,32 @@ def normalize_name(name: str) -> str:
     return name.lower().replace(" ", "_")
 
 
+def _by_ticker(field: T.StructField) -> Column:
+    """A field of a download as a map from ticker to value."""
+    column = F.col(f"`{field.name}`")
+    kind = "long" if normalize_name(field.name) == "volume" else "double"
+    if isinstance(field.dataType, T.MapType):
+        return column.cast(f"map<string,{kind}>")
+    members = [x for m in field.dataType.fields for x in (F.lit(m.name), column.getField(m.name).cast(kind))]
+    return F.create_map(*members)
+
+
 def wide_to_long(wide: DataFrame, date_column: str = "Date") -> DataFrame:
     """Long bars ``(date, ticker, <fields>)`` from a wide download.
 
-    Every struct column is a field; its members are tickers. Each row
-    becomes one struct per ticker, exploded in a single pass (no per-ticker
-    union); rows whose fields are all NULL are dropped. Fields absent from
-    the download are NULL; fields beyond the raw bar columns are dropped.
+    Every struct or map column is a field; its members are tickers. Maps also
+    hold tickers that differ only by case, and any number of them. Rows whose
+    fields are all NULL are dropped. Fields absent from the download are NULL;
+    fields beyond the raw bar columns are dropped.
     """
-    fields = [f for f in wide.schema.fields if isinstance(f.dataType, T.StructType)]
-    tickers: list[str] = []
-    for f in fields:
-        for member in f.dataType.fields:
-            if member.name not in tickers:
-                tickers.append(member.name)
-    by_field = {normalize_name(f.name): f for f in fields}
-    per_ticker = []
-    for ticker in tickers:
-        values = []
-        for name, f in by_field.items():
-            members = {m.name for m in f.dataType.fields}
-            v = F.col(f"`{f.name}`").getField(ticker) if ticker in members else F.lit(None)
-            values.append(v.alias(name))
-        per_ticker.append(F.struct(F.lit(ticker).alias("ticker"), *values))
-    long = wide.select(F.col(date_column).alias("date"),
-                       F.explode(F.array(*per_ticker)).alias("_bar"))
-    value_names = list(by_field)
-    present = F.lit(False)
-    for name in value_names:
-        present = present | F.col("_bar")[name].isNotNull()
-    long = long.where(present)
-    out = []
-    for c in RAW_COLUMNS:
-        if c == "date":
-            out.append(F.col("date").cast("date").alias("date"))
-        elif c == "ticker":
-            out.append(F.col("_bar")["ticker"].alias("ticker"))
-        elif c in value_names:
-            out.append(F.col("_bar")[c].alias(c))
-        else:
-            out.append(F.lit(None).alias(c))
-    typed = long.select(*out)
-    return typed.select(
-        "date", "ticker",
-        *[F.col(c).cast("double").alias(c) for c in ("open", "high", "low", "close")],
-        F.col("volume").cast("long").alias("volume"))
+    fields = {normalize_name(f.name): _by_ticker(f) for f in wide.schema.fields
+              if isinstance(f.dataType, (T.StructType, T.MapType))}
+    tickers = F.array_distinct(F.flatten(F.array(*[
+        F.coalesce(F.map_keys(v), F.array().cast("array<string>")) for v in fields.values()])))
+    long = wide.select(F.col(date_column).cast("date").alias("date"), F.explode(tickers).alias("ticker"),
+                       *[v.alias(f"_{name}") for name, v in fields.items()])
+    long = long.select("date", "ticker", *[F.try_element_at(f"_{name}", F.col("ticker")).alias(name) for name in fields])
+    missing = [c for c in RAW_COLUMNS if c not in long.columns]
+    return (long.dropna("all", subset=list(fields))
+            .withColumns({c: F.lit(None).cast("long" if c == "volume" else "double") for c in missing})
+            .select(*RAW_COLUMNS))

@@ -97,7 +97,10 @@ def features_batch(store_path: str, features_path: str, watchlist: DataFrame,
         store = _read_buckets(spark, store_path, touched, STORE_TABLE_SCHEMA)
         collected = collect_from_store(store, watchlist, as_of)
         feats = add_features(drop_incomplete(collected))
-        _replace_buckets(spark, feats.withColumn("bucket", bucket_of("ticker")), features_path)
+        # A row without a ticker keeps a bucket that lost all its features from
+        # being left as it was; readers skip these rows.
+        rows = feats.withColumn("bucket", bucket_of("ticker")).unionByName(touched, allowMissingColumns=True)
+        _replace_buckets(spark, rows, features_path)
     return read_once(handle)
 
 
