@@ -22,12 +22,13 @@ from barwise.operators import adjust as adjust_ops
 from barwise.operators import analytics, comparisons, correlation, quality
 from barwise.operators import clean as clean_ops
 from barwise.operators import features as feature_ops
+from barwise.operators import history
 from barwise.operators import latest as latest_ops
 from barwise.plans import collect as collect_plan
 from barwise.plans import combine as combine_plan
-from barwise.functions.calendar import to_utc
+from barwise.functions.calendar import to_date, to_utc
 from barwise.operators import forecast as fc
-from barwise.plans import forecasting, runs, sinks
+from barwise.plans import forecasting, requests, runs, sinks
 from barwise.plans.sinks import TableTarget, replace_csv
 from barwise.plans import store as store_plan
 from barwise.session import work_path
@@ -37,6 +38,7 @@ from barwise.streaming.runner import read_or_empty, read_stream, run_available,
 from barwise.schema import (
     CSV_LINE_SCHEMA, DELIVERY_SCHEMA, FEATURE_COLUMNS, FEATURE_SCHEMA, RAW_COLUMNS,
     RAW_SCHEMA, VENDOR_BAR_SCHEMA)
+from barwise.sources import batches
 from barwise.sources import csv_lines as csv_src
 from barwise.sources import tables
 
@@ -120,6 +122,27 @@ def missing_symbols(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
         tables.vendor_bars(spark, tables_dir), as_of)
 
 
+def fetch_plan(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Date ranges still to be requested for the watchlist."""
+    return requests.fetch_plan(tables.watchlist(spark, tables_dir), tables.deliveries(spark, tables_dir), as_of)
+
+
+def collect_batches(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Writes the bars of downloads of many symbols as one table, the newest per
+    ticker and date, and a report of requested symbols without bars beside it.
+    Returns the table read back; without any bar nothing is replaced."""
+    base = work_path(spark, "batches", source_key(tables_dir))
+    downloads = tables.read_table(spark, tables_dir, "batch_downloads")
+    landed = batches.batch_bars(downloads, tables.read_table(spark, tables_dir, "batch_rows"), as_of)
+    bars = collect_plan.stage(spark, landed, f"{base}/_staging")
+    if bars is None:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    newest = latest_ops.latest_per_key(bars, ["ticker", "date"], ["received_at", "batch_id"], RAW_COLUMNS[2:])
+    newest.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{base}/stocks_raw")
+    batches.symbols_without_bars(downloads, bars, as_of).write.mode("overwrite").parquet(f"{base}/missing_symbols")
+    return spark.read.parquet(f"{base}/stocks_raw")
+
+
 def head_bars(spark: SparkSession, tables_dir: str, as_of=AS_OF, n: int = 10) -> DataFrame:
     return collected(spark, tables_dir, as_of).orderBy("ticker", "date").limit(n)
 
@@ -179,6 +202,42 @@ def transform_features(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Dat
     return spark.read.parquet(f"{base}/stocks_features")
 
 
+def symbol_range_features(spark: SparkSession, tables_dir: str, symbols: DataFrame | list[str] | None = None,
+                          start=None, end=None, as_of=AS_OF) -> DataFrame:
+    """Features of a list of symbols over trade dates in [start, end); by
+    default the list and dates of ``transform_features``. Indicators start
+    afresh at ``start``. Writes one CSV folder per ticker, the feature table and
+    a report of listed symbols without bars; without any bar nothing is replaced."""
+    first, last = collect_plan.collection_window(as_of)
+    if symbols is None:
+        symbols = tables.watchlist(spark, tables_dir).select("symbol")
+    elif not isinstance(symbols, DataFrame):
+        symbols = spark.createDataFrame([(s,) for s in symbols], "symbol string")
+    base = work_path(spark, "symbol_range", source_key(tables_dir))
+    bars = collect_plan.stage(spark, collect_plan.collect_range(
+        symbols, tables.vendor_bars(spark, tables_dir), to_date(start or first), to_date(end or last), as_of), f"{base}/_staging")
+    if bars is None:
+        return spark.createDataFrame([], FEATURE_SCHEMA)
+    collect_plan.write_per_ticker(bars, f"{base}/per_ticker")
+    listed = symbols.select(F.col(symbols.columns[0]).alias("ticker")).where("ticker is not null").distinct()
+    listed.join(bars, "ticker", "left_anti").write.mode("overwrite").parquet(f"{base}/missing_symbols")
+    feature_ops.add_features(clean_ops.drop_incomplete(bars, nan_free=True)) \
+        .write.mode("overwrite").parquet(f"{base}/stocks_features")
+    return spark.read.parquet(f"{base}/stocks_features")
+
+
+# The day whose prices the feature history is stated in.
+ADJUSTED_TO = dt.date(2026, 12, 31)
+
+
+def adjusted_feature_history(spark: SparkSession, tables_dir: str, as_of=AS_OF, adjusted_to=ADJUSTED_TO) -> DataFrame:
+    """Features over all stored bars in prices of one fixed day, so restated
+    adjusted closes never move old indicators."""
+    bars = history.bars_with_actions(tables.vendor_bars(spark, tables_dir), as_of)
+    adjusted = history.adjust_to_date(bars, to_date(adjusted_to))
+    return feature_ops.add_features(clean_ops.drop_incomplete(adjusted, nan_free=True))
+
+
 def cleaning_audit(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     return clean_ops.cleaning_audit(collected(spark, tables_dir, as_of), nan_free=True)
 
@@ -446,6 +505,35 @@ def forecast_closes(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     return run.forecasts
 
 
+def forecast_stored_features(spark: SparkSession, tables_dir: str, target: TableTarget | None = None) -> DataFrame:
+    """Forecasts from the published feature table as it stands; landed bars are
+    not read. Replaces the forecast table and file, and writes the end of each
+    ticker's forecast and the skipped tickers beside them. Without a published
+    table it fails before it replaces anything."""
+    target = target or _published(spark, tables_dir)
+    base = work_path(spark, "forecast_stored", source_key(tables_dir))
+    closes = target.read(spark, "stocks_features").select("date", "ticker", "close")
+    run = forecasting.run_forecast(spark, closes, target, f"{base}/stocks_forecast_csv")
+    fc.forecast_summary(run.forecasts).write.mode("overwrite").parquet(f"{base}/summary")
+    run.skipped.write.mode("overwrite").parquet(f"{base}/skipped")
+    return run.forecasts
+
+
+def dashboard_series(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Writes prices, indicators and forecasts of every ticker on one time line,
+    with its company and sector, and returns the table read back."""
+    base = work_path(spark, "dashboard", source_key(tables_dir))
+    features(spark, tables_dir, as_of).write.mode("overwrite").parquet(f"{base}/_staging")
+    known = spark.read.parquet(f"{base}/_staging")
+    forecasts = fc.forecast_table(known.select("date", "ticker", "close"))
+    named = tables.watchlist(spark, tables_dir).select(F.col("symbol").alias("ticker"), "company", "sector")
+    series = (known.join(forecasts, ["ticker", "date"], "full").join(named, "ticker", "left")
+              .withColumn("is_forecast", F.coalesce("is_forecast", F.lit(False))))
+    series.select("ticker", "company", "sector", "date", "is_forecast", *FEATURE_COLUMNS[2:],
+                  "predicted_close", "lower_bound", "upper_bound").write.mode("overwrite").parquet(f"{base}/series")
+    return spark.read.parquet(f"{base}/series")
+
+
 def ticker_models(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """One stored model row per ticker: status, span, scale, trend,
     changepoints and seasonal coefficients."""
@@ -532,11 +620,15 @@ def table_profile(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFram
     return out
 
 
+def _published(spark: SparkSession, tables_dir: str) -> TableTarget:
+    return TableTarget("parquet", work_path(spark, "published", source_key(tables_dir)))
+
+
 def publish_tables(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                    target: TableTarget | None = None) -> DataFrame:
     """Replaces the raw and feature tables in ``target`` (by default Parquet
     tables under the work folder) and returns per-ticker counts read back."""
-    target = target or TableTarget("parquet", work_path(spark, "published", source_key(tables_dir)))
+    target = target or _published(spark, tables_dir)
     base = work_path(spark, "publish_stage", source_key(tables_dir))
     collected(spark, tables_dir, as_of).write.mode("overwrite").parquet(f"{base}/raw")
     raw = spark.read.parquet(f"{base}/raw")

@@ -38,8 +38,14 @@ def collect_bars(watchlist: DataFrame, bars: DataFrame, as_of: dt.datetime | str
     semi join (broadcast once its measured size is small); the newest copy per
     key is a partial aggregate. Nothing is cleaned.
     """
-    start, end = collection_window(as_of, lookback_days)
-    scoped = in_symbols(bars.where(date_between("trade_date", start, end)), watchlist)
+    return collect_range(watchlist, bars, *collection_window(as_of, lookback_days), as_of)
+
+
+def collect_range(symbols: DataFrame, bars: DataFrame, start: dt.date, end: dt.date,
+                  as_of: dt.datetime | str) -> DataFrame:
+    """As ``collect_bars``, for the symbols in the first column of ``symbols``
+    and trade dates from ``start`` up to but not including ``end``."""
+    scoped = in_symbols(bars.where(date_between("trade_date", start, end)), symbols)
     latest = bar_store(scoped, as_of)
     adjusted = adjust_prices(latest)
     return adjusted.select(

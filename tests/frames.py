@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-LANDED = ("watchlist", "deliveries", "vendor_bars", "csv_lines")
+LANDED = ("watchlist", "deliveries", "vendor_bars", "csv_lines", "batch_downloads", "batch_rows")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
