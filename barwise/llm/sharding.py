@@ -11,11 +11,15 @@ one row per slot.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barwise.llm.staging import Staging
+from barwise.session import work_path
 from barwise.sources.tables import read_table
 
 SLOTS = 4096
@@ -61,25 +65,36 @@ def rebalance(shard_of: list[int], loads: dict[int, int], shards: int) -> list[i
     return edited
 
 
-def map_table(spark: SparkSession, versions: list[list[int]]) -> DataFrame:
-    """Slot maps as rows: version, slot, shard."""
-    one = spark.range(1)
-    parts = [one.select(F.lit(v).alias("version"), F.posexplode(F.lit(shard_of)).alias("slot", "shard"))
-             for v, shard_of in enumerate(versions)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def latest_map(spark: SparkSession, path: str) -> tuple[int, list[int]] | None:
+    """The newest stored version of a map and its number, if there is one."""
+    try:
+        stored = spark.read.schema("slot int, shard int, version int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = stored.agg(F.max("version")).first()[0]
+    if newest is None:
+        return None
+    return newest, [r["shard"] for r in stored.where(F.col("version") == newest).orderBy("slot").collect()]
+
 
+def store_map(spark: SparkSession, path: str, version: int, shard_of: list[int]) -> None:
+    """Add a version; one that is already there is never written over."""
+    rows = spark.range(1).select(F.posexplode(F.lit(shard_of)).alias("slot", "shard"))
+    rows.coalesce(1).write.mode("error").parquet(f"{path}/version={version}")
 
-def assign_shards(docs: DataFrame, shards: int = 16, slots: int = SLOTS) -> DataFrame:
+
+def assign_shards(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """Per row: doc_id, size (UTF-8 bytes of the text, plus 1), text_crc32,
     virtual_slot, shard, and the row's place in its shard (``slot``, without
     gaps from 0). Shards hold nearly equal bytes.
 
     A null text counts as empty. Repeated ids share a slot; rows without an id
-    are spread by their text. An empty table gives an empty result. The map's
-    versions are written beside the other work tables.
+    are spread by their text. An empty table gives an empty result.
+
+    With ``map_path``, the newest map stored there is edited instead of a first
+    one, so that few records move, and is stored as the next version if it changed.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -88,9 +103,14 @@ def assign_shards(docs: DataFrame, shards: int = 16, slots: int = SLOTS) -> Data
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         slot_of(F.col("doc_id"), text, slots).alias("virtual_slot")), "records")
     loads = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
-    dealt = first_map(shards, slots)
-    shard_of = rebalance(dealt, {r["virtual_slot"]: r["bytes"] for r in loads}, shards)
-    staging.write(map_table(spark, [dealt, shard_of]), "slot_map")
+    stored = latest_map(spark, map_path) if map_path else None
+    version, dealt = stored or (-1, first_map(shards, slots))
+    if len(dealt) != slots:
+        raise ValueError(f"The map in {map_path} has {len(dealt)} slots, not {slots}")
+    # Slots of shards that are no longer there are dealt to the others.
+    shard_of = rebalance([shard % shards for shard in dealt], {r["virtual_slot"]: r["bytes"] for r in loads}, shards)
+    if map_path and (stored is None or shard_of != dealt):
+        store_map(spark, map_path, version + 1, shard_of)
     # Where each slot's rows begin within its shard.
     rows, begin, filled = {r["virtual_slot"]: r["rows"] for r in loads}, [], [0] * shards
     for slot, shard in enumerate(shard_of):
@@ -104,7 +124,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, slots: int = SLOTS) -> Data
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 16 shards of near-equal bytes."""
-    placed = assign_shards(read_table(spark, tables_dir, "documents").select("doc_id", "text"), shards=16)
+    """All documents in 16 shards of near-equal bytes, by the map kept for these tables."""
+    map_path = work_path(spark, "slot-maps", hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
+    placed = assign_shards(read_table(spark, tables_dir, "documents").select("doc_id", "text"), shards=16, map_path=map_path)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -6,7 +6,7 @@ import random
 import zlib
 from collections import defaultdict
 
-from barwise.llm.sharding import assign_shards, first_map, rebalance
+from barwise.llm.sharding import assign_shards, first_map, latest_map, rebalance
 
 
 def test_shards_hold_near_equal_bytes_and_places_have_no_gaps(documents, prose):
@@ -38,6 +38,21 @@ def test_rebalancing_moves_few_slots():
     assert max(sizes) - min(sizes) < 1000
 
 
+def test_later_documents_edit_the_stored_map(spark, documents, prose, tmp_path):
+    path = str(tmp_path / "map")
+    rows = [(k, prose(1 + k % 50)) for k in range(2000)]
+    before = {r["doc_id"]: r["shard"] for r in assign_shards(documents(rows), 4, 256, path).collect()}
+    version, stored = latest_map(spark, path)
+    assert version == 0
+    rows += [(k, prose(60)) for k in range(2000, 2200)]
+    after = {r["doc_id"]: (r["virtual_slot"], r["shard"]) for r in assign_shards(documents(rows), 4, 256, path).collect()}
+    version, edited = latest_map(spark, path)
+    assert version == 1 and all(edited[slot] == shard for slot, shard in after.values())
+    moved = {slot for slot in range(256) if stored[slot] != edited[slot]}
+    assert 0 < len(moved) < 64
+    assert all((after[k][1] != shard) == (after[k][0] in moved) for k, shard in before.items())
+
+
 def test_odd_rows(documents):
     assert assign_shards(documents([])).count() == 0
     rows = assign_shards(documents([(None, None), (None, "a"), (1, "a"), (1, "a"), (1, None)]), shards=2).collect()
