@@ -28,9 +28,10 @@ from barwise.plans import collect as collect_plan
 from barwise.plans import combine as combine_plan
 from barwise.functions.calendar import to_date, to_utc
 from barwise.operators import forecast as fc
-from barwise.plans import forecasting, requests, runs, sinks
+from barwise.plans import forecasting, releases, requests, runs, sinks
 from barwise.plans.sinks import TableTarget, replace_csv
 from barwise.plans import store as store_plan
+from barwise.plans.versions import VersionedTables
 from barwise.session import work_path
 from barwise.streaming import bars as stream_bars
 from barwise.streaming import csv_ingest, monitors
@@ -638,6 +639,15 @@ def publish_tables(spark: SparkSession, tables_dir: str, as_of=AS_OF,
     })
 
 
+def table_releases(spark: SparkSession, tables_dir: str, instants=(EARLIER_AS_OF, AS_OF)) -> DataFrame:
+    """Publishes the raw, feature and forecast tables of each instant together, in
+    the order given, and returns the size of every table released, read back."""
+    tables_ = VersionedTables(spark, work_path(spark, "releases", source_key(tables_dir)))
+    for as_of in instants:
+        releases.release_run(tables_, collected(spark, tables_dir, as_of), as_of)
+    return releases.released(tables_, list(instants))
+
+
 def csv_roundtrip(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     path = work_path(spark, "stocks_features_csv", source_key(tables_dir))
     replace_csv(features(spark, tables_dir, as_of), path)
@@ -725,4 +735,4 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     handle = stream_bars.features_batch(f"{base}/store", f"{base}/features",
                                         tables.watchlist(spark, tables_dir), as_of)
     run_available(stream, handle, f"{base}/checkpoint")
-    return read_or_empty(spark, f"{base}/features", FEATURE_SCHEMA).where("ticker is not null").select(*FEATURE_COLUMNS)
+    return stream_bars.read_features(spark, f"{base}/features").select(*FEATURE_COLUMNS)

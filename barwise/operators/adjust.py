@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.numeric import is_finite, nan_to_null
+from barwise.functions.numeric import finite_or_null, is_finite
 
 
 def adjustable(close: str = "close", adj_close: str = "adj_close"):
@@ -20,7 +20,7 @@ def adjustable(close: str = "close", adj_close: str = "adj_close"):
 
 
 def adjust_prices(bars: DataFrame, flag: str | None = None) -> DataFrame:
-    """Adjusted open, high, low and close; NaN becomes NULL.
+    """Adjusted open, high, low and close; NaN and infinities become NULL.
 
     ``adj_close`` is dropped. When ``flag`` names a column, it tells whether
     the bar was adjusted.
@@ -28,9 +28,9 @@ def adjust_prices(bars: DataFrame, flag: str | None = None) -> DataFrame:
     ok = adjustable()
     factor = F.col("adj_close") / F.col("close")
     changed = {
-        c: nan_to_null(F.when(ok, F.col(c) * factor).otherwise(F.col(c)))
+        c: finite_or_null(F.when(ok, F.col(c) * factor).otherwise(F.col(c)))
         for c in ("open", "high", "low")}
-    changed["close"] = nan_to_null(F.when(ok, F.col("adj_close")).otherwise(F.col("close")))
+    changed["close"] = finite_or_null(F.when(ok, F.col("adj_close")).otherwise(F.col("close")))
     if flag:
         changed[flag] = ok
     # All at once, so that each reads the closes as delivered.

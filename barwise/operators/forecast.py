@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise.functions.calendar import add_business_days
+from barwise.functions.numeric import is_finite
 from barwise.session import compute_partitions
 
 # Python workers may not have this package installed: ship the functions
@@ -308,10 +309,10 @@ def horizon_dates(models: DataFrame, keys: list[str] | None = None,
 
 
 def fittable_last_dates(closes: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Last date of every key that the fit accepts (two or more non-null
+    """Last date of every key that the fit accepts (two or more finite
     closes), marked 'ok' like a model row, computed without fitting."""
     keys = keys or ["ticker"]
-    last = closes.where(F.col("close").isNotNull()).groupBy(*keys).agg(
+    last = closes.where(is_finite("close")).groupBy(*keys).agg(
         F.max("date").alias("last_date"), F.count(F.lit(1)).alias("_n"))
     return last.where(F.col("_n") >= 2).withColumn("status", F.lit("ok"))
 
@@ -323,13 +324,15 @@ def forecast_dates(closes: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def forecast(closes: DataFrame, models: DataFrame | None = None,
              keys: list[str] | None = None, horizon: int = HORIZON) -> DataFrame:
-    """Every history date plus the horizon, scored, for every fitted key.
+    """Every history date plus the horizon, scored, for every fitted key. Dates
+    whose close is missing or not finite are no history.
 
     When the models are fitted here, the horizon is derived from the closes
     rather than from the models, so the grouped fit appears once in the plan
     (reading the models on both sides of the scoring join would run it twice).
     """
     keys = keys or ["ticker"]
+    closes = closes.where(is_finite("close"))
     if models is None:
         models = fit_models(closes, keys)
         ends = fittable_last_dates(closes, keys)

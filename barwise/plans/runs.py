@@ -1,9 +1,9 @@
 """Restartable multi-stage runs: the daily run, incremental features and
 the snapshot backfill.
 
-Progress is recorded as small marker tables in the shared work folder; a
-stopped run resumes at its first unfinished stage, and a finished run starts
-over, so that it takes in what has landed since.
+Progress is recorded in the shared work folder; a stopped run resumes at its
+first unfinished stage, and a finished run starts over, so that it takes in what
+has landed since.
 Every output is written in overwrite mode, so a rerun never appends.
 """
 
@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from barwise.functions.calendar import to_date, utc_day
 from barwise.operators.adjust import adjust_prices
@@ -22,50 +22,29 @@ from barwise.operators.features import add_features
 from barwise.operators.latest import NEWEST_FIRST_KEYS, in_symbols, latest_per_key, nan_as_null
 from barwise.plans.collect import LOOKBACK_DAYS, collect_bars, stage, write_per_ticker
 from barwise.plans.forecasting import changed_tickers
+from barwise.plans.progress import Progress
 from barwise.plans.sinks import TableTarget, publish_and_validate
-from barwise.schema import FEATURE_COLUMNS, RAW_COLUMNS, VENDOR_VALUE_COLUMNS
+from barwise.plans.versions import VersionedTables
+from barwise.schema import FEATURE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, VENDOR_VALUE_COLUMNS
 
 #: Days of a backfill that are written, and lost if it stops, together.
 DAYS_PER_WRITE = 5
-
-
-def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
-def read_marker(spark: SparkSession, path: str) -> int | None:
-    """Rows recorded by a finished stage, or None when it has not finished."""
-    stored = _read_if_written(spark, path)
-    row = stored.first() if stored is not None else None
-    return None if row is None else int(row["rows"])
-
-
-def write_marker(spark: SparkSession, path: str, stage: str, rows: int) -> None:
-    spark.createDataFrame([(stage, rows)], "stage string, rows long") \
-        .coalesce(1).write.mode("overwrite").parquet(path)
+SNAPSHOTS = "snapshots"
+SNAPSHOT_SCHEMA = StructType([StructField("as_of_date", DateType()), *RAW_SCHEMA])
 
 
 def run_stages(spark: SparkSession, run_dir: str, stages: list[tuple[str, callable]]) -> DataFrame:
     """Run ``(name, fn)`` stages in order; ``fn()`` returns the rows it wrote,
     or None to stop the run there (later stages give no row). Stages that a
     stopped run has finished are not run again."""
-    done = []
-    recorded = {name: read_marker(spark, f"{run_dir}/_stages/{name}") for name, _ in stages}
-    if None not in recorded.values():
-        recorded = {}
+    progress, done = Progress(spark, f"{run_dir}/progress", [name for name, _ in stages]), []
     for name, fn in stages:
-        marker = f"{run_dir}/_stages/{name}"
-        rows = recorded.get(name)
+        rows = progress.finished.get(name)
         if rows is None:
             rows = fn()
             if rows is None:
                 break
-            write_marker(spark, marker, name, rows)
+            progress.finish(name, rows=rows)
         done.append((name, rows))
     return spark.createDataFrame(done, "stage string, rows long")
 
@@ -168,31 +147,30 @@ def snapshot_rows(watchlist: DataFrame, bars: DataFrame, as_of_dates: list[dt.da
         "open", "high", "low", "close", "volume")
 
 
-def existing_partitions(spark: SparkSession, path: str, column: str) -> set:
-    stored = _read_if_written(spark, path)
-    return set() if stored is None else {to_date(r[0]) for r in stored.select(column).distinct().collect()}
+def read_snapshots(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> DataFrame:
+    """The stored collections of these days, or of all."""
+    return VersionedTables(spark, path).read(SNAPSHOTS, SNAPSHOT_SCHEMA, None if days is None else [str(d) for d in days])
 
 
 def backfill(spark: SparkSession, watchlist: DataFrame, bars: DataFrame,
              start, end, path: str) -> DataFrame:
     """Write one partition per weekday in [start, end) holding that day's
     collection; days with no bars get no partition. A stopped run goes on with
-    the missing days; if none is missing, all days are written anew. Returns
-    rows and last date per (as_of_date, ticker), read back from the table."""
+    the days it has not finished; after a complete one, all days are written
+    anew. Returns rows and last date per (as_of_date, ticker), read back from
+    the table."""
     days = weekdays_in(to_date(start), to_date(end))
-    done = existing_partitions(spark, path, "as_of_date")
-    days = [d for d in days if d not in done] or days
+    progress = Progress(spark, f"{path.rstrip('/')}_progress/{to_date(start)}_{to_date(end)}", [str(d) for d in days])
+    days = [d for d in days if str(d) not in progress.finished]
     for first in range(0, len(days), DAYS_PER_WRITE):
         rows = snapshot_rows(watchlist, bars, days[first:first + DAYS_PER_WRITE])
+        written = [str(d) for d in days[first:first + DAYS_PER_WRITE]]
         # Spread each day over tasks by ticker (at most one row per session
         # per day), so no single task writes a whole day's collection.
-        (rows.repartition("as_of_date", "ticker").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of_date").parquet(path))
-    stored = _read_if_written(spark, path)
-    if stored is None:
-        return spark.createDataFrame([], "as_of_date date, ticker string, rows long, last_date date")
-    lo, hi = to_date(start), to_date(end)
-    stored = stored.where((F.col("as_of_date") >= F.lit(lo)) & (F.col("as_of_date") < F.lit(hi)))
+        release = VersionedTables(spark, path).begin()
+        release.add_parts(SNAPSHOTS, rows.withColumn("day", F.col("as_of_date")).repartition("as_of_date", "ticker"), "day", written)
+        release.commit()
+        progress.finish(*written)
+    stored = read_snapshots(spark, path, weekdays_in(to_date(start), to_date(end)))
     return stored.groupBy("as_of_date", "ticker").agg(
         F.count(F.lit(1)).alias("rows"), F.max("date").alias("last_date"))

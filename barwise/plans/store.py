@@ -1,9 +1,9 @@
 """The bar store and its history as tables, kept current by merges.
 
 The store holds the latest known raw bar per (symbol, trade_date). It is a
-Parquet folder partitioned by a hash bucket of the symbol; a merge rewrites
-only the buckets its batch touches (dynamic partition overwrite), so the cost
-of a merge follows the batch, not the store. Each delivery carries a single
+versioned table with one part per hash bucket of the symbol. A merge reads and
+rewrites only the buckets its batch touches, so its cost follows the batch, not
+the store, and readers get all of them at once. Each delivery carries a single
 symbol, so a batch of a few deliveries touches a few buckets.
 """
 
@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barwise.functions.calendar import timestamp_lit
 from barwise.operators.latest import NEWEST_FIRST_KEYS, bar_store, landed_by, nan_as_null
-from barwise.schema import STORE_COLUMNS, VENDOR_VALUE_COLUMNS
+from barwise.plans.versions import VersionedTables
+from barwise.schema import STORE_COLUMNS, VENDOR_BAR_SCHEMA, VENDOR_VALUE_COLUMNS
 
 STORE_BUCKETS = 64
+STORE = "bars"
+STORE_SCHEMA = StructType([VENDOR_BAR_SCHEMA[c] for c in STORE_COLUMNS])
 KEY = ["symbol", "trade_date"]
 
 
@@ -24,30 +28,32 @@ def bucket_of(symbol_col: str = "symbol", buckets: int = STORE_BUCKETS):
     return F.pmod(F.xxhash64(F.col(symbol_col)), F.lit(buckets)).cast("int")
 
 
-def write_store(store: DataFrame, path: str, buckets: int = STORE_BUCKETS) -> None:
-    """Write store rows; only the buckets present in ``store`` are replaced."""
-    (store.withColumn("bucket", bucket_of(buckets=buckets))
-     .repartition("bucket")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket")
-     .parquet(path))
+def touched_buckets(batch: DataFrame) -> list[str]:
+    """Buckets that a batch has rows for; never more than the store has."""
+    return [str(r[0]) for r in batch.select(bucket_of()).distinct().collect()]
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STORE_COLUMNS)
+def write_buckets(tables: VersionedTables, name: str, rows: DataFrame, key: str, date: str,
+                  replaced: list[str] | None = None) -> None:
+    """New contents for the ``replaced`` buckets of a table (by default all). The
+    rows of a bucket are spread over one task per year."""
+    release = tables.begin()
+    bucketed = rows.withColumn("bucket", bucket_of(key)).repartition("bucket", F.year(date))
+    release.add_parts(name, bucketed, "bucket", replaced)
+    release.commit()
 
 
-def build_store(bars: DataFrame, path: str, as_of=None, buckets: int = STORE_BUCKETS) -> None:
+def read_store(spark: SparkSession, path: str, buckets: list[str] | None = None) -> DataFrame:
+    return VersionedTables(spark, path).read(STORE, STORE_SCHEMA, buckets)
+
+
+def build_store(bars: DataFrame, path: str, as_of=None) -> None:
     """Replace the whole store with the bars landed by ``as_of``."""
-    store = bar_store(bars, as_of).withColumn("bucket", bucket_of(buckets=buckets))
-    (store.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .partitionBy("bucket").parquet(path))
+    write_buckets(VersionedTables(bars.sparkSession, path), STORE, bar_store(bars, as_of), "symbol", "trade_date")
 
 
 def merge_batch(store: DataFrame, batch: DataFrame) -> DataFrame:
-    """New contents of the buckets touched by ``batch``.
+    """Stored rows and the rows of a batch, the newest of each key.
 
     The batch's rows compete with the stored row under the same order
     (received_at, then delivery_id); keys the batch does not carry stay as
@@ -56,27 +62,23 @@ def merge_batch(store: DataFrame, batch: DataFrame) -> DataFrame:
     aggregate over stored and batch rows does the merge (one shuffle, with
     the batch's copies collapsed map-side).
     """
-    touched = batch.select(bucket_of().alias("bucket")).distinct()
-    current = store.withColumn("bucket", bucket_of()).join(touched, "bucket", "left_semi")
-    both = current.select(*STORE_COLUMNS).unionByName(batch.select(*STORE_COLUMNS))
-    return bar_store(both).select(*STORE_COLUMNS)
+    return bar_store(store.select(*STORE_COLUMNS).unionByName(batch.select(*STORE_COLUMNS)))
 
 
-def upsert(spark: SparkSession, bars: DataFrame, path: str, after, until) -> None:
-    """Merge the bars landed in (after, until] into the store at ``path``.
+def merge_into_store(spark: SparkSession, batch: DataFrame, path: str) -> list[str]:
+    """Merge a batch of vendor rows into the store at ``path``; returns the
+    buckets touched. Late rows never overwrite newer ones."""
+    touched = touched_buckets(batch)
+    if touched:
+        merged = merge_batch(read_store(spark, path, touched), batch)
+        write_buckets(VersionedTables(spark, path), STORE, merged, "symbol", "trade_date", touched)
+    return touched
 
-    The merged buckets are computed from the stored rows, checkpointed to a
-    staging folder beside the store, and only then written over their
-    buckets: a stopped merge leaves every bucket as before or as after.
-    """
-    batch = landed_by(bars, until).where(F.col("received_at") > timestamp_lit(after))
-    merged = merge_batch(read_store(spark, path), batch)
-    staging = path.rstrip("/") + "_staging"
-    merged.withColumn("bucket", bucket_of()).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+
+def upsert(spark: SparkSession, bars: DataFrame, path: str, after, until) -> None:
+    """Merge the bars landed in (after, until] into the store at ``path``. A
+    stopped merge leaves the store as it was."""
+    merge_into_store(spark, landed_by(bars, until).where(F.col("received_at") > timestamp_lit(after)), path)
 
 
 def bar_versions(bars: DataFrame) -> DataFrame:

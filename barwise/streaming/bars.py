@@ -1,10 +1,10 @@
 """Streams of landed vendor bars: the latest-bar store, the quarantine and
 the feature table, each kept current micro-batch by micro-batch.
 
-The store and the feature table share one layout: partitioned by a hash
-bucket of the symbol. A micro-batch rewrites only the buckets its symbols
-fall in, reading only those buckets back (partition pruning), so the work per
-batch follows the batch, not the history.
+The store and the feature table share one layout: versioned tables with one part
+per hash bucket of the symbol. A micro-batch reads and rewrites only the buckets
+its symbols fall in, so the work per batch follows the batch, not the history. A
+batch stopped halfway leaves both tables as they were and is run again.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barwise.operators.adjust import adjust_prices
 from barwise.operators.clean import drop_incomplete
@@ -21,44 +20,12 @@ from barwise.operators.features import add_features
 from barwise.operators.latest import date_between, in_symbols
 from barwise.operators.quality import VENDOR_COLUMNS, quarantine_rule
 from barwise.plans.collect import LOOKBACK_DAYS, collection_window
-from barwise.plans.store import bucket_of, merge_batch
-from barwise.schema import STORE_COLUMNS
-from barwise.schema import VENDOR_BAR_SCHEMA
-from barwise.streaming.runner import (
-    earlier_batches, ensure_table, read_once, write_batch_partition)
-
-# The store as written: vendor columns without the row position, plus bucket.
-STORE_TABLE_SCHEMA = T.StructType(
-    [VENDOR_BAR_SCHEMA[c] for c in STORE_COLUMNS] + [T.StructField("bucket", T.IntegerType())])
-
-
-def _read_buckets(spark: SparkSession, path: str, buckets: DataFrame,
-                  schema: T.StructType) -> DataFrame:
-    """The stored rows of the given buckets; an empty table the first time."""
-    ensure_table(spark, path, schema)
-    stored = spark.read.schema(schema).parquet(path)
-    return stored.join(buckets, "bucket", "left_semi")
-
-
-def _replace_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Stage the new bucket contents, then overwrite those buckets: the
-    staged copy cuts the lineage to the table being replaced."""
-    staging = path.rstrip("/") + "_staging"
-    rows.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str) -> DataFrame:
-    """Merge one batch of vendor rows into the bucketed store; returns the
-    buckets touched. Newest wins by (received_at, delivery_id), so late rows
-    never overwrite newer ones and replaying a batch changes nothing."""
-    touched = batch.select(bucket_of().alias("bucket")).distinct()
-    current = _read_buckets(spark, store_path, touched, STORE_TABLE_SCHEMA).select(*STORE_COLUMNS)
-    merged = merge_batch(current, batch).withColumn("bucket", bucket_of())
-    _replace_buckets(spark, merged, store_path)
-    return touched
+from barwise.plans.store import merge_into_store, read_store, write_buckets
+from barwise.plans.versions import VersionedTables
+from barwise.schema import FEATURE_SCHEMA
+from barwise.streaming.runner import earlier_batches, read_once, write_batch_partition
+
+FEATURES = "stocks_features"
 
 
 def latest_bars_batch(store_path: str):
@@ -77,7 +44,7 @@ def collect_from_store(store: DataFrame, watchlist: DataFrame, as_of,
     adjusted = adjust_prices(scoped)
     return adjusted.select(
         F.col("trade_date").alias("date"), F.col("symbol").alias("ticker"),
-        "open", "high", "low", "close", "volume", "bucket")
+        "open", "high", "low", "close", "volume")
 
 
 def features_batch(store_path: str, features_path: str, watchlist: DataFrame,
@@ -94,16 +61,16 @@ def features_batch(store_path: str, features_path: str, watchlist: DataFrame,
             return
         spark = batch.sparkSession
         touched = merge_into_store(spark, batch, store_path)
-        store = _read_buckets(spark, store_path, touched, STORE_TABLE_SCHEMA)
-        collected = collect_from_store(store, watchlist, as_of)
-        feats = add_features(drop_incomplete(collected))
-        # A row without a ticker keeps a bucket that lost all its features from
-        # being left as it was; readers skip these rows.
-        rows = feats.withColumn("bucket", bucket_of("ticker")).unionByName(touched, allowMissingColumns=True)
-        _replace_buckets(spark, rows, features_path)
+        collected = collect_from_store(read_store(spark, store_path, touched), watchlist, as_of)
+        write_buckets(VersionedTables(spark, features_path), FEATURES, add_features(drop_incomplete(collected)),
+                      "ticker", "date", touched)
     return read_once(handle)
 
 
+def read_features(spark: SparkSession, features_path: str) -> DataFrame:
+    return VersionedTables(spark, features_path).read(FEATURES, FEATURE_SCHEMA)
+
+
 QUARANTINE_SCHEMA = ("delivery_id long, seq_in_delivery int, symbol string, "
                      "trade_date date, reason string, batch_id long")
 
@@ -113,7 +80,7 @@ def quarantine_batch(deliveries: DataFrame, accepted_path: str, quarantined_path
     """Judge a batch by the quarantine rules; identical rows already seen in
     an earlier batch, and later copies within the batch, are exact copies.
 
-    Copies share (delivery_id, seq_in_delivery); the keys judged so far are
+    The ids of the rows judged so far, with a hash of all their columns, are
     kept per batch in ``seen_path`` and anti-joined, so each micro-batch's
     outputs depend only on earlier batches and a replay rewrites the same
     partitions.
@@ -122,10 +89,11 @@ def quarantine_batch(deliveries: DataFrame, accepted_path: str, quarantined_path
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        grouped = batch.groupBy(*VENDOR_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+        grouped = (batch.groupBy(*VENDOR_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+                   .withColumn("row_hash", F.xxhash64(*VENDOR_COLUMNS)))
         seen = earlier_batches(spark, seen_path, batch_id,
-                               "delivery_id long, seq_in_delivery int, batch_id long")
-        keys = ["delivery_id", "seq_in_delivery"]
+                               "delivery_id long, seq_in_delivery int, row_hash long, batch_id long")
+        keys = ["delivery_id", "seq_in_delivery", "row_hash"]
         old = grouped.join(seen.select(*keys).distinct(), keys, "left_semi")
         new = grouped.join(seen.select(*keys).distinct(), keys, "left_anti")
         ranges = deliveries.select("delivery_id", "range_start", "range_end",

@@ -11,12 +11,13 @@ from barwise.operators.adjust import adjust_prices
 from barwise.operators.features import add_features
 from barwise.operators.forecast import forecast_table
 from barwise.plans import runs
+from barwise.plans.collect import collect_bars
 from barwise.plans.forecasting import changed_tickers
 from barwise.plans.sinks import read_csv, replace_csv
 from barwise.schema import RAW_COLUMNS, RAW_SCHEMA, VENDOR_BAR_SCHEMA
 from barwise.sources.csv_lines import csv_rejects, parse_csv_files
 from barwise.sources.vendor import wide_to_long
-from barwise.streaming.bars import features_batch
+from barwise.streaming.bars import features_batch, read_features
 
 
 def days(spark, closes, ticker="AB"):
@@ -81,13 +82,36 @@ def test_a_restated_bar_reaches_days_already_written(spark, one_bar, scratch_dir
     path = f"{scratch_dir}/snapshots"
     for bars in (one_bar(1, 5.0), one_bar(1, 5.0).union(one_bar(5, 7.0))):
         runs.backfill(spark, watchlist, bars, "2026-12-14", "2026-12-17", path)
-    closes = {str(r["as_of_date"]): r["close"] for r in spark.read.parquet(path).collect()}
+    closes = {str(r["as_of_date"]): r["close"] for r in runs.read_snapshots(spark, path).collect()}
     assert closes == {"2026-12-14": 5.0, "2026-12-15": 7.0, "2026-12-16": 7.0}
 
 
+def test_a_restated_bar_reaches_days_after_an_empty_one(spark, one_bar, scratch_dir):
+    watchlist, path = spark.createDataFrame([("AB",)], "symbol string"), f"{scratch_dir}/snapshots"
+    for bars in (one_bar(1, 5.0), one_bar(1, 5.0).union(one_bar(5, 7.0))):
+        # No bar has landed by the first day.
+        runs.backfill(spark, watchlist, bars, "2026-12-10", "2026-12-16", path)
+    closes = {str(r["as_of_date"]): r["close"] for r in runs.read_snapshots(spark, path).collect()}
+    assert closes == {"2026-12-11": 5.0, "2026-12-14": 5.0, "2026-12-15": 7.0}
+
+
+def test_an_infinite_close_counts_as_missing(spark, one_bar):
+    watchlist = spark.createDataFrame([("AB",)], "symbol string")
+    for close in (math.inf, -math.inf, math.nan):
+        row = collect_bars(watchlist, one_bar(1, close), "2026-12-31T00:00:00+00:00").first()
+        assert row["close"] is None and row["open"] == 1.0
+
+
+def test_an_infinite_last_close_leaves_one_row_per_date(spark):
+    bars = days(spark, [10.0 + k % 3 for k in range(40)] + [math.inf])
+    found = forecast_table(bars.select("date", "ticker", "close"))
+    dates = [(r["date"], r["is_forecast"]) for r in found.collect()]
+    assert len(dates) == len({d for d, _ in dates}) == 70 and sum(future for _, future in dates) == 30
+
+
 def test_features_go_when_their_only_bar_loses_its_close(spark, one_bar, scratch_dir):
     watchlist = spark.createDataFrame([("AB",)], "symbol string")
     handle = features_batch(f"{scratch_dir}/store", f"{scratch_dir}/features", watchlist, "2026-12-31T00:00:00+00:00")
     for batch_id, (close, rows) in enumerate([(5.0, 1), (None, 0)]):
         handle(one_bar(batch_id + 1, close), batch_id)
-        assert spark.read.parquet(f"{scratch_dir}/features").where("ticker is not null").count() == rows
+        assert read_features(spark, f"{scratch_dir}/features").count() == rows

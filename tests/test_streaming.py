@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barwise import jobs
 from barwise.operators.quality import quarantine_bars
+from barwise.plans.store import read_store
 from barwise.schema import CSV_LINE_SCHEMA, VENDOR_BAR_SCHEMA
 from barwise.sources import tables
 from barwise.sources.csv_lines import csv_rejects, parse_csv_files
@@ -43,7 +44,7 @@ def test_latest_bars_over_batches_with_restart(spark, small_dir, scratch_dir):
     split_into_files(rest, table, 3, "trade_date")
     stream = read_stream(spark, landing, "vendor_bars", VENDOR_BAR_SCHEMA, max_files_per_trigger=1)
     run_available(stream, stream_bars.latest_bars_batch(store), check)
-    got = spark.read.parquet(store).drop("bucket")
+    got = read_store(spark, store)
     assert same_rows(got, jobs.latest_store(spark, small_dir, None))
 
 
@@ -102,3 +103,15 @@ def test_monitors_rerun_without_double_counting(spark, small_dir):
     m2 = jobs.stream_delivery_monitor(spark, small_dir).collect()
     assert sorted(map(tuple, m1)) == sorted(map(tuple, m2))
     assert sum(r["requests"] for r in m1) == tables.deliveries(spark, small_dir).count()
+
+
+def test_another_row_with_the_same_ids_is_no_copy(spark, small_dir, scratch_dir):
+    # The second batch restates one row under the ids of the first.
+    row = tables.vendor_bars(spark, small_dir).where("close > 1 and open > 1").limit(1)
+    row = spark.createDataFrame(row.collect(), VENDOR_BAR_SCHEMA)
+    handle = stream_bars.quarantine_batch(tables.deliveries(spark, small_dir), *[f"{scratch_dir}/{n}" for n in ("a", "q", "seen")])
+    handle(row, 0)
+    handle(row.withColumn("volume", F.lit(12345).cast("long")).union(row), 1)
+    found = spark.read.parquet(f"{scratch_dir}/q").where("batch_id = 1")
+    assert [r["reason"] for r in found.collect()] == ["exact_copy"]
+    assert spark.read.parquet(f"{scratch_dir}/a").where("batch_id = 1 and volume = 12345").count() == 1
