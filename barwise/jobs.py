@@ -588,6 +588,40 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, as_of=AS_OF,
     return forecasting.backtest(_closes(spark, tables_dir, as_of), list(cutoffs))
 
 
+# Prior scales of trend changes to choose from; the middle one is the default.
+PRIOR_SCALES = (0.01, 0.05, 0.25)
+
+
+def tune_forecasts(spark: SparkSession, tables_dir: str, as_of=AS_OF, prior_scales=PRIOR_SCALES,
+                   cutoffs=BACKTEST_CUTOFFS) -> DataFrame:
+    """Compares prior scales by backtest, then writes the forecast of every ticker
+    fitted with its best one. Returns the comparison, read back."""
+    base = work_path(spark, "tuned", source_key(tables_dir))
+    closes = _staged_closes(spark, tables_dir, f"{base}/_staging/closes", as_of)
+    tables_ = VersionedTables(spark, f"{base}/tables")
+    tables_.replace("prior_scales", forecasting.compare_prior_scales(closes, list(cutoffs), list(prior_scales)))
+    compared = tables_.read("prior_scales")
+    forecasting.run_forecast(spark, forecasting.with_chosen_scale(closes, compared),
+                             TableTarget("parquet", f"{base}/tables"), f"{base}/stocks_forecast_csv")
+    return compared.select("ticker", "prior_scale", "matched", "mae", "chosen")
+
+
+def calibrated_forecasts(spark: SparkSession, tables_dir: str, as_of=AS_OF, cutoffs=BACKTEST_CUTOFFS) -> DataFrame:
+    """Writes future forecasts with bounds set from past errors, and beside them the
+    share of closes that such bounds held after the latest cutoff, per step."""
+    base = work_path(spark, "calibrated", source_key(tables_dir))
+    closes = _staged_closes(spark, tables_dir, f"{base}/_staging/closes", as_of)
+    tables_ = VersionedTables(spark, f"{base}/tables")
+    tables_.replace("past_forecasts", forecasting.past_forecasts(closes, list(cutoffs)))
+    past = tables_.read("past_forecasts")
+    release = tables_.begin()
+    release.add("held_out_coverage", forecasting.held_out_coverage(past, [to_date(c) for c in cutoffs]))
+    release.add("stocks_forecast", forecasting.calibrated(forecasting.future_steps(closes), forecasting.error_widths(past)).select(
+        "date", "ticker", "step", "predicted_close", "lower_bound", "upper_bound"))
+    release.commit()
+    return tables_.read("stocks_forecast")
+
+
 def forecast_refresh(spark: SparkSession, tables_dir: str, before=EARLIER_AS_OF,
                      until=AS_OF) -> DataFrame:
     """Stores the forecast at ``before``, then refits only the tickers whose

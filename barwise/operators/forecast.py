@@ -9,10 +9,10 @@ Model (multiplicative seasonality)::
 
 ``t`` runs from 0 to 1 over the ticker's history; up to 25 changepoints c_j
 are spread evenly by row over the first 80% of it. Priors: m, k ~ N(0, 5);
-delta_j ~ Laplace(0, 0.05); beta ~ N(0, 10). The estimate is the posterior
-mode, found by alternating ridge solves for the trend and the seasonal
-coefficients, with the Laplace prior applied as an iteratively reweighted
-ridge penalty and sigma re-estimated each round.
+delta_j ~ Laplace(0, 0.05 unless chosen otherwise); beta ~ N(0, 10). The
+estimate is the posterior mode, found by Newton steps whose quadratic model keeps
+the Laplace prior as it is: most trend changes are exactly 0. A model row says
+whether the steps converged.
 
 Fitting is the only step that leaves the JVM: ``groupBy(keys).applyInPandas``
 sends each ticker's closes (one row per session, so bounded by the calendar)
@@ -56,12 +56,18 @@ TREND_PRIOR_SD = 5.0
 SEASONALITY_PRIOR_SD = 10.0
 SEASONALITIES = ((365.25, 10), (7.0, 3))  # (period in days, Fourier order)
 INTERVAL_Z = 1.2815515655446004  # standard normal 90th percentile: 80% two-sided
-MAX_ROUNDS = 200
 SIGMA_FLOOR = 1e-6
+MAX_ROUNDS = 1000
+#: A fit has converged when a step gains less than this share of the posterior.
+TOLERANCE = 1e-9
+#: Rounds that leave out the curvature of the residuals; enough for most series.
+PLAIN_ROUNDS = 12
 EPOCH = dt.date(1970, 1, 1)
 
 MODEL_FIELDS = [
     T.StructField("status", T.StringType()),
+    T.StructField("converged", T.BooleanType()),
+    T.StructField("prior_scale", T.DoubleType()),
     T.StructField("n_obs", T.LongType()),
     T.StructField("first_date", T.DateType()),
     T.StructField("last_date", T.DateType()),
@@ -71,6 +77,7 @@ MODEL_FIELDS = [
     T.StructField("m", T.DoubleType()),
     T.StructField("sigma", T.DoubleType()),
     T.StructField("trend_spread", T.DoubleType()),
+    T.StructField("daily_move", T.DoubleType()),
     T.StructField("season_offset", T.DoubleType()),
     T.StructField("changepoints", T.ArrayType(T.DoubleType())),
     T.StructField("deltas", T.ArrayType(T.DoubleType())),
@@ -109,111 +116,156 @@ def _changepoints(t: np.ndarray) -> np.ndarray:
     return t[idx]
 
 
-def _ridge(a: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    lhs = a.T @ a + np.diag(penalty)
-    rhs = a.T @ y
-    try:
-        return np.linalg.solve(lhs, rhs)
-    except np.linalg.LinAlgError:
-        return np.linalg.lstsq(lhs, rhs, rcond=None)[0]
-
-
-def fit_series(days: np.ndarray, close: np.ndarray) -> dict:
-    """Posterior-mode fit of one series; ``days`` are days since the epoch."""
-    order = np.argsort(days, kind="stable")
-    days = days[order].astype(float)
-    close = close[order].astype(float)
-    n = len(days)
-    y_scale = float(np.max(np.abs(close))) or 1.0
-    y = close / y_scale
-    span = float(days[-1] - days[0]) or 1.0
-    t = (days - days[0]) / span
-    cps = _changepoints(t)
-    a = np.column_stack([np.ones(n), t] + [np.maximum(t - c, 0.0) for c in cps])
-    freqs, phases = fourier_terms()
-    # Seasonal columns are centred over the history, so the seasonal factor
-    # averages to 1 there and the trend alone carries the level; on
-    # weekday-only data the weekly columns would otherwise contain a constant
-    # that trades off against the trend.
-    x_raw = np.sin(np.outer(days, freqs) + phases)
-    centre = x_raw.mean(axis=0)
-    x = x_raw - centre
-
-    n_trend = a.shape[1]
-    n_delta = n_trend - 2
-    sigma2 = max(float(np.var(y)), SIGMA_FLOOR ** 2) if n > 1 else 1.0
-
-    def penalties(theta, s2, gaussian=False):
-        if gaussian:
-            # The Gaussian with the Laplace prior's variance (2 b^2).
-            delta_pen = np.full(n_delta, s2 / (2 * CHANGEPOINT_PRIOR_SCALE ** 2))
-        else:
-            # |d| ~ d^2 / (2 |d_prev|): the Laplace prior as a reweighted ridge.
-            delta_pen = s2 / (CHANGEPOINT_PRIOR_SCALE * np.maximum(np.abs(theta[2:]), 1e-6))
-        return np.concatenate([np.full(2, s2 / TREND_PRIOR_SD ** 2), delta_pen,
-                               np.full(x.shape[1], s2 / SEASONALITY_PRIOR_SD ** 2)])
-
-    def objective(params, s2):
-        theta, beta = params[:n_trend], params[n_trend:]
-        resid = y - (a @ theta) * (1.0 + x @ beta)
-        return (np.sum(resid ** 2) + 2 * s2 * np.sum(np.abs(theta[2:])) / CHANGEPOINT_PRIOR_SCALE
-                + s2 * (theta[0] ** 2 + theta[1] ** 2) / TREND_PRIOR_SD ** 2
-                + s2 * np.sum(beta ** 2) / SEASONALITY_PRIOR_SD ** 2)
-
-    # Start: the trend alone by ridge regression, no seasonality.
-    theta = _ridge(a, y, penalties(np.zeros(n_trend), sigma2, gaussian=True)[:n_trend])
-    params = np.concatenate([theta, np.zeros(x.shape[1])])
-    sigma2 = max(float(np.mean((y - a @ theta) ** 2)), SIGMA_FLOOR ** 2)
-    damping = 1e-3
-    current = objective(params, sigma2)
-    for _ in range(MAX_ROUNDS):
-        # Damped Gauss-Newton (Levenberg-Marquardt) on all coefficients.
-        theta, beta = params[:n_trend], params[n_trend:]
-        g = a @ theta
-        mult = 1.0 + x @ beta
-        resid = y - g * mult
-        jac = np.hstack([a * mult[:, None], x * g[:, None]])
-        pen = penalties(theta, sigma2)
-        hess = jac.T @ jac + np.diag(pen)
-        grad = jac.T @ resid - pen * params
-        improved = False
-        for _ in range(20):
-            lhs = hess + damping * np.diag(np.diag(hess) + 1e-12)
-            try:
-                step_ = np.linalg.solve(lhs, grad)
-            except np.linalg.LinAlgError:
-                step_ = np.linalg.lstsq(lhs, grad, rcond=None)[0]
-            trial = params + step_
-            value = objective(trial, sigma2)
-            if value <= current:
-                params, improved = trial, True
-                damping = max(damping / 3.0, 1e-9)
-                break
-            damping *= 4.0
-        theta, beta = params[:n_trend], params[n_trend:]
-        resid = y - (a @ theta) * (1.0 + x @ beta)
-        new_sigma2 = max(float(np.mean(resid ** 2)), SIGMA_FLOOR ** 2)
-        new_value = objective(params, new_sigma2)
-        done = (not improved) or abs(current - value) <= 1e-10 * max(current, 1e-300)
-        sigma2, current = new_sigma2, new_value
-        if done and abs(new_value - current) <= 1e-12 * max(current, 1e-300):
+def sparse_minimum(hess: np.ndarray, slope: np.ndarray, shrink: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The x that minimises ``x hess x / 2 - slope x + sum(shrink |x|)``.
+
+    Coefficients that ``shrink`` holds at 0 are left out of the equations. One
+    that would change its sign on the way to their solution stops at 0 and
+    leaves; one whose slope outweighs its penalty comes in.
+    """
+    x, sign = start.copy(), np.sign(start)
+    free = shrink == 0
+    active = free | (x != 0)
+    for _ in range(20 * len(x)):
+        at = np.flatnonzero(active)
+        target = np.zeros_like(x)
+        target[at] = np.linalg.solve(hess[np.ix_(at, at)], slope[at] - shrink[at] * sign[at])
+        crossing = np.flatnonzero(active & ~free & (target * sign < 0))
+        if len(crossing):
+            share = -x[crossing] / (target - x)[crossing]
+            stopped = crossing[np.argmin(share)]
+            x = x + share.min() * (target - x)
+            x[stopped], sign[stopped], active[stopped] = 0.0, 0.0, False
+            continue
+        x = target
+        pull = hess @ x - slope
+        excess = np.where(active, 0.0, np.abs(pull) - shrink)
+        enters = int(np.argmax(excess))
+        if excess[enters] <= 1e-9 * (1 + shrink[enters]):
             break
-    theta, beta = params[:n_trend], params[n_trend:]
-    deltas = theta[2:]
-    spread = float(np.mean(np.abs(deltas))) if len(deltas) else 0.0
-    return {
-        "y_scale": y_scale, "span_days": span, "m": float(theta[0]), "k": float(theta[1]),
-        "sigma": math.sqrt(sigma2), "trend_spread": spread,
-        "season_offset": float(beta @ centre),
-        "changepoints": [float(c) for c in cps], "deltas": [float(d) for d in deltas],
-        "betas": [float(b) for b in beta], "freqs": [float(f) for f in freqs],
-        "phases": [float(p) for p in phases],
-    }
-
-
-def _fit_group(keys: list[str]):
+        active[enters], sign[enters] = True, -np.sign(pull[enters])
+    return x
+
+
+class Posterior:
+    """One series with its model: how likely coefficients are, and the best ones."""
+
+    def __init__(self, days: np.ndarray, close: np.ndarray):
+        order = np.argsort(days, kind="stable")
+        days, close = days[order].astype(float), close[order].astype(float)
+        self.n = len(days)
+        self.y_scale = float(np.max(np.abs(close))) or 1.0
+        self.y = close / self.y_scale
+        self.span = float(days[-1] - days[0]) or 1.0
+        t = (days - days[0]) / self.span
+        self.changepoints = _changepoints(t)
+        self.trend = np.column_stack([np.ones(self.n), t] + [np.maximum(t - c, 0.0) for c in self.changepoints])
+        self.freqs, self.phases = fourier_terms()
+        # Seasonal columns are centred over the history, so the seasonal factor
+        # averages to 1 there and the trend alone carries the level; on
+        # weekday-only data the weekly columns would otherwise contain a constant
+        # that trades off against the trend.
+        season = np.sin(np.outer(days, self.freqs) + self.phases)
+        self.centre = season.mean(axis=0)
+        self.season = season - self.centre
+        self.split = self.trend.shape[1]
+        self.ridge = np.concatenate([np.full(2, TREND_PRIOR_SD ** -2.0), np.zeros(self.split - 2),
+                                     np.full(self.season.shape[1], SEASONALITY_PRIOR_SD ** -2.0)])
+        before, moves = close[:-1], np.diff(close)
+        relative = moves[before != 0] / before[before != 0]
+        self.daily_move = float(np.sqrt(np.mean(relative ** 2)) * abs(close[-1])) if len(relative) else None
+
+    def shrink(self, prior_scale: float) -> np.ndarray:
+        return np.where(np.arange(len(self.ridge)) < self.split, self.ridge == 0, False) / prior_scale
+
+    def residuals(self, x: np.ndarray) -> np.ndarray:
+        return self.y - (self.trend @ x[:self.split]) * (1.0 + self.season @ x[self.split:])
+
+    def sigma2(self, residuals: np.ndarray) -> float:
+        return max(float(residuals @ residuals) / self.n, SIGMA_FLOOR ** 2)
+
+    def cost(self, x: np.ndarray, residuals: np.ndarray, shrink: np.ndarray) -> float:
+        """Minus the log posterior, with the likeliest sigma for these residuals."""
+        sigma2 = self.sigma2(residuals)
+        return float(residuals @ residuals / (2 * sigma2) + self.n * math.log(sigma2) / 2
+                     + x @ (self.ridge * x) / 2 + shrink @ np.abs(x))
+
+    def start(self) -> np.ndarray:
+        """The trend alone by ridge regression, no seasonality."""
+        variance = max(float(np.var(self.y)), SIGMA_FLOOR ** 2)
+        ridge = np.where(self.ridge == 0, 1 / (2 * CHANGEPOINT_PRIOR_SCALE ** 2), self.ridge)[:self.split]
+        trend = np.linalg.solve(self.trend.T @ self.trend + np.diag(variance * ridge), self.trend.T @ self.y)
+        return np.concatenate([trend, np.zeros(self.season.shape[1])])
+
+    def _curvature(self, x: np.ndarray, residuals: np.ndarray, exact: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Second and first derivatives of the likelihood and the ridge."""
+        sigma2, split = self.sigma2(residuals), self.split
+        moved = np.hstack([self.trend * (1.0 + self.season @ x[split:])[:, None],
+                           self.season * (self.trend @ x[:split])[:, None]])
+        hess, slope = moved.T @ moved / sigma2 + np.diag(self.ridge), moved.T @ residuals / sigma2
+        if exact:
+            cross = (self.trend * (residuals / sigma2)[:, None]).T @ self.season
+            hess[:split, split:] -= cross
+            hess[split:, :split] -= cross.T
+            if sigma2 > SIGMA_FLOOR ** 2:
+                hess -= np.outer(slope, slope) * (2 / self.n)
+            # A direction that curves downwards is followed as far as one that
+            # curves upwards as much, so every step has a lowest point.
+            values, vectors = np.linalg.eigh(hess)
+            hess = (vectors * np.maximum(np.abs(values), 1e-10 * values[-1])) @ vectors.T
+        return hess, slope - self.ridge * x
+
+    def mode(self, prior_scale: float, x: np.ndarray) -> tuple[np.ndarray, bool]:
+        """The likeliest coefficients from ``x`` on, and whether steps converged."""
+        shrink = self.shrink(prior_scale)
+        residuals, damping = self.residuals(x), 0.0
+        current = self.cost(x, residuals, shrink)
+        for done in range(MAX_ROUNDS):
+            hess, slope = self._curvature(x, residuals, done >= PLAIN_ROUNDS)
+            for _ in range(30):
+                damped = damping * np.diag(hess) + 1e-12
+                found = sparse_minimum(hess + np.diag(damped), slope + (hess @ x) + damped * x, shrink, x)
+                left = self.residuals(found)
+                value = self.cost(found, left, shrink)
+                if value <= current + 1e-12 * abs(current):
+                    break
+                damping = max(4 * damping, 1e-3)
+            else:
+                return x, False
+            x, residuals, gain, current = found, left, current - value, value
+            damping = damping / 3 if damping > 1e-6 else 0.0
+            if gain <= TOLERANCE * (1 + abs(current)):
+                return x, True
+        return x, False
+
+    def model(self, prior_scale: float, x: np.ndarray, converged: bool) -> dict:
+        deltas, betas = x[2:self.split], x[self.split:]
+        return {
+            "converged": converged, "prior_scale": prior_scale,
+            "y_scale": self.y_scale, "span_days": self.span, "m": float(x[0]), "k": float(x[1]),
+            "sigma": math.sqrt(self.sigma2(self.residuals(x))),
+            "trend_spread": float(np.mean(np.abs(deltas))) if len(deltas) else 0.0,
+            "daily_move": self.daily_move, "season_offset": float(betas @ self.centre),
+            "changepoints": self.changepoints.tolist(), "deltas": deltas.tolist(), "betas": betas.tolist(),
+            "freqs": self.freqs.tolist(), "phases": self.phases.tolist(),
+        }
+
+
+def fit_series(days: np.ndarray, close: np.ndarray, prior_scales: tuple[float, ...] = (CHANGEPOINT_PRIOR_SCALE,)) -> list[dict]:
+    """Posterior-mode fits of one series, one per prior scale of the trend changes;
+    ``days`` are days since the epoch. Each fit starts where the one before ended."""
+    series = Posterior(days, close)
+    models, x = [], series.start()
+    for prior_scale in prior_scales:
+        x, converged = series.mode(prior_scale, x)
+        models.append(series.model(prior_scale, x, converged))
+    return models
+
+
+def _fit_group(keys: list[str], prior_scales: tuple[float, ...]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         key_values = {k: pdf[k].iloc[0] for k in keys}
+        scales = (float(pdf["prior_scale"].iloc[0]),) if "prior_scale" in pdf else prior_scales
         pdf = pdf[np.isfinite(pdf["close"].astype(float))]
         dates = pd.to_datetime(pdf["date"])
         n = len(pdf)
@@ -221,18 +273,19 @@ def _fit_group(keys: list[str]):
                 "first_date": dates.min().date() if n else None,
                 "last_date": dates.max().date() if n else None}
         if n < 2:
-            row = {**base, "status": "skipped"}
+            rows = [{**base, "status": "skipped", "prior_scale": scale} for scale in scales]
         else:
             days = ((dates - pd.Timestamp(EPOCH)).dt.days).to_numpy()
-            row = {**base, "status": "ok", **fit_series(days, pdf["close"].to_numpy())}
+            rows = [{**base, "status": "ok", **model} for model in fit_series(days, pdf["close"].to_numpy(), scales)]
         cols = keys + [f.name for f in MODEL_FIELDS]
-        return pd.DataFrame([{c: row.get(c) for c in cols}], columns=cols)
+        return pd.DataFrame([{c: row.get(c) for c in cols} for row in rows], columns=cols)
     return fit
 
 
-def fit_models(closes: DataFrame, keys: list[str] | None = None,
-               partitions: int | None = None) -> DataFrame:
-    """One model row per key group (by default per ticker).
+def fit_models(closes: DataFrame, keys: list[str] | None = None, partitions: int | None = None,
+               prior_scales: tuple[float, ...] = (CHANGEPOINT_PRIOR_SCALE,)) -> DataFrame:
+    """One model row per key group (by default per ticker) and prior scale. A column
+    ``prior_scale`` of ``closes``, the same in all rows of a group, goes before.
 
     Groups with fewer than two closes get status 'skipped' and no
     coefficients. Only the key, date and close columns reach Python.
@@ -247,8 +300,9 @@ def fit_models(closes: DataFrame, keys: list[str] | None = None,
     keys = keys or ["ticker"]
     key_fields = [closes.schema[k] for k in keys]
     parts = partitions or compute_partitions(closes.sparkSession)
-    slim = closes.select(*keys, "date", "close").repartition(parts, *keys)
-    return slim.groupBy(*keys).applyInPandas(_fit_group(keys), model_schema(key_fields))
+    own = ["prior_scale"] if "prior_scale" in closes.columns else []
+    slim = closes.select(*keys, "date", "close", *own).repartition(parts, *keys)
+    return slim.groupBy(*keys).applyInPandas(_fit_group(keys, tuple(prior_scales)), model_schema(key_fields))
 
 
 # ---------------------------------------------------------------- scoring
@@ -280,8 +334,10 @@ def _with_components(dates: DataFrame, models: DataFrame, keys: list[str]) -> Da
                                "_mult": F.lit(1.0) + season - F.col("season_offset")})
 
 
-def score(dates: DataFrame, models: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Prediction and 80% bounds for every (key, date) row of ``dates``."""
+def score(dates: DataFrame, models: DataFrame, keys: list[str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Prediction and 80% bounds for every (key, date) row of ``dates``, with the
+    columns of dates and models named in ``carry``. A key with several models gets
+    a row for each."""
     keys = keys or ["ticker"]
     scored = _with_components(dates, models, keys)
     h = F.greatest(F.col("_t") - F.lit(1.0), F.lit(0.0))
@@ -291,7 +347,7 @@ def score(dates: DataFrame, models: DataFrame, keys: list[str] | None = None) ->
             * F.sqrt(F.col("sigma") ** 2 + F.col("_mult") ** 2 * trend_var))
     pred = F.col("y_scale") * F.col("_trend") * F.col("_mult")
     return scored.select(
-        *keys, "date",
+        *keys, "date", *carry,
         pred.alias("predicted_close"),
         (pred - half).alias("lower_bound"),
         (pred + half).alias("upper_bound"),

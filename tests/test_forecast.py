@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from barwise.operators import forecast as fc
-from barwise.plans.forecasting import accuracy
+from barwise.plans.forecasting import (
+    accuracy, backtest, calibrated, compare_prior_scales, error_widths, future_steps, held_out_coverage, past_forecasts,
+    with_chosen_scale)
 
 START = dt.date(2022, 1, 3)
 
@@ -165,3 +167,94 @@ def test_components_match_brute_force_model_evaluation(spark):
         assert math.isclose(r["predicted_close"], r["trend"] * r["seasonal_factor"], rel_tol=1e-12)
         assert math.isclose(r["predicted_close"], scored[(r["ticker"], r["date"])], rel_tol=1e-9)
         assert r["is_forecast"] == (r["date"] > m["last_date"])
+
+
+def noisy(seed: int, n: int = 400):
+    """A made-up random walk on weekdays."""
+    rng = np.random.default_rng(seed)
+    days = np.array([(d - fc.EPOCH).days for d in weekdays(n)])
+    return days, 50 * np.exp(np.cumsum(rng.normal(0, 0.01, n)))
+
+
+def one_by_one(series, prior_scale: float, x: np.ndarray, sweeps: int) -> np.ndarray:
+    """Slow reference: the best value of one coefficient at a time, in turn."""
+    x, split, shrink = x.copy(), series.split, series.shrink(prior_scale)
+    for _ in range(sweeps):
+        residuals = series.residuals(x)
+        for j in range(len(x)):
+            if j < split:
+                column = series.trend[:, j] * (1 + series.season @ x[split:])
+            else:
+                column = series.season[:, j - split] * (series.trend @ x[:split])
+            sigma2 = series.sigma2(residuals)
+            pull = column @ residuals / sigma2 + x[j] * (column @ column) / sigma2
+            found = np.sign(pull) * max(abs(pull) - shrink[j], 0) / (column @ column / sigma2 + series.ridge[j])
+            residuals = residuals - column * (found - x[j])
+            x[j] = found
+    return x
+
+
+def test_fit_agrees_with_a_slow_reference_solver():
+    for seed, prior_scale in ((1, 0.05), (2, 0.3)):
+        series = fc.Posterior(*noisy(seed))
+        found, converged = series.mode(prior_scale, series.start())
+        assert converged
+        shrink = series.shrink(prior_scale)
+        slow = one_by_one(series, prior_scale, series.start(), 3000)
+        best, reference = (series.cost(x, series.residuals(x), shrink) for x in (found, slow))
+        assert best <= reference + 1e-3
+        # No single coefficient can do better, and most trend changes are exactly 0.
+        again = one_by_one(series, prior_scale, found, 5)
+        assert best - series.cost(again, series.residuals(again), shrink) < 1e-4
+        assert (found[2:series.split] == 0).sum() >= 10
+
+
+def test_short_and_odd_series_converge():
+    days, close = noisy(3)
+    for n in (2, 3, 5, 20, 60, 120, 200):
+        assert fc.fit_series(days[:n], close[:n])[0]["converged"], n
+    for odd in (np.zeros(50), np.full(50, 7.0), np.r_[np.full(25, 1.0), np.full(25, 1000.0)], np.r_[np.zeros(49), 5.0]):
+        model = fc.fit_series(days[:50], odd)[0]
+        assert model["converged"] and math.isfinite(model["sigma"])
+
+
+def walks(spark, tickers: int, n: int = 420):
+    rows = [(d, f"T{k}", float(c)) for k in range(tickers) for d, c in zip(weekdays(n), noisy(k, n)[1])]
+    return spark.createDataFrame(rows, "date date, ticker string, close double")
+
+
+def test_prior_scales_are_compared_on_the_same_dates(spark):
+    closes = walks(spark, 5)
+    cutoffs = [weekdays(420)[k] for k in (300, 360)]
+    found = compare_prior_scales(closes, cutoffs + cutoffs[:1], [0.5, 0.05, 0.05]).collect()
+    assert sorted((r["ticker"], r["prior_scale"]) for r in found) == [(f"T{k}", s) for k in range(5) for s in (0.05, 0.5)]
+    assert {r["matched"] for r in found} == {60}
+    for ticker in {r["ticker"] for r in found}:
+        own = [r for r in found if r["ticker"] == ticker]
+        assert [r for r in own if r["chosen"]] == [min(own, key=lambda r: (r["mae"], r["prior_scale"]))]
+    # The default scale's errors are those of the plain backtest.
+    plain = backtest(closes, cutoffs).groupBy("ticker").agg(F.avg("mae").alias("mae"))
+    wanted = {r["ticker"]: r["mae"] for r in plain.collect()}
+    assert all(abs(r["mae"] - wanted[r["ticker"]]) < 0.02 * wanted[r["ticker"]] for r in found if r["prior_scale"] == 0.05)
+    fitted = fc.fit_models(with_chosen_scale(closes, spark.createDataFrame(found))).collect()
+    assert {(r["ticker"], r["prior_scale"]) for r in fitted} == {(r["ticker"], r["prior_scale"]) for r in found if r["chosen"]}
+
+
+def test_calibrated_bounds_hold_later_closes(spark, scratch_dir):
+    closes = walks(spark, 160, 640)
+    cutoffs = [weekdays(640)[k] for k in (540, 575, 609)]
+    past_forecasts(closes, cutoffs).write.parquet(f"{scratch_dir}/past")
+    past = spark.read.parquet(f"{scratch_dir}/past")
+    covered = held_out_coverage(past, cutoffs).collect()
+    assert len(covered) == 30 and {r["tickers"] for r in covered} == {160}
+    assert 0.75 <= np.mean([r["inside"] for r in covered]) <= 0.85
+    some = closes.where("ticker in ('T1', 'T2')").union(spark.createDataFrame(
+        [(d, "FLAT", 5.0) for d in weekdays(40)], closes.schema))
+    forecasts = calibrated(future_steps(some), error_widths(past.where("step < 30"))).collect()
+    assert len(forecasts) == 90
+    assert all(r["lower_bound"] <= r["predicted_close"] <= r["upper_bound"] for r in forecasts)
+    plain = {(r["ticker"], r["date"]): r for r in fc.forecast_table(some).collect()}
+    for r in forecasts:
+        same = plain[r["ticker"], r["date"]]
+        assert r["predicted_close"] == same["predicted_close"]
+        assert (r["upper_bound"] == same["upper_bound"]) == (r["step"] == 30 or r["ticker"] == "FLAT")
