@@ -34,8 +34,8 @@ from barwise.plans import store as store_plan
 from barwise.plans.versions import VersionedTables
 from barwise.session import work_path
 from barwise.streaming import bars as stream_bars
-from barwise.streaming import csv_ingest, monitors
-from barwise.streaming.runner import read_or_empty, read_stream, run_available, source_key
+from barwise.streaming import csv_ingest, indicators, monitors
+from barwise.streaming.runner import kept_in_rocksdb, read_or_empty, read_stream, run_available, source_key
 from barwise.schema import (
     CSV_LINE_SCHEMA, DELIVERY_SCHEMA, FEATURE_COLUMNS, FEATURE_SCHEMA, RAW_COLUMNS,
     RAW_SCHEMA, VENDOR_BAR_SCHEMA)
@@ -770,3 +770,15 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
                                         tables.watchlist(spark, tables_dir), as_of)
     run_available(stream, handle, f"{base}/checkpoint")
     return stream_bars.read_features(spark, f"{base}/features").select(*FEATURE_COLUMNS)
+
+
+def stream_indicators(spark: SparkSession, tables_dir: str, as_of=AS_OF,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keeps the nine indicators current from state: a bar in date order costs one
+    row of work, a late one a recomputation of its ticker."""
+    base = _stream_dir(spark, "indicators", tables_dir + "|" + str(as_of))
+    stream = read_stream(spark, tables_dir, "vendor_bars", VENDOR_BAR_SCHEMA, max_files_per_trigger)
+    changes = indicators.indicator_changes(stream, tables.watchlist(spark, tables_dir), as_of)
+    with kept_in_rocksdb(spark):
+        run_available(changes, indicators.changes_batch(f"{base}/changes"), f"{base}/checkpoint", output_mode="update")
+    return indicators.current_indicators(spark, f"{base}/changes")

@@ -10,6 +10,8 @@ dynamic partition overwrite, and merges into keyed tables are idempotent.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,19 @@ def run_available(stream: DataFrame, handle, checkpoint: str, query_name: str |
     query.awaitTermination()
 
 
+@contextmanager
+def kept_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Within this, streams keep their state in RocksDB, which processors with
+    several kinds of state need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def read_once(handle):
     """Wrap a ``foreachBatch`` handler that reads its micro-batch several times
     (an emptiness check, keys touched, several outputs): the batch is
