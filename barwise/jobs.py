@@ -22,7 +22,7 @@ from barwise.operators import adjust as adjust_ops
 from barwise.operators import analytics, comparisons, correlation, quality
 from barwise.operators import clean as clean_ops
 from barwise.operators import features as feature_ops
-from barwise.operators import history
+from barwise.operators import history, profiles, suspects
 from barwise.operators import latest as latest_ops
 from barwise.plans import collect as collect_plan
 from barwise.plans import combine as combine_plan
@@ -405,6 +405,44 @@ def watchlist_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         tables.deliveries(spark, tables_dir))
 
 
+def symbol_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suspects.symbol_suggestions(tables.watchlist(spark, tables_dir), tables.deliveries(spark, tables_dir))
+
+
+# Ratios of the share splits to look for: two-for-one and so on, and reverse splits.
+SPLIT_RATIOS = (2.0, 3.0, 4.0, 5.0, 10.0, 0.5, 0.2, 0.1)
+
+
+def unreported_splits(spark: SparkSession, tables_dir: str, as_of=AS_OF, ratios=SPLIT_RATIOS) -> DataFrame:
+    return suspects.unreported_splits(tables.vendor_bars(spark, tables_dir), as_of, list(ratios))
+
+
+def bad_ticks(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Writes the collected bars without bad prices as one table and those with one
+    as another, and returns the bad prices."""
+    tables_ = VersionedTables(spark, work_path(spark, "bad_ticks", source_key(tables_dir)))
+    release = tables_.begin()
+    judged = release.add("judged", suspects.judged_ticks(collected(spark, tables_dir, as_of)))
+    release.add("stocks_raw", judged.where(F.size("bad") == 0).select(*RAW_COLUMNS))
+    release.add("set_aside", judged.where(F.size("bad") > 0).select(*RAW_COLUMNS))
+    release.add("bad_ticks", suspects.bad_ticks(judged))
+    release.commit()
+    return tables_.read("bad_ticks")
+
+
+# Date ranges to profile by default: two years and the months of the second.
+PROFILE_RANGES = ((dt.date(2025, 1, 1), dt.date(2026, 1, 1)), (dt.date(2026, 1, 1), dt.date(2027, 1, 1)),
+                  *[(dt.date(2026, m, 1), dt.date(2026 + m // 12, m % 12 + 1, 1)) for m in range(1, 13)])
+
+
+def range_profiles(spark: SparkSession, tables_dir: str, as_of=AS_OF, ranges=PROFILE_RANGES) -> DataFrame:
+    """Stores one summary per session of the feature table and profiles date ranges
+    from the summaries alone."""
+    tables_ = VersionedTables(spark, work_path(spark, "profiles", source_key(tables_dir)))
+    tables_.replace("sessions", profiles.session_summaries(features(spark, tables_dir, as_of)))
+    return profiles.range_profiles(tables_.read("sessions"), [(to_date(a), to_date(b)) for a, b in ranges])
+
+
 def approx_symbols_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.approx_symbols_per_session(tables.vendor_bars(spark, tables_dir))
 
