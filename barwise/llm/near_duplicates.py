@@ -5,12 +5,15 @@ documents that agree on a band are compared, first on sketches of their
 signatures and then on their full sets, and those that are similar enough are
 linked. A group is what links connect.
 
-Huge groups of copies never turn into all their pairs. Documents with equal
-sets are folded into one first. Then each band's documents are compared with
-the band's smallest one only. That leaves bands whose documents are not all in
-one group, mostly since they share a long passage and differ otherwise. Similar
-sets must share one of their rarest shingles, so these documents are compared
-only where they do and where they are not yet in one group.
+Documents with equal sets are folded into one first. Bands then connect documents
+to areas, and no link leaves an area. An area's sets meet in one task, which
+compares documents only as long as they are not yet in one group, and passes on
+each document's group, never the pairs.
+
+An area may be too large for a task. Its documents are compared in steps instead:
+each band's documents with the band's smallest one; then, where a band's documents
+are still in different groups, those that share one of their rarest shingles, as
+similar sets must.
 """
 
 from __future__ import annotations
@@ -20,12 +23,14 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.components import components
+from barwise.llm.gray_index import join_sets
 from barwise.llm.staging import Staging
 from barwise.llm.text_scan import Block, mix, per_document, windows, words
+from barwise.session import compute_partitions
 from barwise.sources.tables import read_table
 
 #: 24 bands of 4 values: a pair with similarity 0.8 shares no band once in 300,000.
@@ -33,6 +38,8 @@ BANDS = 24
 BAND_ROWS = 4
 #: How likely a similar pair may fail the comparison of sketches.
 SKETCH_MISSES = 1e-6
+#: Shingles of all documents of an area that may meet in a task (8 bytes each).
+AREA_SHINGLES = 1 << 23
 _FRACTION = np.uint64(56)
 
 
@@ -86,6 +93,15 @@ def shingle_sets(block: Block, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), starts
 
 
+def set_names(elements: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Two hashes of each set that do not depend on the order of its elements."""
+    names = []
+    for salt in (0x1B873593, 0xCC9E2D51):
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(elements ^ np.uint64(salt)))))
+        names.append(mix(total[starts[1:]] - total[starts[:-1]] + np.diff(starts).astype(np.uint64)).view(np.int64))
+    return names
+
+
 def signatures(docs: DataFrame, shingle: int, text: str = "text") -> DataFrame:
     """Per document: set size, two hashes naming the set, its band keys, and a
     sketch: one byte of each value of the signature."""
@@ -99,10 +115,7 @@ def signatures(docs: DataFrame, shingle: int, text: str = "text") -> DataFrame:
         for k in range(BAND_ROWS):
             bands = mix(bands + signature[:, k::BAND_ROWS])
         bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-        names = []
-        for salt in (0x1B873593, 0xCC9E2D51):
-            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(elements ^ np.uint64(salt)))))
-            names.append(mix(total[starts[1:]] - total[starts[:-1]] + sizes.astype(np.uint64)).view(np.int64))
+        names = set_names(elements, starts)
         sketch = np.ascontiguousarray(signature.astype(np.uint8)).view(f"V{signature.shape[1]}").ravel()
         return {"n_shingles": sizes, "set_a": names[0], "set_b": names[1],
                 "sketch": pa.array([value.tobytes() for value in sketch], pa.binary()),
@@ -168,6 +181,79 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int, tex
     return pairs.mapInArrow(_compare(percent), "x long, y long").distinct()
 
 
+def group_sets(elements: np.ndarray, starts: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Union-find over sets (sorted, one after the other in ``elements``): for each
+    the first set of its group. Only sets of different groups are compared."""
+    sizes, least = np.diff(starts), _least_agreement(percent)
+    root = np.arange(len(sizes))
+    for a in range(len(sizes) - 1):
+        others = a + 1 + np.flatnonzero(root[a + 1:] != root[a])
+        alike = np.minimum(sizes[others], sizes[a]) * 100 >= np.maximum(sizes[others], sizes[a]) * percent
+        others = others[alike]
+        others = others[(sketches[others] == sketches[a]).sum(axis=1) >= least]
+        if not len(others):
+            continue
+        own = elements[starts[a]:starts[a + 1]]
+        ends = np.cumsum(sizes[others])
+        theirs = elements[np.arange(ends[-1]) + np.repeat(starts[others] - (ends - sizes[others]), sizes[others])]
+        found = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        shared = np.add.reduceat(found, ends - sizes[others], dtype=np.int64)
+        similar = others[100 * shared >= percent * (sizes[others] + sizes[a] - shared)]
+        join_sets(root, np.full(len(similar), a), similar)
+    return root
+
+
+def _area_groups(percent: int):
+    """``(node, root)`` for the documents of each area. Rows come sorted by area
+    and node."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        area, held = None, []
+
+        def grouped() -> pa.RecordBatch:
+            rows = pa.Table.from_batches(held)
+            # A document may come twice; its copies join its group.
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
+            starts = np.concatenate(([0], np.cumsum([len(x) for x in sets])))
+            sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(sets), -1)
+            root, node = group_sets(np.concatenate(sets), starts, sketches, percent), rows.column("node").to_numpy()
+            joined = node != node[root]
+            return pa.RecordBatch.from_arrays([pa.array(node[joined]), pa.array(node[root[joined]])], names=["node", "root"])
+
+        for batch in batches:
+            areas = batch.column("area").to_numpy()
+            first = np.flatnonzero(np.append(True, areas[1:] != areas[:-1])) if len(areas) else []
+            for a, b in zip(first, [*first[1:], len(areas)]):
+                if areas[a] != area and held:
+                    yield grouped()
+                    held = []
+                area = areas[a]
+                # A copy, so that a few rows do not keep their whole batch in memory.
+                held.append(batch.take(pa.array(np.arange(a, b))))
+        if held:
+            yield grouped()
+
+    return run
+
+
+def _in_areas(areas: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``(node, root)`` for documents (node, set_a, set_b, sketch, area) of areas
+    that fit a task."""
+
+    def scan(block: Block) -> dict[str, object]:
+        elements, starts = shingle_sets(block, shingle)
+        set_a, set_b = set_names(elements, starts)
+        return {"set_a": set_a, "set_b": set_b,
+                "shingles": pa.array([elements[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())}
+
+    asked = docs.join(areas.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    sets = per_document(asked, scan, "set_a long, set_b long, shingles binary").withColumnRenamed("doc_id", "node")
+    # Rows may repeat an id; the one that counts has the set of its node.
+    dealt = sets.join(areas, ["node", "set_a", "set_b"]).select("area", "node", "sketch", "shingles")
+    ordered = dealt.repartition(compute_partitions(docs.sparkSession), "area").sortWithinPartitions("area", "node")
+    return ordered.mapInArrow(_area_groups(percent), "node long, root long")
+
+
 def _sharing_rare_shingles(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int, staging: Staging) -> DataFrame:
     """Pairs of ``nodes`` (node, group) in different groups that share a shingle
     which is among the rarest of both; no pair of similar sets is missing."""
@@ -195,23 +281,8 @@ def _sharing_rare_shingles(nodes: DataFrame, docs: DataFrame, shingle: int, perc
         F.col("node_x").alias("x"), F.col("node_y").alias("y"), F.col("n_x").alias("nx"), F.col("n_y").alias("ny"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, component_id (the smallest id
-    that links lead to, its own included) and kept (its id is that one).
-
-    Words are runs of anything but white space, with A-Z lower-cased. A text
-    with fewer words than a shingle is one shingle. A null, empty or blank text
-    has none and is linked with nothing. Rows without an id take part through
-    rows with the same shingles only: without one, they have no component and
-    are kept. Rows that repeat an id are compared like any others.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
-    staging = Staging(docs.sparkSession, "near-duplicates")
-    signed = staging.write(signatures(docs, shingle), "signatures")
-    # One document stands for all that have the same set.
-    sets = (signed.where("n_shingles > 0").groupBy("set_a", "set_b")
-            .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
-                 F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")).where("node is not null"))
+def _in_steps(sets: DataFrame, docs: DataFrame, shingle: int, percent: int, staging: Staging) -> DataFrame:
+    """``(node, root)`` for documents of areas that no task could hold."""
     members = staging.write(sets.select("node", "n", F.explode("bands").alias("band")), "members")
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = staging.write(members.join(shared, "band").select("band", "node", "n"), "shared")
@@ -232,7 +303,38 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text:
     mixed = grouped.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
     unsettled = staging.write(grouped.join(mixed, "band", "left_semi").select("node", "group").distinct(), "unsettled")
     more = linked(_sharing_rare_shingles(unsettled, docs, shingle, percent, staging))
-    roots = components(roots.select(F.col("node").alias("x"), F.col("root").alias("y")).union(more), staging)
+    return components(roots.select(F.col("node").alias("x"), F.col("root").alias("y")).union(more), staging)
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
+    """Per row of ``docs``: doc_id, n_shingles, component_id (the smallest id
+    that links lead to, its own included) and kept (its id is that one).
+
+    Words are runs of anything but white space, with A-Z lower-cased. A text
+    with fewer words than a shingle is one shingle. A null, empty or blank text
+    has none and is linked with nothing. Rows without an id take part through
+    rows with the same shingles only: without one, they have no component and
+    are kept. Rows that repeat an id are compared like any others.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
+    staging = Staging(docs.sparkSession, "near-duplicates")
+    signed = staging.write(signatures(docs, shingle), "signatures")
+    # One document stands for all that have the same set.
+    sets = (signed.where("n_shingles > 0").groupBy("set_a", "set_b")
+            .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
+                 F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")).where("node is not null"))
+    earlier = Window.partitionBy("band").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
+    shared = sets.select("node", F.explode("bands").alias("band")).withColumn("first", F.min("node").over(earlier))
+    areas = components(shared.where("first is not null").select("node", "first"), staging)
+    areas = areas.union(areas.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("root", "area")
+    areas = staging.write(sets.join(areas, "node"), "areas")
+    large = areas.groupBy("area").agg(F.sum("n").alias("size")).where(F.col("size") > AREA_SHINGLES)
+    small = areas.join(large, "area", "left_anti").select("node", "set_a", "set_b", "sketch", "area")
+    roots = staging.write(_in_areas(small, docs, shingle, percent), "roots")
+    if not large.isEmpty():
+        roots = roots.union(_in_steps(areas.join(large, "area", "left_semi"), docs, shingle, percent, staging))
+    # Rows that repeat an id may have brought it into several groups.
+    roots = components(roots, staging)
     group = (sets.select("set_a", "set_b", "node").join(roots, "node", "left")
              .select("set_a", "set_b", F.coalesce("root", "node").alias("group")))
     return (signed.join(group, ["set_a", "set_b"], "left")

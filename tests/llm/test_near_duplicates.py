@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from barwise.llm import near_duplicates as module
 from barwise.llm.components import components
 from barwise.llm.near_duplicates import keep_one_of_each_group, near_duplicates, super_min_hash
 from barwise.llm.staging import Staging
@@ -44,8 +45,15 @@ def edited(text: str, changes: int, rng: random.Random) -> str:
     return " ".join(words)
 
 
+@pytest.fixture(params=["areas", "steps"])
+def way(request, monkeypatch):
+    """Both ways to compare documents: whole areas in a task, and in steps."""
+    if request.param == "steps":
+        monkeypatch.setattr(module, "AREA_SHINGLES", 0)
+
+
 @pytest.mark.parametrize("shingle", [4, 5])
-def test_groups_equal_those_of_all_pairs(documents, prose, shingle):
+def test_groups_equal_those_of_all_pairs(documents, prose, shingle, way):
     rng = random.Random(1)
     rows = []
     for _ in range(12):
@@ -66,7 +74,7 @@ def test_groups_equal_those_of_all_pairs(documents, prose, shingle):
         assert r["n_shingles"] == len(shingle_set(dict(rows)[r["doc_id"]], shingle))
 
 
-def test_a_large_group_of_near_copies_is_one_group(documents, prose):
+def test_a_large_group_of_near_copies_is_one_group(documents, prose, way):
     rng = random.Random(2)
     text = prose(200)
     rows = [(k, edited(text, rng.randrange(3), rng)) for k in range(400)] + [(k, prose(50)) for k in range(400, 420)]
@@ -75,7 +83,7 @@ def test_a_large_group_of_near_copies_is_one_group(documents, prose):
     assert all(found[k] == k for k in range(400, 420))
 
 
-def test_rows_without_or_with_repeated_ids(documents, prose):
+def test_rows_without_or_with_repeated_ids(documents, prose, way):
     text, other = prose(60), prose(60)
     docs = documents([(5, text), (5, other), (None, text), (9, other), (None, prose(40)), (5, text)])
     found = sorted(((r["doc_id"], r["component_id"]) for r in near_duplicates(docs).collect()), key=str)
