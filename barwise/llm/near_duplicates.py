@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwise.llm.bit_table import mark
 from barwise.llm.components import components
 from barwise.llm.gray_index import join_sets
 from barwise.llm.staging import Staging
@@ -40,9 +41,6 @@ BAND_ROWS = 4
 SKETCH_MISSES = 1e-6
 #: Shingles of all documents of an area that may meet in a task (8 bytes each).
 AREA_SHINGLES = 1 << 23
-#: Bits of the table that tells which documents are asked for: 8 MB at any size.
-ASKED_BITS = 1 << 26
-_BITMAP_BITS = 8 * 4096
 _FRACTION = np.uint64(56)
 
 
@@ -239,17 +237,6 @@ def _area_groups(percent: int):
     return run
 
 
-def _asked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids and a few others. A bit table of fixed size goes
-    to all tasks, so no text is moved to find them."""
-    code = F.pmod(F.xxhash64("doc_id"), F.lit(ASKED_BITS))
-    part, bit = F.floor(code / _BITMAP_BITS), code % _BITMAP_BITS
-    bitmaps = ids.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = docs.withColumn("_part", part).join(F.broadcast(bitmaps), "_part").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
-    return found.select(docs.columns)
-
-
 def _in_areas(areas: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``(node, root)`` for documents (node, set_a, set_b, sketch, area) of areas
     that fit a task."""
@@ -260,7 +247,7 @@ def _in_areas(areas: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
         return {"set_a": set_a, "set_b": set_b,
                 "shingles": pa.array([elements[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())}
 
-    asked = _asked(docs, areas.select(F.col("node").alias("doc_id")))
+    asked = mark(docs, "doc_id", areas.select("node"), "asked").where("asked")
     sets = per_document(asked, scan, "set_a long, set_b long, shingles binary").withColumnRenamed("doc_id", "node")
     # Rows may repeat an id; the one that counts has the set of its node.
     dealt = sets.join(areas, ["node", "set_a", "set_b"]).select("area", "node", "sketch", "shingles")

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.bit_table import mark
 from barwise.llm.staging import Staging
 from barwise.llm.suffix_array import repeated_starts
 from barwise.llm.text_scan import Block, per_document
@@ -168,9 +169,10 @@ def repeated_ranges(docs: DataFrame, staging: Staging, max_segments: int = MAX_S
                                       F.first("n_bytes").alias("n_bytes"), F.first("anchors").alias("anchors"))
     each = texts.select("key", "doc_id", F.explode("anchors").alias("x")).select("key", "doc_id", "x.*")
     again = each.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    wanted = (each.join(again, "anchor").groupBy("key", "doc_id")
-              .agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("anchors")))
-    source = docs.alias("d").join(wanted.alias("w"), (F.col("d.key") == F.col("w.key")) & F.col("d.doc_id").eqNullSafe(
+    wanted = staging.write(each.join(again, "anchor").groupBy("key", "doc_id")
+                           .agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("anchors")), "wanted")
+    # Only texts that may have wanted anchors move.
+    source = mark(docs, "key", wanted.select("key"), "wanted").where("wanted").alias("d").join(wanted.alias("w"), (F.col("d.key") == F.col("w.key")) & F.col("d.doc_id").eqNullSafe(
         F.col("w.doc_id"))).select("d.key", "d.text", "w.anchors")
     cut = per_document(source, _segments, "segments array<struct<anchor:bigint,start:int,segment:binary>>",
                        keep=("key",), given=("anchors",))
@@ -191,7 +193,7 @@ def repeated_ranges(docs: DataFrame, staging: Staging, max_segments: int = MAX_S
     whole = texts.where("copies > 1").select(
         "key", F.struct(F.lit(0).alias("a"), F.col("n_bytes").cast("int").alias("b")).alias("r"))
     out = staging.write(spans.unionByName(whole).groupBy("key").agg(F.collect_set("r").alias("ranges")), "ranges")
-    staging.drop("anchors", "segments", "folded", "crowded")
+    staging.drop("anchors", "wanted", "segments", "folded", "crowded")
     return out
 
 
@@ -226,7 +228,10 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), whole_c
     docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_key", F.md5("text"))
     staging = Staging(docs.sparkSession, "repeated-text")
     ranges = repeated_ranges(docs.select("doc_id", "text", F.col("_key").alias("key")), staging)
-    joined = docs.join(ranges.withColumnRenamed("ranges", "_ranges"), F.col("_key") == F.col("key"), "left")
+    marked = mark(docs, "_key", ranges.select("key"), "_repeats")
+    ranges = ranges.select(F.col("key").alias("_key"), F.col("ranges").alias("_ranges"))
+    joined = (marked.where("_repeats").join(ranges, "_key", "left")
+              .unionByName(marked.where("not _repeats"), allowMissingColumns=True))
     return per_document(joined, partial(_without, whole_characters=whole_characters), "n_bytes long, n_removed long, n_spans long, "
                         "remaining binary", keep=keep, given=("_ranges",))
 

@@ -7,7 +7,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from barwise.llm import near_duplicates as module
 from barwise.llm.components import components
@@ -119,10 +118,3 @@ def test_a_long_chain_is_one_component(spark):
     table = spark.createDataFrame(links, "a long, b long").repartition(7)
     found = {r["node"]: r["root"] for r in components(table, Staging(spark, "test")).collect()}
     assert found == {k: 1 for k in range(2, 301)} | {1001: 1000, 1002: 1000}
-
-
-def test_documents_asked_for_are_found(spark, monkeypatch):
-    monkeypatch.setattr(module, "ASKED_BITS", 1 << 20)
-    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
-    asked = {r["doc_id"] for r in module._asked(docs, docs.where("doc_id % 7 = 0").select("doc_id")).collect()}
-    assert set(range(0, 5000, 7)) <= asked and len(asked) < 5000 / 7 + 20
