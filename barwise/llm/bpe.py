@@ -32,7 +32,7 @@ from barwise.sources.tables import read_table
 
 END = "</w>"
 #: Words remembered with their encodings, per task.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Texts are encoded and decoded in groups of about this many characters.
 GROUP_CHARS = 4_000_000
 

@@ -53,7 +53,7 @@ def item_windows(items: DataFrame, n: int) -> DataFrame:
             .mapInArrow(run, "item string, length int, hash long, phrase binary").distinct())
 
 
-def _scan_with_table(docs: DataFrame, table: DataFrame) -> DataFrame:
+def _scan_with_table(docs: DataFrame, table: DataFrame, rest: list[str]) -> DataFrame:
     """Look up every window of the documents in a table held by each task."""
     rows = table.collect()
     known: dict[bytes, list[str]] = {}
@@ -82,10 +82,10 @@ def _scan_with_table(docs: DataFrame, table: DataFrame) -> DataFrame:
                     hits[doc].append({"at": int(k - found.first[doc]), "length": length, "item": item})
         return {"n_words": np.diff(found.first), "found": pa.array(hits, _FOUND_TYPE)}
 
-    return per_document(docs, scan, f"n_words long, found {_FOUND}", keep=tuple(c for c in docs.columns if c != "text"))
+    return per_document(docs, scan, f"n_words long, found {_FOUND}", keep=tuple(rest))
 
 
-def _scan_with_join(docs: DataFrame, table: DataFrame) -> DataFrame:
+def _scan_with_join(docs: DataFrame, table: DataFrame, rest: list[str]) -> DataFrame:
     """Match the windows by a join, for a benchmark of any size."""
     lengths = [row[0] for row in table.select("length").distinct().collect()]
 
@@ -101,7 +101,6 @@ def _scan_with_join(docs: DataFrame, table: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("hash", pa.int64()), ("phrase", pa.binary())]))
         return {"n_words": np.diff(found.first), "own": pa.array(own, kind)}
 
-    rest = [c for c in docs.columns if c != "text"]
     cut = per_document(docs, scan, "n_words long, own array<struct<at:int,length:int,hash:bigint,phrase:binary>>",
                        keep=tuple(rest))
     # Rows that agree in everything share their hits, so a hash can name them.
@@ -114,8 +113,9 @@ def _scan_with_join(docs: DataFrame, table: DataFrame) -> DataFrame:
         *rest, "n_words", F.coalesce("found", F.array().cast(_FOUND)).alias("found"))
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, n: int = 10, max_broadcast: int = 1_000_000) -> DataFrame:
-    """The columns of ``docs`` but ``text``, with ``n_words`` and ``found``: the
+def benchmark_hits(docs: DataFrame, items: DataFrame, n: int = 10, max_broadcast: int = 1_000_000,
+                   with_text: bool = False) -> DataFrame:
+    """The columns of ``docs``, ``text`` only if asked for, with ``n_words`` and ``found``: the
     place (in words), length and item of every window that occurs.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z
@@ -124,14 +124,15 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, n: int = 10, max_broadcast
     """
     table = item_windows(items, n)
     few = table.limit(max_broadcast + 1).count() <= max_broadcast
-    return (_scan_with_table if few else _scan_with_join)(docs, table)
+    rest = [c for c in docs.columns if with_text or c != "text"]
+    return (_scan_with_table if few else _scan_with_join)(docs, table, rest)
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     """The documents in which no window of the items occurs, unchanged."""
-    held = docs.select("*", F.struct(*docs.columns).alias("_document"))
-    clean = benchmark_hits(held.select(F.col("_document").alias("document"), "text"), items, n)
-    return clean.where(F.size("found") == 0).select("document.*")
+    held = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("document"), "text")
+    clean = benchmark_hits(held, items, n, with_text=True).where(F.size("found") == 0)
+    return clean.select("document.*", "text").select(docs.columns)
 
 
 def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -171,8 +171,8 @@ def judge(docs: DataFrame, rules: dict[str, Rule] = RULES, sample_rows: int = 20
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their columns."""
-    held = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    return judge(held, keep=("document",)).where("kept").select("document.*")
+    held = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("document"), "text")
+    return judge(held, keep=("document", "text")).where("kept").select("document.*", "text").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -167,8 +167,10 @@ def per_document(docs: DataFrame, scan: Callable[..., dict[str, object]], schema
                  keep: tuple[str, ...] = ("doc_id",), given: tuple[str, ...] = ()) -> DataFrame:
     """Add to the kept columns of each document what ``scan`` returns for its
     block: one value per document and column of ``schema``. ``scan`` also gets
-    the Arrow columns named in ``given``."""
-    kept = docs.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)], F.col(text).alias("_text"),
+    the Arrow columns named in ``given``. The text itself may be kept; it is sent
+    to the task once."""
+    sent = ["_text" if c == text else f"_{i}" for i, c in enumerate(keep)]
+    kept = docs.select(*[F.col(c).alias(name) for c, name in zip(keep, sent) if c != text], F.col(text).alias("_text"),
                        *[F.col(c).alias(f"_given_{c}") for c in given])
     names = [part.strip().split(" ")[0] for part in schema.split(", ")]
     fields = ", ".join([f"_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep)] + [schema])
@@ -179,7 +181,7 @@ def per_document(docs: DataFrame, scan: Callable[..., dict[str, object]], schema
                 own = batch.slice(block.first, len(block))
                 made = scan(block, *[own.column(f"_given_{c}") for c in given])
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(f"_{i}") for i in range(len(keep))]
+                    [own.column(name) for name in sent]
                     + [x if isinstance(x, pa.Array) else pa.array(x) for x in (made[n] for n in names)],
                     names=[f"_{i}" for i in range(len(keep))] + names)
 
