@@ -679,11 +679,13 @@ def forecast_refresh(spark: SparkSession, tables_dir: str, before=EARLIER_AS_OF,
 
 
 def table_profile(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    parts = {
-        "stocks_raw": collected(spark, tables_dir, as_of),
-        "stocks_features": features(spark, tables_dir, as_of),
-        "stocks_forecast": forecasting.forecast_keys(_closes(spark, tables_dir, as_of)),
-    }
+    """Rows and tickers of a run's three tables. Bars are collected once and staged;
+    a feature table has the rows of the cleaned bars."""
+    stage = work_path(spark, "profile_stage", source_key(tables_dir))
+    collected(spark, tables_dir, as_of).write.mode("overwrite").parquet(stage)
+    raw = spark.read.parquet(stage)
+    clean = clean_ops.drop_incomplete(raw, nan_free=True)
+    parts = {"stocks_raw": raw, "stocks_features": clean, "stocks_forecast": forecasting.forecast_keys(clean)}
     out = None
     for name, df in parts.items():
         one = df.agg(F.count(F.lit(1)).alias("rows"),

@@ -41,15 +41,17 @@ def dedup_bars(stacked: DataFrame) -> DataFrame:
     """First row per (ticker, date) in arrival order, complete or not.
 
     Collected vendor rows come first and are already one per key, so they
-    all survive untouched; only the CSV side is reduced to its first line
-    per key and then anti-joined against the vendor keys. The large vendor
-    side is never aggregated or sorted, just joined on its keys.
+    all survive untouched; only the CSV side is reduced to its first line per
+    key. One full join then takes the vendor's bar where there is one and the
+    file's where there is none, so the vendor side is read once, and it comes
+    from its collection already partitioned by the key.
     """
-    vendor = stacked.where(F.col("_src_rank") == 0).select(*RAW_COLUMNS, "source")
-    csv = stacked.where(F.col("_src_rank") == 1)
-    csv_first = first_per_key(csv.drop("_src_rank"), ["_file_name", "_line_no"])
-    csv_only = csv_first.join(vendor.select(*KEY), KEY, "left_anti")
-    return vendor.unionByName(csv_only.select(*RAW_COLUMNS, "source"))
+    bar = F.struct(*[c for c in RAW_COLUMNS if c not in KEY], "source")
+    vendor = stacked.where(F.col("_src_rank") == 0).select(*KEY, bar.alias("_vendor"))
+    csv = first_per_key(stacked.where(F.col("_src_rank") == 1).drop("_src_rank"), ["_file_name", "_line_no"])
+    both = vendor.join(csv.select(*KEY, bar.alias("_csv")), KEY, "full")
+    first = both.select(*KEY, F.coalesce("_vendor", "_csv").alias("_first"))
+    return first.select(*KEY, "_first.*").select(*RAW_COLUMNS, "source")
 
 
 def combined_clean(stacked: DataFrame) -> DataFrame:

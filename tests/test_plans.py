@@ -44,6 +44,11 @@ def test_collection_pushes_filters_into_the_scan(spark, small_dir):
     assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 
+def test_stacked_bars_are_collected_once(spark, small_dir):
+    plan = plan_text(jobs.dedup_bars(spark, small_dir))
+    assert plan.count("vendor_bars.parquet") == 1
+
+
 def test_forecast_fit_keeps_its_partitions(spark, small_dir, scratch_dir):
     # The fit is CPU-bound: its input exchange has an explicit partition
     # count (adaptive execution does not merge those) and the grouping reuses
