@@ -33,7 +33,7 @@ from barwise.sources.tables import read_table
 LENGTH = 200
 ANCHOR = 50
 #: Different segments of one anchor that may meet in a task (under 350 bytes each).
-MAX_SEGMENTS = 10_000
+MAX_SEGMENTS = 30_000
 SORT_BYTES = 400_000
 
 

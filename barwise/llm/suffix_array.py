@@ -29,9 +29,13 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     padded = np.concatenate((text, np.zeros(depth, np.uint8)))
     small = smaller_than_next(text.astype(np.int16))
     places = np.flatnonzero(small)
-    strings = np.lib.stride_tricks.sliding_window_view(padded, depth)[places].view(f"S{depth}").ravel()
-    places = places[np.argsort(strings, kind="stable")]
-    first = text[places]
+    places = places[np.argsort(text[places], kind="stable")]
+    first, view = text[places], np.lib.stride_tricks.sliding_window_view(padded, depth)
+    bounds = np.flatnonzero(np.concatenate(([True], first[1:] != first[:-1], [True]))) if len(first) else []
+    # One bucket's strings are copied at a time.
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        own = places[a:b]
+        places[a:b] = own[np.argsort(view[own].view(f"S{depth}").ravel(), kind="stable")]
     pending: dict[int, list[np.ndarray]] = {c: [] for c in np.unique(text).tolist()}
     # The last suffix is larger than the empty one after it.
     pending[int(text[-1])].append(np.array([len(text) - 1]))
