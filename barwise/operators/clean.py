@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.numeric import col_of, is_null_or_nan
+from barwise.functions.numeric import is_null_or_nan
 from barwise.schema import BAR_VALUE_COLUMNS
 
 KEY = ["ticker", "date"]
@@ -105,7 +105,3 @@ def vanished_keys(bars: DataFrame, order: list[str]) -> DataFrame:
         missing_names.alias("first_missing"),
         F.col("_first_complete")["close"].alias("first_complete_close"),
     )
-
-
-def ensure_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[col_of(c) for c in columns])

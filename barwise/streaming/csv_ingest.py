@@ -9,7 +9,6 @@ bars, rejected lines and file names go to partitions named by its batch id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barwise.sources.csv_lines import accepted_bars, classify_lines, rejected_lines
 from barwise.streaming.runner import earlier_batches, read_once, write_batch_partition
@@ -27,7 +26,3 @@ def csv_ingest_batch(accepted_path: str, rejected_path: str, files_path: str):
         write_batch_partition(rejected_lines(classified), rejected_path, batch_id)
         write_batch_partition(fresh.select("file_name").distinct(), files_path, batch_id)
     return read_once(handle)
-
-
-def drop_batch_id(df: DataFrame) -> DataFrame:
-    return df.drop("batch_id") if "batch_id" in df.columns else df.select(F.col("*"))
