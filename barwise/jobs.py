@@ -492,14 +492,11 @@ def incremental_features(spark: SparkSession, tables_dir: str, before=EARLIER_AS
                          until=AS_OF) -> DataFrame:
     """Stores the features at ``before``, then brings them to ``until``
     recomputing only tickers whose collected bars changed."""
-    base = work_path(spark, "incremental_features", source_key(tables_dir))
-    features(spark, tables_dir, before).write.mode("overwrite").parquet(f"{base}/stored")
-    stored = spark.read.parquet(f"{base}/stored")
-    out = runs.incremental_features(spark, stored, collected(spark, tables_dir, before),
-                                    collected(spark, tables_dir, until))
-    out.write.mode("overwrite").parquet(f"{base}/current")
+    tables_ = VersionedTables(spark, work_path(spark, "incremental_features", source_key(tables_dir)))
+    runs.store_features(tables_, features(spark, tables_dir, before))
+    runs.update_features(tables_, collected(spark, tables_dir, before), collected(spark, tables_dir, until))
     cols = ["date", "ticker", "close", *FEATURE_COLUMNS[7:], "open", "high", "low", "volume"]
-    return spark.read.parquet(f"{base}/current").select(*cols)
+    return tables_.read(runs.FEATURES, FEATURE_SCHEMA).select(*cols)
 
 
 BACKFILL_START = dt.date(2026, 12, 14)

@@ -24,8 +24,9 @@ from barwise.plans.collect import LOOKBACK_DAYS, collect_bars, stage, write_per_
 from barwise.plans.forecasting import changed_tickers
 from barwise.plans.progress import Progress
 from barwise.plans.sinks import TableTarget, publish_and_validate
+from barwise.plans.store import touched_buckets, write_buckets
 from barwise.plans.versions import VersionedTables
-from barwise.schema import FEATURE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, VENDOR_VALUE_COLUMNS
+from barwise.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, VENDOR_VALUE_COLUMNS
 
 #: Days of a backfill that are written, and lost if it stops, together.
 DAYS_PER_WRITE = 5
@@ -91,19 +92,30 @@ def daily_run(spark: SparkSession, watchlist: DataFrame, bars: DataFrame, as_of,
         ("forecast", forecast)])
 
 
-def incremental_features(spark: SparkSession, stored: DataFrame, raw_before: DataFrame,
-                         raw_after: DataFrame) -> DataFrame:
-    """Feature table at the later instant, recomputing only changed tickers.
+FEATURES = "stocks_features"
+
+
+def store_features(tables: VersionedTables, features: DataFrame) -> None:
+    """Replace the stored feature table, which has one part per hash bucket of the ticker."""
+    write_buckets(tables, FEATURES, features, "ticker", "date")
+
+
+def update_features(tables: VersionedTables, raw_before: DataFrame, raw_after: DataFrame) -> None:
+    """Bring the stored feature table to a later instant, recomputing only changed tickers.
 
     A ticker is recomputed in full when any of its collected rows changed,
     appeared or vanished, because rolling and cumulative columns depend on
-    all earlier rows; the stored rows of other tickers are carried over as
-    they are.
+    all earlier rows. Buckets without a changed ticker are neither read nor
+    written; within a touched one, the rows of other tickers are carried over.
     """
-    changed = changed_tickers(raw_before, raw_after, [c for c in RAW_COLUMNS if c != "ticker"])
-    keep = stored.join(changed, "ticker", "left_anti")
-    redo = add_features(drop_incomplete(raw_after.join(changed, "ticker", "left_semi")))
-    return keep.select(*FEATURE_COLUMNS).unionByName(redo.select(*FEATURE_COLUMNS))
+    tables.replace("changed_tickers", changed_tickers(raw_before, raw_after, [c for c in RAW_COLUMNS if c != "ticker"]))
+    changed = tables.read("changed_tickers")
+    touched = touched_buckets(changed, "ticker")
+    if touched:
+        keep = tables.read(FEATURES, FEATURE_SCHEMA, touched).join(changed, "ticker", "left_anti")
+        redo = add_features(drop_incomplete(raw_after.join(changed, "ticker", "left_semi")))
+        rows = keep.select(*FEATURE_COLUMNS).unionByName(redo.select(*FEATURE_COLUMNS))
+        write_buckets(tables, FEATURES, rows, "ticker", "date", touched)
 
 
 def weekdays_in(start: dt.date, end: dt.date) -> list[dt.date]:

@@ -28,9 +28,9 @@ def bucket_of(symbol_col: str = "symbol", buckets: int = STORE_BUCKETS):
     return F.pmod(F.xxhash64(F.col(symbol_col)), F.lit(buckets)).cast("int")
 
 
-def touched_buckets(batch: DataFrame) -> list[str]:
+def touched_buckets(batch: DataFrame, key: str = "symbol") -> list[str]:
     """Buckets that a batch has rows for; never more than the store has."""
-    return [str(r[0]) for r in batch.select(bucket_of()).distinct().collect()]
+    return [str(r[0]) for r in batch.select(bucket_of(key)).distinct().collect()]
 
 
 def write_buckets(tables: VersionedTables, name: str, rows: DataFrame, key: str, date: str,

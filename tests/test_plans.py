@@ -14,6 +14,7 @@ from barwise.operators.features import add_features
 from barwise.plans import runs
 from barwise.plans.sinks import PublishError, TableTarget, publish_and_validate
 from barwise.plans.store import build_store, merge_batch, read_store, upsert
+from barwise.plans.versions import VersionedTables
 from barwise.schema import FEATURE_SCHEMA
 from barwise.sources import tables
 
@@ -165,6 +166,18 @@ def test_incremental_features_equal_full_recompute(spark, small_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_buckets_without_changed_tickers_stay(spark, small_dir, scratch_dir):
+    stored = VersionedTables(spark, scratch_dir)
+    runs.store_features(stored, jobs.features(spark, small_dir))
+    before, raw = stored.newest(runs.FEATURES), jobs.collected(spark, small_dir)
+    runs.update_features(stored, raw, raw)
+    assert stored.newest(runs.FEATURES) == before
+    gone = raw.agg(F.min("ticker")).first()[0]
+    runs.update_features(stored, raw, raw.where(F.col("ticker") != gone))
+    assert len(before.items() - stored.newest(runs.FEATURES).items()) == 1
+    assert stored.read(runs.FEATURES, FEATURE_SCHEMA).where(F.col("ticker") == gone).count() == 0
+
+
 def test_forecast_refresh_keeps_unchanged_tickers(spark, small_dir):
     out = jobs.forecast_refresh(spark, small_dir, before="2026-12-31T00:00:00+00:00")
     stored = jobs.forecast_closes(spark, small_dir)
