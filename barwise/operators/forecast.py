@@ -116,6 +116,16 @@ def _changepoints(t: np.ndarray) -> np.ndarray:
     return t[idx]
 
 
+def solved(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The solution of linear equations; the shortest one where some follow from
+    others. On closes that the model meets exactly, such as a price that never moved,
+    the priors are too weak to tell seasonal terms apart that agree on all weekdays."""
+    try:
+        return np.linalg.solve(matrix, right)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(matrix, right)[0]
+
+
 def sparse_minimum(hess: np.ndarray, slope: np.ndarray, shrink: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The x that minimises ``x hess x / 2 - slope x + sum(shrink |x|)``.
 
@@ -129,7 +139,7 @@ def sparse_minimum(hess: np.ndarray, slope: np.ndarray, shrink: np.ndarray, star
     for _ in range(20 * len(x)):
         at = np.flatnonzero(active)
         target = np.zeros_like(x)
-        target[at] = np.linalg.solve(hess[np.ix_(at, at)], slope[at] - shrink[at] * sign[at])
+        target[at] = solved(hess[np.ix_(at, at)], slope[at] - shrink[at] * sign[at])
         crossing = np.flatnonzero(active & ~free & (target * sign < 0))
         if len(crossing):
             share = -x[crossing] / (target - x)[crossing]
@@ -194,7 +204,7 @@ class Posterior:
         """The trend alone by ridge regression, no seasonality."""
         variance = max(float(np.var(self.y)), SIGMA_FLOOR ** 2)
         ridge = np.where(self.ridge == 0, 1 / (2 * CHANGEPOINT_PRIOR_SCALE ** 2), self.ridge)[:self.split]
-        trend = np.linalg.solve(self.trend.T @ self.trend + np.diag(variance * ridge), self.trend.T @ self.y)
+        trend = solved(self.trend.T @ self.trend + np.diag(variance * ridge), self.trend.T @ self.y)
         return np.concatenate([trend, np.zeros(self.season.shape[1])])
 
     def _curvature(self, x: np.ndarray, residuals: np.ndarray, exact: bool) -> tuple[np.ndarray, np.ndarray]:

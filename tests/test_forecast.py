@@ -258,3 +258,16 @@ def test_calibrated_bounds_hold_later_closes(spark, scratch_dir):
         same = plain[r["ticker"], r["date"]]
         assert r["predicted_close"] == same["predicted_close"]
         assert (r["upper_bound"] == same["upper_bound"]) == (r["step"] == 30 or r["ticker"] == "FLAT")
+
+
+def test_prices_that_never_move_are_fitted():
+    days = np.array([(d - dt.date(1970, 1, 1)).days for d in weekdays(520)])
+    for price in (0.0, 0.01, 25.0):
+        for n in range(100, 520, 10):
+            model, = fc.fit_series(days[:n], np.full(n, price))
+            assert model["converged"] and abs(model["k"]) < 1e-4
+            assert abs(model["y_scale"] * model["m"] - price) <= 1e-4 * price
+
+
+def test_equations_that_follow_from_others_are_solved():
+    assert np.allclose(fc.solved(np.ones((2, 2)), np.array([2.0, 2.0])), [1.0, 1.0])
