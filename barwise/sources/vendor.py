@@ -41,11 +41,23 @@ def wide_to_long(wide: DataFrame, date_column: str = "Date") -> DataFrame:
     """
     fields = {normalize_name(f.name): _by_ticker(f) for f in wide.schema.fields
               if isinstance(f.dataType, (T.StructType, T.MapType))}
-    tickers = F.array_distinct(F.flatten(F.array(*[
-        F.coalesce(F.map_keys(v), F.array().cast("array<string>")) for v in fields.values()])))
-    long = wide.select(F.col(date_column).cast("date").alias("date"), F.explode(tickers).alias("ticker"),
+    fields = {name: F.coalesce(v, F.map_from_arrays(F.array().cast("array<string>"), F.array()).cast(
+        "map<string,long>" if name == "volume" else "map<string,double>")) for name, v in fields.items()}
+    tickers = F.array_distinct(F.flatten(F.array(*[F.map_keys(v) for v in fields.values()])))
+    # Looking tickers up one by one would pass over all of a session's for each. Sorted,
+    # with the absent ones filled in, all fields have the same ticker at the same place.
+    held = wide.select(F.col(date_column).cast("date").alias("date"), tickers.alias("_tickers"),
                        *[v.alias(f"_{name}") for name, v in fields.items()])
-    long = long.select("date", "ticker", *[F.try_element_at(f"_{name}", F.col("ticker")).alias(name) for name in fields])
+
+    def in_order(name: str) -> Column:
+        values = F.col(f"_{name}")
+        absent = F.transform(F.array_except("_tickers", F.map_keys(values)), lambda t: F.struct(
+            t.alias("key"), F.lit(None).cast("long" if name == "volume" else "double").alias("value")))
+        return F.sort_array(F.concat(F.map_entries(values), absent)).alias(name)
+
+    rows = held.select("date", F.explode(F.arrays_zip(*[in_order(name) for name in fields])).alias("_row"))
+    long = rows.select("date", F.col(f"_row.{next(iter(fields))}.key").alias("ticker"),
+                       *[F.col(f"_row.{name}.value").alias(name) for name in fields])
     missing = [c for c in RAW_COLUMNS if c not in long.columns]
     return (long.dropna("all", subset=list(fields))
             .withColumns({c: F.lit(None).cast("long" if c == "volume" else "double") for c in missing})

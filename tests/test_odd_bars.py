@@ -115,3 +115,12 @@ def test_features_go_when_their_only_bar_loses_its_close(spark, one_bar, scratch
     for batch_id, (close, rows) in enumerate([(5.0, 1), (None, 0)]):
         handle(one_bar(batch_id + 1, close), batch_id)
         assert read_features(spark, f"{scratch_dir}/features").count() == rows
+
+
+def test_fields_of_a_download_are_matched_without_a_search_per_ticker(spark):
+    wide = spark.sql("""SELECT id AS n, DATE'2024-01-03' AS Date, map('B', 1D, 'A', 2D, 'C', NULL) AS Close,
+                               map('D', 4L, 'A', 7L, 'B', NULL) AS Volume, CAST(NULL AS map<string,double>) AS Open FROM range(2)""")
+    long = wide_to_long(wide)
+    assert sorted((r["ticker"], r["close"], r["volume"], r["open"]) for r in long.collect()) == sorted(
+        2 * [("A", 2.0, 7, None), ("B", 1.0, None, None), ("D", None, 4, None)], key=lambda r: r[0])
+    assert "element_at" not in long._jdf.queryExecution().optimizedPlan().toString()
