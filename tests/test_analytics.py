@@ -146,3 +146,18 @@ def test_ma_crossovers_ignore_rounding_noise(spark):
     df = spark.createDataFrame(rows, "ticker string, date date, close double, ma_7 double, ma_21 double")
     got = sorted((r["ticker"], r["date"], r["direction"]) for r in ma_crossovers(df).collect())
     assert got == [("A", D(2024, 1, 3), "up"), ("A", D(2024, 1, 4), "down")]
+
+
+def test_correlations_do_not_depend_on_the_size_of_blocks(spark):
+    rng = np.random.default_rng(7)
+    days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(30)]
+    names = [f"T{k:02d}" for k in range(12)]
+    rows = [(d, t, 0.5 if t == "T03" else float(rng.normal())) for t in names for d in days if rng.random() < 0.8]
+    df = spark.createDataFrame(rows, "date date, ticker string, daily_return double")
+    whole, dealt = ({(r["ticker_a"], r["ticker_b"]): r for r in return_correlations(df, names, 3, block).collect()}
+                    for block in (100, 3))
+    assert len(whole) == 66 and whole.keys() == dealt.keys()
+    for pair, r in whole.items():
+        assert pair == tuple(sorted(pair)) and r["sessions"] == dealt[pair]["sessions"]
+        assert (r["correlation"] is None) == (dealt[pair]["correlation"] is None) == ("T03" in pair)
+        assert r["correlation"] is None or math.isclose(r["correlation"], dealt[pair]["correlation"], abs_tol=1e-12)
