@@ -197,37 +197,42 @@ def _texts(column: pa.Array, size: int) -> Iterator[pa.Array]:
         yield column.slice(first)
 
 
-def _mapped(df: DataFrame, source: str, target: str, kind: str, automaton: TokenAutomaton, method: str) -> DataFrame:
-    """``df`` with ``target`` made from ``source`` by a method of the automaton."""
+def _mapped(df: DataFrame, source: str, made: dict[str, str], automaton: TokenAutomaton, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns and, made from ``source``, a column for each item of
+    ``made``: its name and the automaton's method, which gets what the one before
+    made. All run in one worker, so a task holds the automaton once."""
     shared = df.sparkSession.sparkContext.broadcast(automaton)
-    rest = [c for c in df.columns if c != target]
-    fields = ", ".join([f"_{i} {df.schema[c].dataType.simpleString()}" for i, c in enumerate(rest)] + [f"_made {kind}"])
-    made_type = pa.binary() if kind == "binary" else pa.string()
+    kinds = ["binary" if method == "encode" else "string" for method in made.values()]
+    fields = ", ".join([f"_{i} {df.schema[c].dataType.simpleString()}" for i, c in enumerate(keep)]
+                       + [f"_made{i} {kind}" for i, kind in enumerate(kinds)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        use = getattr(shared.value, method)
         for batch in batches:
             first = 0
             for part in _texts(batch.column("_source"), GROUP_CHARS):
-                made = pa.array([use(x) for x in part.to_pylist()], made_type)
-                own = batch.slice(first, len(part)).select([f"_{i}" for i in range(len(rest))])
+                out = batch.slice(first, len(part)).select([f"_{i}" for i in range(len(keep))])
                 first += len(part)
-                yield own.append_column("_made", made)
+                values = part.to_pylist()
+                for i, method in enumerate(made.values()):
+                    values = list(map(getattr(shared.value, method), values))
+                    out = out.append_column(f"_made{i}", pa.array(values, pa.binary() if kinds[i] == "binary" else pa.string()))
+                yield out
 
-    empty = F.lit("") if method == "encode" else F.lit(b"")
-    given = df.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(rest)], F.coalesce(source, empty).alias("_source"))
-    return given.mapInArrow(run, fields).withColumnsRenamed({f"_{i}": c for i, c in enumerate(rest)} | {"_made": target})
+    empty = F.lit("") if kinds[0] == "binary" else F.lit(b"")
+    given = df.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)], F.coalesce(source, empty).alias("_source"))
+    return given.mapInArrow(run, fields).withColumnsRenamed(
+        {f"_{i}": c for i, c in enumerate(keep)} | {f"_made{i}": c for i, c in enumerate(made)})
 
 
 def encode_texts(docs: DataFrame, automaton: TokenAutomaton, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the encoding of ``text``: ids as packed little-endian
     unsigned 32-bit integers. A null text counts as empty and has no tokens."""
-    return _mapped(docs, text, ids, "binary", automaton, "encode")
+    return _mapped(docs, text, {ids: "encode"}, automaton, [c for c in docs.columns if c != ids])
 
 
 def decode_ids(docs: DataFrame, automaton: TokenAutomaton, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the text that packed token ids stand for; null: empty."""
-    return _mapped(docs, ids, text, "string", automaton, "decode")
+    return _mapped(docs, ids, {text: "decode"}, automaton, [c for c in docs.columns if c != text])
 
 
 def default_vocabulary() -> str:
@@ -237,9 +242,9 @@ def default_vocabulary() -> str:
 def tokenized(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``docs`` without ``text``, with token_ids, n_tokens and the decoded text."""
     automaton = TokenAutomaton.load(vocabulary or default_vocabulary())
-    encoded = encode_texts(docs, automaton).drop("text").withColumn(
-        "n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-    return decode_ids(encoded, automaton)
+    keep = [c for c in docs.columns if c not in ("text", "token_ids", "n_tokens", "decoded")]
+    made = _mapped(docs, "text", {"token_ids": "encode", "decoded": "decode"}, automaton, keep)
+    return made.select(*keep, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "decoded")
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,3 +49,8 @@ def test_columns_stay_and_empty_tables_pass(documents):
     table = tokenized(documents([]))
     assert table.count() == 0
     assert set(table.columns) == {"doc_id", "lang", "source", "n_chars", "kept", "n_words", "token_ids", "n_tokens", "decoded"}
+
+
+def test_one_worker_encodes_and_decodes(documents):
+    plan = tokenized(documents([(1, "one text")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
