@@ -3,20 +3,23 @@ filters, replace-not-append writes, restartable runs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
-from barwise import jobs
+from barwise import jobs, session
 from barwise.operators.clean import drop_incomplete
 from barwise.operators.features import add_features
-from barwise.plans import runs
+from barwise.plans import runs, store
 from barwise.plans.sinks import PublishError, TableTarget, publish_and_validate
 from barwise.plans.store import build_store, merge_batch, read_store, upsert
 from barwise.plans.versions import VersionedTables
 from barwise.schema import FEATURE_SCHEMA
 from barwise.sources import tables
+from barwise.streaming import runner
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -201,3 +204,29 @@ def test_collect_writes_per_ticker_folders_and_nothing_when_empty(spark, small_d
     assert empty.rows == 0 and empty.bars is None
     assert sorted(os.listdir(table)) == before
     assert empty.missing.count() == wl.count()
+
+
+def test_keyed_jobs_read_their_tables_in_small_pieces(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/table"
+    spark.range(4000).repartition(20).write.parquet(path)
+    usual = spark.read.parquet(path).rdd.getNumPartitions()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(session, "KEYED_TASK_BYTES", 1000)
+    with session.small_tasks(spark):
+        assert spark.read.parquet(path).rdd.getNumPartitions() >= 20 > usual
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+@pytest.mark.parametrize("name", ["bar_price_conflicts"])
+def test_jobs_with_a_key_per_session_run_in_small_tasks(spark, small_dir, monkeypatch, name):
+    entered = []
+
+    @contextmanager
+    def noted(spark):
+        entered.append(name)
+        yield
+
+    for module in (jobs,):
+        monkeypatch.setattr(module, "small_tasks", noted)
+    getattr(jobs, name)(spark, small_dir)
+    assert entered
