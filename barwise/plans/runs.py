@@ -27,6 +27,7 @@ from barwise.plans.sinks import TableTarget, publish_and_validate
 from barwise.plans.store import touched_buckets, write_buckets
 from barwise.plans.versions import VersionedTables
 from barwise.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, VENDOR_VALUE_COLUMNS
+from barwise.session import small_tasks
 
 #: Days of a backfill that are written, and lost if it stops, together.
 DAYS_PER_WRITE = 5
@@ -132,11 +133,10 @@ def snapshot_rows(watchlist: DataFrame, bars: DataFrame, as_of_dates: list[dt.da
                   lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Collected bars as of the end of each given day, tagged ``as_of_date``.
 
-    Each bar row is copied to exactly the as-of days that can see it
-    (landed by the end of the day, trade date inside that day's window), so
-    the fan-out is bounded by the number of days asked for, and the newest
-    copy per (day, symbol, session) is a partial aggregate as in a single
-    collection.
+    Of the copies of a bar that the same day is the first to see, only the newest
+    can be chosen. These few are copied to the as-of days that can see them
+    (landed by the end of the day, trade date inside that day's window), and the
+    newest per (day, symbol, session) is kept as in a single collection.
     """
     if not as_of_dates:
         raise ValueError("no as-of dates")
@@ -147,10 +147,13 @@ def snapshot_rows(watchlist: DataFrame, bars: DataFrame, as_of_dates: list[dt.da
                    & (F.col("trade_date") < F.lit(hi))
                    & (utc_day("received_at") <= F.lit(hi))),
         watchlist)
-    visible = F.filter(days, lambda d: (utc_day("received_at") <= d)
+    seen = F.array_min(F.filter(days, lambda d: utc_day("received_at") <= d))
+    landed = latest_per_key(scoped.withColumn("_seen", seen), ["_seen", "symbol", "trade_date"],
+                            NEWEST_FIRST_KEYS, VENDOR_VALUE_COLUMNS)
+    visible = F.filter(days, lambda d: (F.col("_seen") <= d)
                        & (F.col("trade_date") < d)
                        & (F.col("trade_date") >= F.date_sub(d, lookback_days)))
-    fanned = scoped.withColumn("as_of_date", F.explode(visible))
+    fanned = landed.withColumn("as_of_date", F.explode(visible))
     newest = nan_as_null(latest_per_key(
         fanned, ["as_of_date", "symbol", "trade_date"], NEWEST_FIRST_KEYS, VENDOR_VALUE_COLUMNS))
     adjusted = adjust_prices(newest)
@@ -180,7 +183,8 @@ def backfill(spark: SparkSession, watchlist: DataFrame, bars: DataFrame,
         # Spread each day over tasks by ticker (at most one row per session
         # per day), so no single task writes a whole day's collection.
         release = VersionedTables(spark, path).begin()
-        release.add_parts(SNAPSHOTS, rows.withColumn("day", F.col("as_of_date")).repartition("as_of_date", "ticker"), "day", written)
+        with small_tasks(spark):
+            release.add_parts(SNAPSHOTS, rows.withColumn("day", F.col("as_of_date")).repartition("as_of_date", "ticker"), "day", written)
         release.commit()
         progress.finish(*written)
     stored = read_snapshots(spark, path, weekdays_in(to_date(start), to_date(end)))

@@ -217,7 +217,7 @@ def test_keyed_jobs_read_their_tables_in_small_pieces(spark, scratch_dir, monkey
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
 
 
-@pytest.mark.parametrize("name", ["bar_price_conflicts", "symbol_coverage"])
+@pytest.mark.parametrize("name", ["bar_price_conflicts", "symbol_coverage", "backfill_snapshots"])
 def test_jobs_with_a_key_per_session_run_in_small_tasks(spark, small_dir, monkeypatch, name):
     entered = []
 
@@ -226,7 +226,14 @@ def test_jobs_with_a_key_per_session_run_in_small_tasks(spark, small_dir, monkey
         entered.append(name)
         yield
 
-    for module in (jobs,):
+    for module in (jobs, runs):
         monkeypatch.setattr(module, "small_tasks", noted)
     getattr(jobs, name)(spark, small_dir)
     assert entered
+
+
+def test_backfill_copies_bars_only_after_choosing_among_them(spark, small_dir):
+    days = [dt.date(2026, 12, 14), dt.date(2026, 12, 15)]
+    rows = runs.snapshot_rows(tables.watchlist(spark, small_dir), tables.vendor_bars(spark, small_dir), days)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Generate"):]
