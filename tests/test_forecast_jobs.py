@@ -33,6 +33,7 @@ def still_dir(spark, tmp_path_factory) -> str:
 
 JOBS = [
     "dashboard_series",
+    "calibrated_forecasts",
 ]
 
 
