@@ -34,6 +34,7 @@ def still_dir(spark, tmp_path_factory) -> str:
 JOBS = [
     "dashboard_series",
     "calibrated_forecasts",
+    "forecast_closes",
 ]
 
 
