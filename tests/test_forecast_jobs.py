@@ -35,6 +35,7 @@ JOBS = [
     "dashboard_series",
     "calibrated_forecasts",
     "forecast_closes",
+    "forecast_backtest",
 ]
 
 
