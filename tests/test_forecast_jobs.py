@@ -36,6 +36,7 @@ JOBS = [
     "calibrated_forecasts",
     "forecast_closes",
     "forecast_backtest",
+    "forecast_components",
 ]
 
 
