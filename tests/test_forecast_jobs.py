@@ -37,6 +37,7 @@ JOBS = [
     "forecast_closes",
     "forecast_backtest",
     "forecast_components",
+    "forecast_fit_quality",
 ]
 
 
