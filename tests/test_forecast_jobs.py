@@ -38,6 +38,7 @@ JOBS = [
     "forecast_backtest",
     "forecast_components",
     "forecast_fit_quality",
+    "forecast_refresh",
 ]
 
 
