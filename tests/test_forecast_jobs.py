@@ -39,6 +39,7 @@ JOBS = [
     "forecast_components",
     "forecast_fit_quality",
     "forecast_refresh",
+    "forecast_stored_features",
 ]
 
 
