@@ -40,6 +40,7 @@ JOBS = [
     "forecast_fit_quality",
     "forecast_refresh",
     "forecast_stored_features",
+    "forecast_summary",
 ]
 
 
