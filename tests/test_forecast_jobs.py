@@ -41,6 +41,7 @@ JOBS = [
     "forecast_refresh",
     "forecast_stored_features",
     "forecast_summary",
+    "forecast_uncertainty",
 ]
 
 
