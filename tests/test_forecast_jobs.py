@@ -42,6 +42,7 @@ JOBS = [
     "forecast_stored_features",
     "forecast_summary",
     "forecast_uncertainty",
+    "future_forecasts",
 ]
 
 
