@@ -43,6 +43,7 @@ JOBS = [
     "forecast_summary",
     "forecast_uncertainty",
     "future_forecasts",
+    "table_releases",
 ]
 
 
