@@ -44,6 +44,7 @@ JOBS = [
     "forecast_uncertainty",
     "future_forecasts",
     "table_releases",
+    "ticker_models",
 ]
 
 
