@@ -45,6 +45,7 @@ JOBS = [
     "future_forecasts",
     "table_releases",
     "ticker_models",
+    "tune_forecasts",
 ]
 
 
