@@ -17,6 +17,7 @@ from barwise.functions.calendar import timestamp_lit
 from barwise.operators.latest import NEWEST_FIRST_KEYS, bar_store, landed_by, nan_as_null
 from barwise.plans.versions import VersionedTables
 from barwise.schema import STORE_COLUMNS, VENDOR_BAR_SCHEMA, VENDOR_VALUE_COLUMNS
+from barwise.session import small_tasks
 
 STORE_BUCKETS = 64
 STORE = "bars"
@@ -39,7 +40,8 @@ def write_buckets(tables: VersionedTables, name: str, rows: DataFrame, key: str,
     rows of a bucket are spread over one task per year."""
     release = tables.begin()
     bucketed = rows.withColumn("bucket", bucket_of(key)).repartition("bucket", F.year(date))
-    release.add_parts(name, bucketed, "bucket", replaced)
+    with small_tasks(rows.sparkSession):
+        release.add_parts(name, bucketed, "bucket", replaced)
     release.commit()
 
 
