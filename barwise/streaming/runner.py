@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barwise.session import small_tasks
+
 
 def stream_glob(folder: str, name: str) -> str:
     """A path matching ``<folder>/<name>.parquet`` whether it is one file or
@@ -75,7 +77,8 @@ def read_once(handle):
     def wrapped(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            handle(batch, batch_id)
+            with small_tasks(batch.sparkSession):
+                handle(batch, batch_id)
         finally:
             batch.unpersist()
     return wrapped

@@ -217,7 +217,7 @@ def test_keyed_jobs_read_their_tables_in_small_pieces(spark, scratch_dir, monkey
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
 
 
-@pytest.mark.parametrize("name", ["bar_price_conflicts", "symbol_coverage", "backfill_snapshots", "bar_store", "adjusted_feature_history", "upsert_bar_store"])
+@pytest.mark.parametrize("name", ["bar_price_conflicts", "symbol_coverage", "backfill_snapshots", "bar_store", "adjusted_feature_history", "upsert_bar_store", "stream_latest_bars"])
 def test_jobs_with_a_key_per_session_run_in_small_tasks(spark, small_dir, monkeypatch, name):
     entered = []
 
@@ -226,7 +226,7 @@ def test_jobs_with_a_key_per_session_run_in_small_tasks(spark, small_dir, monkey
         entered.append(name)
         yield
 
-    for module in (jobs, runs, store):
+    for module in (jobs, runner, runs, store):
         monkeypatch.setattr(module, "small_tasks", noted)
     getattr(jobs, name)(spark, small_dir)
     assert entered
