@@ -217,7 +217,8 @@ def test_keyed_jobs_read_their_tables_in_small_pieces(spark, scratch_dir, monkey
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
 
 
-@pytest.mark.parametrize("name", ["bar_price_conflicts", "symbol_coverage", "backfill_snapshots", "bar_store", "adjusted_feature_history", "upsert_bar_store", "stream_latest_bars"])
+@pytest.mark.parametrize("name", ["bar_store", "upsert_bar_store", "bar_price_conflicts", "symbol_coverage",
+                                  "adjusted_feature_history", "backfill_snapshots", "stream_latest_bars", "stream_features"])
 def test_jobs_with_a_key_per_session_run_in_small_tasks(spark, small_dir, monkeypatch, name):
     entered = []
 
