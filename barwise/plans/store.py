@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwise.functions.calendar import timestamp_lit
-from barwise.operators.latest import NEWEST_FIRST_KEYS, bar_store, landed_by, nan_as_null
+from barwise.operators.latest import NEWEST_FIRST_KEYS, bar_store, landed_by, nan_as_null, order_key
 from barwise.plans.versions import VersionedTables
 from barwise.schema import STORE_COLUMNS, VENDOR_BAR_SCHEMA, VENDOR_VALUE_COLUMNS
 from barwise.session import small_tasks
@@ -38,20 +38,44 @@ def write_buckets(tables: VersionedTables, name: str, rows: DataFrame, key: str,
                   replaced: list[str] | None = None) -> None:
     """New contents for the ``replaced`` buckets of a table (by default all). The
     rows of a bucket are spread over one task per year."""
+    _replace_parts(tables, name, _dealt(rows, key, date).drop("_year"), replaced)
+
+
+def _dealt(rows: DataFrame, key: str, date: str) -> DataFrame:
+    """Rows with their bucket, those of one bucket and year in one task."""
+    return rows.withColumns({"bucket": bucket_of(key), "_year": F.year(date)}).repartition("bucket", "_year")
+
+
+def _replace_parts(tables: VersionedTables, name: str, bucketed: DataFrame, replaced: list[str] | None) -> None:
     release = tables.begin()
-    bucketed = rows.withColumn("bucket", bucket_of(key)).repartition("bucket", F.year(date))
-    with small_tasks(rows.sparkSession):
+    with small_tasks(bucketed.sparkSession):
         release.add_parts(name, bucketed, "bucket", replaced)
     release.commit()
 
 
+def newest_in_buckets(bars: DataFrame) -> DataFrame:
+    """The newest bar of each key with its bucket, ready to be written.
+
+    Landed rows move once, to the task that writes their bucket and year, and are
+    sorted there to find the newest. An aggregate would hold a copy of the order
+    key beside each value of each key, in memory and in a shuffle of its own.
+    A row without a landing time or delivery is never the newest: a key that has
+    no others keeps no values.
+    """
+    dealt = _dealt(bars, "symbol", "trade_date").withColumn("_order", order_key(bars, NEWEST_FIRST_KEYS))
+    place = F.row_number().over(Window.partitionBy("bucket", "_year", *KEY).orderBy(F.col("_order").desc()))
+    newest = dealt.withColumn("_place", place).where(F.col("_place") == 1)
+    known = [F.when(F.col("_order").isNotNull(), F.col(c)).alias(c) for c in STORE_COLUMNS if c not in KEY]
+    return nan_as_null(newest.select(*KEY, *known, "bucket"))
+
+
 def read_store(spark: SparkSession, path: str, buckets: list[str] | None = None) -> DataFrame:
     return VersionedTables(spark, path).read(STORE, STORE_SCHEMA, buckets)
 
 
 def build_store(bars: DataFrame, path: str, as_of=None) -> None:
     """Replace the whole store with the bars landed by ``as_of``."""
-    write_buckets(VersionedTables(bars.sparkSession, path), STORE, bar_store(bars, as_of), "symbol", "trade_date")
+    _replace_parts(VersionedTables(bars.sparkSession, path), STORE, newest_in_buckets(landed_by(bars, as_of)), None)
 
 
 def merge_batch(store: DataFrame, batch: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from barwise.operators.clean import drop_incomplete
 from barwise.operators.features import add_features
 from barwise.plans import runs, store
 from barwise.plans.sinks import PublishError, TableTarget, publish_and_validate
-from barwise.plans.store import build_store, merge_batch, read_store, upsert
+from barwise.plans.store import build_store, merge_batch, newest_in_buckets, read_store, upsert
 from barwise.plans.versions import VersionedTables
 from barwise.schema import FEATURE_SCHEMA
 from barwise.sources import tables
@@ -80,6 +80,17 @@ def test_store_merge_aggregates_once(spark, small_dir, scratch_dir):
     assert "SortAggregate" not in plan
 
 
+def test_store_moves_landed_rows_once(spark, small_dir):
+    # The newest bars are chosen in the tasks that write them, without an entry per key.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(newest_in_buckets(tables.vendor_bars(spark, small_dir)), "simple")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan
+
+
 def test_publish_replaces_and_counts(spark, small_dir, scratch_dir):
     target = TableTarget("parquet", scratch_dir)
     first = sorted(map(tuple, jobs.publish_tables(spark, small_dir, target=target).collect()))
