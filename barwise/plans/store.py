@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwise.functions.calendar import timestamp_lit
-from barwise.operators.latest import NEWEST_FIRST_KEYS, bar_store, landed_by, nan_as_null, order_key
+from barwise.operators.latest import NEWEST_FIRST_KEYS, landed_by, nan_as_null, order_key
 from barwise.plans.versions import VersionedTables
 from barwise.schema import STORE_COLUMNS, VENDOR_BAR_SCHEMA, VENDOR_VALUE_COLUMNS
 from barwise.session import small_tasks
@@ -84,11 +84,10 @@ def merge_batch(store: DataFrame, batch: DataFrame) -> DataFrame:
     The batch's rows compete with the stored row under the same order
     (received_at, then delivery_id); keys the batch does not carry stay as
     stored. Applying the same batch twice gives the same rows. The newest row
-    of a union is the newest of the newest rows of its parts, so one keyed
-    aggregate over stored and batch rows does the merge (one shuffle, with
-    the batch's copies collapsed map-side).
+    of a union is the newest of the newest rows of its parts, so one
+    choice among stored and batch rows does the merge, after one shuffle.
     """
-    return bar_store(store.select(*STORE_COLUMNS).unionByName(batch.select(*STORE_COLUMNS)))
+    return newest_in_buckets(store.select(*STORE_COLUMNS).unionByName(batch.select(*STORE_COLUMNS)))
 
 
 def merge_into_store(spark: SparkSession, batch: DataFrame, path: str) -> list[str]:
@@ -97,7 +96,7 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, path: str) -> list[s
     touched = touched_buckets(batch)
     if touched:
         merged = merge_batch(read_store(spark, path, touched), batch)
-        write_buckets(VersionedTables(spark, path), STORE, merged, "symbol", "trade_date", touched)
+        _replace_parts(VersionedTables(spark, path), STORE, merged, touched)
     return touched
 
 

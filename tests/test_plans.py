@@ -91,6 +91,19 @@ def test_store_moves_landed_rows_once(spark, small_dir):
     assert "Aggregate" not in plan
 
 
+def test_merges_hold_no_entry_per_key(spark, small_dir, scratch_dir):
+    # Micro-batches merge by sorting, which can spill, after one exchange.
+    bars = tables.vendor_bars(spark, small_dir)
+    build_store(bars, scratch_dir)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(merge_batch(read_store(spark, scratch_dir), bars), "simple")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan
+
+
 def test_publish_replaces_and_counts(spark, small_dir, scratch_dir):
     target = TableTarget("parquet", scratch_dir)
     first = sorted(map(tuple, jobs.publish_tables(spark, small_dir, target=target).collect()))
