@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -27,7 +27,7 @@ from barwise.plans.sinks import TableTarget, publish_and_validate
 from barwise.plans.store import touched_buckets, write_buckets
 from barwise.plans.versions import VersionedTables
 from barwise.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, VENDOR_VALUE_COLUMNS
-from barwise.session import small_tasks
+from barwise.session import room_for_copies, small_tasks
 
 #: Days of a backfill that are written, and lost if it stops, together.
 DAYS_PER_WRITE = 5
@@ -134,9 +134,10 @@ def snapshot_rows(watchlist: DataFrame, bars: DataFrame, as_of_dates: list[dt.da
     """Collected bars as of the end of each given day, tagged ``as_of_date``.
 
     Of the copies of a bar that the same day is the first to see, only the newest
-    can be chosen. These few are copied to the as-of days that can see them
-    (landed by the end of the day, trade date inside that day's window), and the
-    newest per (day, symbol, session) is kept as in a single collection.
+    can be chosen. Each of these few counts from that day until the day that is the
+    first to see a newer one. They are dealt out by ticker, and only then copied to
+    the as-of days they count on (trade date inside that day's window), so the
+    copies are not shuffled.
     """
     if not as_of_dates:
         raise ValueError("no as-of dates")
@@ -150,12 +151,15 @@ def snapshot_rows(watchlist: DataFrame, bars: DataFrame, as_of_dates: list[dt.da
     seen = F.array_min(F.filter(days, lambda d: utc_day("received_at") <= d))
     landed = latest_per_key(scoped.withColumn("_seen", seen), ["_seen", "symbol", "trade_date"],
                             NEWEST_FIRST_KEYS, VENDOR_VALUE_COLUMNS)
+    # Copies without a known order have no received_at here and come last.
+    newer = (Window.partitionBy("symbol", "trade_date").orderBy(F.col("received_at").desc_nulls_last())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    dealt = landed.repartition("symbol").withColumn("_until", F.min("_seen").over(newer))
     visible = F.filter(days, lambda d: (F.col("_seen") <= d)
+                       & (F.col("_until").isNull() | (d < F.col("_until")))
                        & (F.col("trade_date") < d)
                        & (F.col("trade_date") >= F.date_sub(d, lookback_days)))
-    fanned = landed.withColumn("as_of_date", F.explode(visible))
-    newest = nan_as_null(latest_per_key(
-        fanned, ["as_of_date", "symbol", "trade_date"], NEWEST_FIRST_KEYS, VENDOR_VALUE_COLUMNS))
+    newest = nan_as_null(dealt.withColumn("as_of_date", F.explode(visible)))
     adjusted = adjust_prices(newest)
     return adjusted.select(
         "as_of_date", F.col("trade_date").alias("date"), F.col("symbol").alias("ticker"),
@@ -180,11 +184,11 @@ def backfill(spark: SparkSession, watchlist: DataFrame, bars: DataFrame,
     for first in range(0, len(days), DAYS_PER_WRITE):
         rows = snapshot_rows(watchlist, bars, days[first:first + DAYS_PER_WRITE])
         written = [str(d) for d in days[first:first + DAYS_PER_WRITE]]
-        # Spread each day over tasks by ticker (at most one row per session
-        # per day), so no single task writes a whole day's collection.
+        # The rows come dealt out by ticker (at most one row per session per
+        # day), so no single task writes a whole day's collection.
         release = VersionedTables(spark, path).begin()
-        with small_tasks(spark):
-            release.add_parts(SNAPSHOTS, rows.withColumn("day", F.col("as_of_date")).repartition("as_of_date", "ticker"), "day", written)
+        with small_tasks(spark), room_for_copies(spark, len(written)):
+            release.add_parts(SNAPSHOTS, rows.withColumn("day", F.col("as_of_date")), "day", written)
         release.commit()
         progress.finish(*written)
     stored = read_snapshots(spark, path, weekdays_in(to_date(start), to_date(end)))

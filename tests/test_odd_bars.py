@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -110,6 +111,21 @@ def test_a_restated_bar_reaches_days_after_an_empty_one(spark, one_bar, scratch_
     assert closes == {"2026-12-11": 5.0, "2026-12-14": 5.0, "2026-12-15": 7.0}
 
 
+def test_snapshots_of_odd_bars_equal_a_collection_per_day(spark, one_bar):
+    # Copies and restated bars, and some of unknown delivery that land before, between and after them.
+    rows = one_bar(2, 5.0).union(one_bar(2, 5.0)).union(one_bar(4, math.nan)).union(one_bar(5, 7.0)).union(one_bar(6, None))
+    for landed, session in ((1, 10), (3, 10), (7, 10), (5, 9), (1, 9), (3, 9)):
+        rows = rows.union(one_bar(landed, 9.0).withColumns({
+            "delivery_id": F.lit(None).cast("long"), "trade_date": F.lit(f"2026-12-{session:02}").cast("date")}))
+    watchlist = spark.createDataFrame([("AB",), ("AB",), (None,)], "symbol string")
+    days = [dt.date(2026, 12, d) for d in range(10, 19)]
+    found = runs.snapshot_rows(watchlist, rows, days).collect()
+    for day in days:
+        wanted = collect_bars(watchlist, rows, f"{day}T23:59:59.999999+00:00").collect()
+        assert sorted(map(str, (r[1:] for r in found if r["as_of_date"] == day))) == sorted(map(str, map(tuple, wanted)))
+    assert len(found) == 16
+
+
 def test_an_infinite_close_counts_as_missing(spark, one_bar):
     watchlist = spark.createDataFrame([("AB",)], "symbol string")
     for close in (math.inf, -math.inf, math.nan):

@@ -16,7 +16,7 @@ from barwise.operators.features import add_features
 from barwise.plans import runs, store
 from barwise.plans.sinks import PublishError, TableTarget, publish_and_validate
 from barwise.plans.store import build_store, merge_batch, newest_in_buckets, read_store, upsert
-from barwise.plans.versions import VersionedTables
+from barwise.plans.versions import Release, VersionedTables
 from barwise.schema import FEATURE_SCHEMA
 from barwise.sources import tables
 from barwise.streaming import runner
@@ -276,3 +276,19 @@ def test_backfill_copies_bars_only_after_choosing_among_them(spark, small_dir):
     rows = runs.snapshot_rows(tables.watchlist(spark, small_dir), tables.vendor_bars(spark, small_dir), days)
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan[plan.index("Generate"):]
+
+
+def test_backfill_writes_the_copies_where_they_are_made(spark, small_dir, scratch_dir, monkeypatch):
+    # A task holds the copies of its rows, so it is dealt fewer rows.
+    written, sizes, add_parts = [], [], Release.add_parts
+
+    def noted(self, name, df, *args):
+        written.append(plan_text(df, "simple"))
+        sizes.append(spark.conf.get(session.SHUFFLED_BYTES))
+        return add_parts(self, name, df, *args)
+
+    monkeypatch.setattr(Release, "add_parts", noted)
+    runs.backfill(spark, tables.watchlist(spark, small_dir), tables.vendor_bars(spark, small_dir), "2026-12-14", "2026-12-16", scratch_dir)
+    after_copying = written[0][:written[0].index("Generate")]
+    assert "Exchange" not in after_copying and "Aggregate" not in after_copying
+    assert sizes == [f"{session.KEYED_TASK_BYTES // 2}b"]
