@@ -23,6 +23,7 @@ from barwise.plans.collect import LOOKBACK_DAYS, collection_window
 from barwise.plans.store import merge_into_store, read_store, write_buckets
 from barwise.plans.versions import VersionedTables
 from barwise.schema import FEATURE_SCHEMA
+from barwise.session import computed_once
 from barwise.streaming.runner import earlier_batches, read_once, write_batch_partition
 
 FEATURES = "stocks_features"
@@ -81,9 +82,9 @@ def quarantine_batch(deliveries: DataFrame, accepted_path: str, quarantined_path
     an earlier batch, and later copies within the batch, are exact copies.
 
     The ids of the rows judged so far, with a hash of all their columns, are
-    kept per batch in ``seen_path`` and anti-joined, so each micro-batch's
-    outputs depend only on earlier batches and a replay rewrites the same
-    partitions.
+    kept per batch in ``seen_path`` and joined, so each micro-batch's outputs
+    depend only on earlier batches and a replay rewrites the same partitions.
+    Rows are judged once for all three tables.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -94,22 +95,22 @@ def quarantine_batch(deliveries: DataFrame, accepted_path: str, quarantined_path
         seen = earlier_batches(spark, seen_path, batch_id,
                                "delivery_id long, seq_in_delivery int, row_hash long, batch_id long")
         keys = ["delivery_id", "seq_in_delivery", "row_hash"]
-        old = grouped.join(seen.select(*keys).distinct(), keys, "left_semi")
-        new = grouped.join(seen.select(*keys).distinct(), keys, "left_anti")
-        ranges = deliveries.select("delivery_id", "range_start", "range_end",
+        marked = grouped.join(seen.select(*keys).distinct().withColumn("_seen", F.lit(True)), keys, "left")
+        ranges = deliveries.select(F.col("delivery_id").alias("_delivery"), "range_start", "range_end",
                                    F.lit(True).alias("_known"))
-        judged = new.join(ranges, "delivery_id", "left").withColumn(
-            "_rule", quarantine_rule(F.coalesce(F.col("_known"), F.lit(False))))
-        ids = ["delivery_id", "seq_in_delivery", "symbol", "trade_date"]
-        first_bad = judged.where(F.col("_rule").isNotNull()).select(*ids, F.col("_rule").alias("reason"))
-        copies_new = judged.where(F.col("_copies") > 1).select(
-            *ids, F.explode(F.array_repeat(F.lit("exact_copy"),
-                                           (F.col("_copies") - 1).cast("int"))).alias("reason"))
-        copies_old = old.select(*ids, F.explode(F.array_repeat(
-            F.lit("exact_copy"), F.col("_copies").cast("int"))).alias("reason"))
-        quarantined = first_bad.unionByName(copies_new).unionByName(copies_old)
-        accepted = judged.where(F.col("_rule").isNull()).select(*VENDOR_COLUMNS)
-        write_batch_partition(accepted, accepted_path, batch_id)
-        write_batch_partition(quarantined, quarantined_path, batch_id)
-        write_batch_partition(new.select(*keys), seen_path, batch_id)
+        is_new = F.col("_seen").isNull()
+        rule = F.when(is_new, quarantine_rule(F.coalesce(F.col("_known"), F.lit(False)))).otherwise(F.lit("exact_copy"))
+        # Only new rows are judged by their delivery.
+        judged = (marked.join(ranges, (F.col("delivery_id") == F.col("_delivery")) & is_new, "left")
+                  .select(*VENDOR_COLUMNS, "row_hash", "_copies", "_seen", rule.alias("_rule")))
+        # The first copy of a row has the reason found, if any; all others are exact copies.
+        reasons = F.concat(F.array_compact(F.array("_rule")),
+                           F.array_repeat(F.lit("exact_copy"), (F.col("_copies") - 1).cast("int")))
+        with computed_once(judged):
+            accepted = judged.where(F.col("_rule").isNull()).select(*VENDOR_COLUMNS)
+            quarantined = judged.where(F.col("_rule").isNotNull() | (F.col("_copies") > 1)).select(
+                "delivery_id", "seq_in_delivery", "symbol", "trade_date", F.explode(reasons).alias("reason"))
+            write_batch_partition(accepted, accepted_path, batch_id)
+            write_batch_partition(quarantined, quarantined_path, batch_id)
+            write_batch_partition(judged.where(is_new).select(*keys), seen_path, batch_id)
     return read_once(handle)

@@ -115,3 +115,39 @@ def test_another_row_with_the_same_ids_is_no_copy(spark, small_dir, scratch_dir)
     found = spark.read.parquet(f"{scratch_dir}/q").where("batch_id = 1")
     assert [r["reason"] for r in found.collect()] == ["exact_copy"]
     assert spark.read.parquet(f"{scratch_dir}/a").where("batch_id = 1 and volume = 12345").count() == 1
+
+
+def test_a_batch_is_judged_once_for_all_its_tables(spark, small_dir, scratch_dir, monkeypatch):
+    plans, write = [], stream_bars.write_batch_partition
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(stream_bars, "write_batch_partition", noted)
+    handle = stream_bars.quarantine_batch(tables.deliveries(spark, small_dir), *[f"{scratch_dir}/{n}" for n in ("a", "q", "seen")])
+    handle(tables.vendor_bars(spark, small_dir), 0)
+    assert len(plans) == 3
+    for plan in plans:
+        after_judging = plan[:plan.index("InMemoryRelation")]
+        assert "Aggregate" not in after_judging and "Join" not in after_judging
+
+
+def test_odd_rows_are_judged_in_every_batch(spark, scratch_dir):
+    # One made-up delivery is listed twice; one bar has no delivery, one no prices.
+    deliveries = spark.sql("SELECT 1L delivery_id, DATE'2026-01-01' range_start, DATE'2027-01-01' range_end FROM range(2)")
+    given = {"symbol": "AB", "trade_date": "2026-12-10", "seq_in_delivery": "1", "received_at": "2026-12-11 10:00:00", "volume": "5"}
+    full = {**given, "delivery_id": "1", **dict.fromkeys(("open", "high", "low", "close"), "2")}
+    bare = {**given, "delivery_id": "1", "seq_in_delivery": "2"}
+    lost = {**full, "delivery_id": None}
+    batch = spark.createDataFrame([tuple(row.get(f.name) for f in VENDOR_BAR_SCHEMA) for row in (full, full, bare, lost)],
+                                  ", ".join(f"{f.name} string" for f in VENDOR_BAR_SCHEMA))
+    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in VENDOR_BAR_SCHEMA])
+    handle = stream_bars.quarantine_batch(deliveries, *[f"{scratch_dir}/{n}" for n in ("a", "q", "seen")])
+    for batch_id, accepted, reasons in (
+            (0, 2, ["exact_copy"] * 2 + ["null_price"] * 2 + ["unknown_delivery"]),
+            (1, 0, ["exact_copy"] * 3 + ["unknown_delivery"])):
+        handle(batch, batch_id)
+        found = spark.read.parquet(f"{scratch_dir}/q").where(F.col("batch_id") == batch_id)
+        assert sorted(r["reason"] for r in found.collect()) == reasons
+        assert spark.read.parquet(f"{scratch_dir}/a").where(F.col("batch_id") == batch_id).count() == accepted
